@@ -94,6 +94,22 @@ def compare_copy(spark: SparkSession, tables: Mapping[str, DataFrame], root: str
     return spark.createDataFrame(rows, "table_name string, rows_written bigint, matches boolean")
 
 
+TABLE_ROW_COUNTS_SQL = """
+SELECT 'sports' AS table_name, COUNT(*) AS row_count FROM sports
+UNION ALL SELECT 'rooms', COUNT(*) FROM rooms
+UNION ALL SELECT 'memberships', COUNT(*) FROM memberships
+UNION ALL SELECT 'classes', COUNT(*) FROM classes
+UNION ALL SELECT 'users', COUNT(*) FROM users
+UNION ALL SELECT 'loyalty_points', COUNT(*) FROM loyalty_points
+UNION ALL SELECT 'user_memberships', COUNT(*) FROM user_memberships
+UNION ALL SELECT 'payments', COUNT(*) FROM payments
+UNION ALL SELECT 'schedules', COUNT(*) FROM schedules
+UNION ALL SELECT 'bookings', COUNT(*) FROM bookings
+UNION ALL SELECT 'attendance_logs', COUNT(*) FROM attendance_logs
+UNION ALL SELECT 'reviews', COUNT(*) FROM reviews
+"""
+
+
 def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """``(table_name, row_count)`` of every table, all rows counted as stored."""
     parts = [df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")

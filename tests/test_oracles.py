@@ -2,7 +2,9 @@
 
 import pytest
 
+from clubhouse.operators import quality
 from clubhouse.plans import activity, jobs, reports
+from clubhouse.sources import tables
 from tests.oracle import assert_same, duck, rows_of
 
 CASES = {
@@ -43,6 +45,12 @@ CASES = {
     "plan_active_counts": (jobs.plan_active_counts, activity.PLAN_ACTIVE_COUNTS_SQL),
     "assign_ids": (jobs.assign_ids, activity.ASSIGN_IDS_SQL),
     "lookup_rows": (jobs.lookup_rows, activity.LOOKUP_ROWS_SQL),
+    "table_row_counts": (jobs.table_row_counts, tables.TABLE_ROW_COUNTS_SQL),
+    "check_not_null": (jobs.check_not_null, quality.CHECK_NOT_NULL_SQL),
+    "check_types": (jobs.check_types, quality.CHECK_TYPES_SQL),
+    "check_row_rules": (jobs.check_row_rules, quality.CHECK_ROW_RULES_SQL),
+    "check_unique": (jobs.check_unique, quality.CHECK_UNIQUE_SQL),
+    "check_foreign_keys": (jobs.check_foreign_keys, quality.CHECK_FOREIGN_KEYS_SQL),
 }
 
 
