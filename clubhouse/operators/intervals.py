@@ -40,7 +40,7 @@ def overlapping_pairs(
         F.explode(
             F.sequence(
                 F.floor(epoch_micros(start) / slot_micros),
-                F.floor((epoch_micros(end) - 1) / slot_micros),
+                F.greatest(F.floor((epoch_micros(end) - 1) / slot_micros), F.floor(epoch_micros(start) / slot_micros)),
             )
         ).alias("slot"),
     )
@@ -107,8 +107,8 @@ def daily_peak_concurrency(
 ) -> DataFrame:
     """Per calendar day, the most half-open intervals ``[start, end)`` in progress at once.
 
-    A sweep: +1 at each start, -1 at each end (ends first at equal instants, as an interval
-    ending when another starts does not overlap it). The running sum after each event is
+    A sweep: +1 at each start, -1 at each end (an interval ending when another starts does
+    not overlap it). The running sum after each event is
     the level until the next event; a day's peak is the highest level reached within it or
     carried into it at midnight. Days covered by an interval without any event of their
     own take the carried level. Output ``(day, peak)``, only days with a level above 0.
@@ -116,10 +116,9 @@ def daily_peak_concurrency(
     events = df.select(F.col(start).alias("t"), F.lit(1).alias("delta")).unionByName(
         df.select(F.col(end).alias("t"), F.lit(-1).alias("delta"))
     )
-    # Events at one instant collapse to their net change, keeping the order total.
-    # Within an instant, ends come first; the level after all of them is what matters,
-    # except that the peak at that instant is reached after the starts, which equals the
-    # net level because the ends have already been applied.
+    # At an instant t the intervals in progress are those with start <= t < end: the level
+    # after all of t's events. So the events of one instant collapse to their net change,
+    # which also makes the order total.
     per_instant = events.groupBy("t").agg(F.sum("delta").alias("delta"))
     level = prefix_aggregate(
         per_instant, ["t"], F.col("delta"), "level", "sum", True, rows_per_bucket=rows_per_bucket
@@ -128,9 +127,13 @@ def daily_peak_concurrency(
 
     # Level carried into each covered day: intervals started before that day's midnight
     # and still running after it.
+    first_midnight = F.date_add(F.to_date(start), 1)
+    last_day = F.to_date(F.col(end) - F.expr("INTERVAL 1 MICROSECOND"))
+    # sequence() counts down when start > stop, so same-day intervals get an empty list.
     covered = df.select(
-        F.col(start).alias("s"),
-        F.explode(F.sequence(F.date_add(F.to_date(start), 1), F.to_date(F.col(end) - F.expr("INTERVAL 1 MICROSECOND")))).alias("day"),
+        F.explode(
+            F.when(first_midnight <= last_day, F.sequence(first_midnight, last_day)).otherwise(F.array().cast("array<date>"))
+        ).alias("day"),
     )
     carried = covered.groupBy("day").agg(F.count(F.lit(1)).alias("carried"))
     both = at_events.join(carried, "day", "full_outer")

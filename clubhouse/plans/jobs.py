@@ -296,6 +296,17 @@ def write_club_tables(spark: SparkSession, root: str) -> DataFrame:
     return compare_copy(spark, tables, out)
 
 
+def save_once(spark: SparkSession, df: DataFrame, path: str) -> None:
+    """Write ``df`` to ``path`` unless a committed copy (``_SUCCESS``) is already there.
+
+    A folder left without ``_SUCCESS`` by a stopped run holds only uncommitted task files,
+    which readers ignore, so the rows are written into it.
+    """
+    if path_exists(spark, f"{path}/_SUCCESS"):
+        return
+    df.write.mode("append" if path_exists(spark, path) else "errorifexists").parquet(path)
+
+
 def ingest_tables(spark: SparkSession, source: str, target: str, names: Sequence[str] = CLUB_TABLES) -> DataFrame:
     """Load raw tables strictly typed, quarantine every row breaking a club rule, and write
     ``<target>/curated/<table>.parquet`` and ``<target>/quarantine/<table>.parquet``.
@@ -311,9 +322,7 @@ def ingest_tables(spark: SparkSession, source: str, target: str, names: Sequence
     violations = quality.all_violations(tables).checkpoint()
 
     def save(df: DataFrame, path: str) -> None:
-        if path_exists(spark, f"{path}/_SUCCESS"):
-            return
-        df.write.mode("append" if path_exists(spark, path) else "errorifexists").parquet(path)
+        save_once(spark, df, path)
 
     save(violations, f"{target}/quarantine_rules.parquet")
     for name, df in tables.items():
