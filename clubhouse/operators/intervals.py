@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clubhouse.functions.columns import epoch_micros
-from clubhouse.operators.ordered import DEFAULT_ROWS_PER_BUCKET, prefix_aggregate
+from clubhouse.operators.ordered import prefix_aggregate
 
 _HOUR_US = 3_600_000_000
 
@@ -69,7 +69,7 @@ def merge_intervals(
     id_col: str = "id",
     start: str = "start_time",
     end: str = "end_time",
-    rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+    rows_per_bucket: int | None = None,
 ) -> DataFrame:
     """Merge each group's intervals that overlap or touch (closed intervals) into spans.
 
@@ -103,7 +103,7 @@ def daily_peak_concurrency(
     df: DataFrame,
     start: str = "start_time",
     end: str = "end_time",
-    rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+    rows_per_bucket: int | None = None,
 ) -> DataFrame:
     """Per calendar day, the most half-open intervals ``[start, end)`` in progress at once.
 

@@ -22,26 +22,37 @@ from pyspark.sql import functions as F
 from clubhouse.functions.columns import numeric_order_key
 
 DEFAULT_ROWS_PER_BUCKET = 2_000_000
+ROWS_PER_BUCKET_CONF = "clubhouse.rowsPerBucket"
 _BUCKET = "_bucket"
 _KEY = "_order_key"
 
 
-def range_buckets(df: DataFrame, order_col: str, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
-    """``df`` with an integer ``_bucket`` that never decreases along ``order_col``.
+def bucket_rows(spark, rows_per_bucket: int | None) -> int:
+    """The bucket size: the argument, else the session setting ``clubhouse.rowsPerBucket``."""
+    if rows_per_bucket is not None:
+        return rows_per_bucket
+    return int(spark.conf.get(ROWS_PER_BUCKET_CONF, str(DEFAULT_ROWS_PER_BUCKET)))
+
+
+def range_buckets(df: DataFrame, order_col: str, rows_per_bucket: int | None = None) -> tuple[DataFrame, int]:
+    """``df`` with an integer ``_bucket`` that never decreases along ``order_col``, and the
+    number of buckets.
 
     Buckets hold about ``rows_per_bucket`` rows each (approximate quantiles, one pass).
     Small inputs get a single bucket and no quantile pass.
     """
+    size = bucket_rows(df.sparkSession, rows_per_bucket)
     keyed = df.withColumn(_KEY, numeric_order_key(df, order_col))
     n = keyed.count()
-    buckets = max(1, math.ceil(n / rows_per_bucket))
+    buckets = max(1, math.ceil(n / size))
     if buckets == 1:
-        return keyed.withColumn(_BUCKET, F.lit(0)).drop(_KEY)
+        return keyed.withColumn(_BUCKET, F.lit(0)).drop(_KEY), 1
     probs = [i / buckets for i in range(1, buckets)]
     cuts = keyed.approxQuantile(_KEY, probs, 1.0 / (4 * buckets))
     splits = [-math.inf, *sorted(set(cuts)), math.inf]
     bucketizer = Bucketizer(splits=splits, inputCol=_KEY, outputCol="_bucket_d", handleInvalid="keep")
-    return bucketizer.transform(keyed).withColumn(_BUCKET, F.col("_bucket_d").cast("int")).drop(_KEY, "_bucket_d")
+    out = bucketizer.transform(keyed).withColumn(_BUCKET, F.col("_bucket_d").cast("int")).drop(_KEY, "_bucket_d")
+    return out, len(splits) - 1
 
 
 def prefix_aggregate(
@@ -52,7 +63,7 @@ def prefix_aggregate(
     how: str = "sum",
     inclusive: bool = True,
     partition_by: Sequence[str] = (),
-    rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+    rows_per_bucket: int | None = None,
 ) -> DataFrame:
     """Add ``out``: the running ``sum`` or ``max`` of ``value`` along ``order_by``.
 
@@ -64,14 +75,21 @@ def prefix_aggregate(
     if how not in ("sum", "max"):
         raise ValueError("how must be 'sum' or 'max'")
     parts = list(partition_by)
-    bucketed = range_buckets(df.withColumn("_value", value), order_by[0], rows_per_bucket)
+    bucketed, buckets = range_buckets(df.withColumn("_value", value), order_by[0], rows_per_bucket)
     frame_end = Window.currentRow if inclusive else -1
+    agg = F.sum if how == "sum" else F.max
+    result_type = df.select(value.alias("_v")).schema["_v"].dataType if how == "max" else None
+    if buckets == 1:
+        # At most rows_per_bucket rows in all: one window per group, no offsets needed.
+        w = Window.partitionBy(*parts).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, frame_end)
+        result = agg("_value").over(w)
+        result = F.coalesce(result, F.lit(0)) if how == "sum" else result.cast(result_type)
+        return bucketed.withColumn(out, result).drop("_value", _BUCKET)
     local_w = (
         Window.partitionBy(*parts, _BUCKET)
         .orderBy(*order_by)
         .rowsBetween(Window.unboundedPreceding, frame_end)
     )
-    agg = F.sum if how == "sum" else F.max
     local = bucketed.withColumn("_local", agg("_value").over(local_w))
 
     totals = local.groupBy(*parts, _BUCKET).agg(agg("_value").alias("_total"))
@@ -85,7 +103,6 @@ def prefix_aggregate(
         result = F.coalesce(F.col("_offset"), F.lit(0)) + F.coalesce(F.col("_local"), F.lit(0))
     else:
         result = F.greatest(F.col("_offset"), F.col("_local"))
-    result_type = df.select(value.alias("_v")).schema["_v"].dataType if how == "max" else None
     if result_type is not None:
         result = result.cast(result_type)
     return joined.withColumn(out, result).drop("_value", "_local", "_offset", _BUCKET)
@@ -96,7 +113,7 @@ def row_positions(
     order_by: Sequence[str],
     out: str = "position",
     start_after: int = 0,
-    rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+    rows_per_bucket: int | None = None,
 ) -> DataFrame:
     """Dense 1-based positions along a total order, plus ``start_after``.
 
@@ -110,7 +127,7 @@ def competition_rank(
     df: DataFrame,
     sort_key: Column,
     out: str = "rank",
-    rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+    rows_per_bucket: int | None = None,
 ) -> DataFrame:
     """Rank with ties sharing a rank and leaving gaps (SQL ``RANK``), smallest key first.
 

@@ -22,8 +22,12 @@ from clubhouse.sources.tables import distinct_rows
 Tables = Mapping[str, DataFrame]
 
 
-def _t(tables: Tables, name: str) -> DataFrame:
-    return distinct_rows(tables[name], name)
+def _t(tables: Tables, name: str, where=None) -> DataFrame:
+    """The table with copies counted once; ``where`` is applied first, so the filter reaches
+    the scan and only matching rows are shuffled by the de-duplication (copies are whole-row
+    copies, so filtering before or after gives the same rows)."""
+    df = tables[name] if where is None else tables[name].where(where)
+    return distinct_rows(df, name)
 
 
 def _count(name: str = "n"):
@@ -61,8 +65,7 @@ def member_activity_summary(tables: Tables) -> DataFrame:
     )
     visits = _t(tables, "attendance_logs").groupBy("user_id").agg(_count("visits"))
     paid = (
-        _t(tables, "payments")
-        .where(F.col("status") == "completed")
+        _t(tables, "payments", F.col("status") == "completed")
         .groupBy("user_id")
         .agg(F.sum("amount").alias("paid"))
     )
@@ -96,8 +99,7 @@ LEFT JOIN rooms r ON r.id = s.room_id LEFT JOIN c ON c.schedule_id = s.id
 def session_occupancy(tables: Tables) -> DataFrame:
     """Confirmed bookings per session against its room's capacity, flagging overbooking."""
     confirmed = (
-        _t(tables, "bookings")
-        .where(F.col("status") == "confirmed")
+        _t(tables, "bookings", F.col("status") == "confirmed")
         .groupBy("schedule_id")
         .agg(_count("confirmed"))
     )
@@ -118,7 +120,7 @@ FROM s a JOIN s b ON a.room_id = b.room_id AND a.id < b.id
 
 def room_double_bookings(tables: Tables) -> DataFrame:
     """Pairs of sessions in the same room at overlapping times (touching is not overlap)."""
-    sessions = _t(tables, "schedules").where(F.col("end_time") > F.col("start_time"))
+    sessions = _t(tables, "schedules", F.col("end_time") > F.col("start_time"))
     return overlapping_pairs(sessions, "room_id")
 
 
@@ -135,8 +137,7 @@ def coach_double_bookings(tables: Tables) -> DataFrame:
     """Pairs of sessions taught by the same coach at overlapping times."""
     classes = tables["classes"].select(F.col("id").alias("class_id"), "coach_id")
     sessions = (
-        _t(tables, "schedules")
-        .where(F.col("end_time") > F.col("start_time"))
+        _t(tables, "schedules", F.col("end_time") > F.col("start_time"))
         .join(classes, "class_id")
         .select("id", "coach_id", "start_time", "end_time")
     )
@@ -207,7 +208,7 @@ def user_visit_stats(tables: Tables) -> DataFrame:
 
 
 def _closed_visits(tables: Tables) -> DataFrame:
-    return _t(tables, "attendance_logs").where(F.col("end_time") > F.col("start_time"))
+    return _t(tables, "attendance_logs", F.col("end_time") > F.col("start_time"))
 
 
 def peak_concurrent_visitors(tables: Tables) -> DataFrame:

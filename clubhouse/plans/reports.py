@@ -24,8 +24,12 @@ from clubhouse.sources.tables import distinct_rows
 Tables = Mapping[str, DataFrame]
 
 
-def _t(tables: Tables, name: str) -> DataFrame:
-    return distinct_rows(tables[name], name)
+def _t(tables: Tables, name: str, where=None) -> DataFrame:
+    """The table with copies counted once; ``where`` is applied first, so the filter reaches
+    the scan and only matching rows are shuffled by the de-duplication (copies are whole-row
+    copies, so filtering before or after gives the same rows)."""
+    df = tables[name] if where is None else tables[name].where(where)
+    return distinct_rows(df, name)
 
 
 def _limited(df: DataFrame, limit: int | None, *order) -> DataFrame:
@@ -42,7 +46,7 @@ FROM (SELECT DISTINCT * FROM payments) WHERE status = 'completed'
 
 def total_revenue(tables: Tables) -> DataFrame:
     """Sum of completed payments (status exactly ``completed``); 0.00 when there are none."""
-    paid = _t(tables, "payments").where(F.col("status") == "completed")
+    paid = _t(tables, "payments", F.col("status") == "completed")
     return paid.agg(F.coalesce(F.sum("amount"), F.lit(0).cast("decimal(20,2)")).alias("total_revenue"))
 
 
@@ -181,7 +185,7 @@ RUNNING_REVENUE_SQL = RUNNING_REVENUE_ALL_SQL + " ORDER BY id LIMIT 5"
 
 def running_revenue(tables: Tables, limit: int | None = 5) -> DataFrame:
     """Running total of completed payments in id order."""
-    paid = _t(tables, "payments").where(F.col("status") == "completed").select("id", "amount")
+    paid = _t(tables, "payments", F.col("status") == "completed").select("id", "amount")
     if limit is not None:
         first = paid.orderBy("id").limit(limit)
         w = Window.orderBy("id").rowsBetween(Window.unboundedPreceding, Window.currentRow)

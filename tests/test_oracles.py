@@ -3,6 +3,7 @@
 import pytest
 
 from clubhouse.operators import quality
+from clubhouse.operators.ordered import ROWS_PER_BUCKET_CONF
 from clubhouse.plans import activity, jobs, reports
 from clubhouse.sources import tables
 from tests.oracle import assert_same, duck, rows_of
@@ -60,3 +61,19 @@ def test_matches_sql(spark, data_dir, folder, name):
     job, sql = CASES[name]
     root = f"{data_dir}/{folder}"
     assert_same(rows_of(job(spark, root)), duck(root, sql))
+
+
+ORDERED = ["running_revenue_all", "loyalty_rank_all", "class_bookings_moving_avg_all", "coach_rating_rank_all",
+           "assign_ids", "late_arriving_visits", "merge_overlapping_visits"]
+
+
+@pytest.mark.parametrize("name", ORDERED)
+def test_matches_sql_with_many_buckets(spark, data_dir, name):
+    """The same results when the ordered operators split their input into many buckets."""
+    job, sql = CASES[name]
+    root = f"{data_dir}/odd"
+    spark.conf.set(ROWS_PER_BUCKET_CONF, "7" if "class" in name or "coach" in name else "500")
+    try:
+        assert_same(rows_of(job(spark, root)), duck(root, sql))
+    finally:
+        spark.conf.unset(ROWS_PER_BUCKET_CONF)
