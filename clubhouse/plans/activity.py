@@ -472,3 +472,29 @@ def members_with_unknown_points(tables: Tables) -> DataFrame:
     """Contact rows (id, email) of members whose loyalty points are unknown."""
     keys = tables["loyalty_points"].where(F.col("points").isNull()).select(F.col("user_id").alias("id"))
     return lookup_rows(tables["users"], keys, "id", ["id", "email"])
+
+
+MEMBER_RETENTION_SQL = """
+WITH m AS (SELECT DISTINCT user_id, CAST(date_trunc('month', start_time) AS DATE) AS month FROM attendance_logs)
+SELECT a.month, COUNT(*) AS active, COUNT(b.user_id) AS retained, COUNT(b.user_id)::DOUBLE / COUNT(*) AS rate
+FROM m a LEFT JOIN m b ON b.user_id = a.user_id AND b.month = CAST(a.month + INTERVAL 1 MONTH AS DATE)
+GROUP BY a.month
+"""
+
+
+def member_retention(tables: Tables) -> DataFrame:
+    """Per calendar month with visits: members who visited (active), how many of them visit
+    again the next month (retained), and the share. The last month's retention is 0 until
+    the next month's visits arrive.
+
+    Visits collapse to distinct (member, month) pairs first, so the guest account's many
+    visits become one row per month before any join.
+    """
+    months = _t(tables, "attendance_logs").select("user_id", month_start("start_time").alias("month")).distinct()
+    came_back = months.select("user_id", F.add_months("month", -1).alias("month"), F.lit(True).alias("_back"))
+    return (
+        months.join(came_back, ["user_id", "month"], "left")
+        .groupBy("month")
+        .agg(F.count(F.lit(1)).alias("active"), F.count("_back").alias("retained"))
+        .withColumn("rate", F.col("retained") / F.col("active"))
+    )

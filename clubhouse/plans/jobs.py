@@ -98,6 +98,7 @@ approx_daily_unique_visitors = on_tables(activity.approx_daily_unique_visitors,
 approx_visit_duration_quantiles = on_tables(activity.approx_visit_duration_quantiles, ["attendance_logs"])
 assign_ids = on_tables(activity.assign_visit_ids, ["attendance_logs"])
 lookup_rows = on_tables(activity.members_with_unknown_points, ["users", "loyalty_points"])
+member_retention = on_tables(activity.member_retention, ["attendance_logs"])
 
 check_not_null = on_tables(quality.check_not_null, CLUB_TABLES)
 check_types = on_tables(quality.check_types, ["users", "sports", "bookings", "payments"])
@@ -318,7 +319,9 @@ def ingest_tables(spark: SparkSession, source: str, target: str, names: Sequence
     """
     if path_exists(spark, f"{target}/_COMPLETE"):
         raise FileExistsError(f"{target} holds a completed ingest; choose a new target")
-    tables = {name: df.dropDuplicates() for name, df in load_tables(spark, source, names, strict=True).items()}
+    # Each de-duplicated table is materialised once: the five checks and the two writes per
+    # table all read it.
+    tables = {name: df.dropDuplicates().checkpoint() for name, df in load_tables(spark, source, names, strict=True).items()}
     violations = quality.all_violations(tables).checkpoint()
 
     def save(df: DataFrame, path: str) -> None:

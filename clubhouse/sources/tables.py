@@ -6,6 +6,7 @@ from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 from pyspark.sql.utils import AnalysisException
 
 from clubhouse.schema import CLUB_TABLES, TABLES
@@ -48,13 +49,16 @@ def distinct_rows(df: DataFrame, name: str) -> DataFrame:
     """The table with exact repeated rows counted once.
 
     Raw exports may deliver a row twice; two rows with the same id are then whole copies, so
-    de-duplicating on the id alone is exact, shuffles only the id, and leaves the result
-    partitioned by id for a following join on it. Tables that never repeat pass unchanged.
+    grouping on the id is exact and columns a query does not use are pruned before the
+    shuffle. Text columns join the grouping key (equal within copies, so still exact):
+    a hash aggregate cannot keep a text value in its buffer and would fall back to sorting.
+    Tables that never repeat pass unchanged.
     """
     spec = TABLES.get(name)
     if spec is None or not spec.may_repeat:
         return df
-    return df.dropDuplicates([spec.key])
+    texts = [f.name for f in df.schema.fields if isinstance(f.dataType, StringType) and f.name != spec.key]
+    return df.dropDuplicates([spec.key, *texts])
 
 
 def clean_tables(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
@@ -63,9 +67,12 @@ def clean_tables(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` exists (file or folder, even an empty one)."""
+    """True when ``path`` exists (file or folder, even an empty one).
+
+    Defining the read lists the path on the driver; no job runs and no file is opened.
+    """
     try:
-        spark.read.format("binaryFile").load(path).limit(0).collect()
+        spark.read.format("binaryFile").load(path)
         return True
     except AnalysisException as exc:
         if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
@@ -82,16 +89,28 @@ def write_tables(tables: Mapping[str, DataFrame], root: str, mode: str = "errori
 def compare_copy(spark: SparkSession, tables: Mapping[str, DataFrame], root: str) -> DataFrame:
     """Per table: rows read back from ``root`` and whether they equal the input as a multiset.
 
-    ``exceptAll`` in both directions keeps repeated rows, so a lost or doubled copy shows.
+    Input rows count +1 and copy rows -1, grouped on all columns: the copy is exact when
+    every group sums to zero, so a lost, doubled or altered row shows. All tables are
+    checked in one job, each as one aggregation.
     """
-    rows = []
+    parts = []
     for name, df in tables.items():
         back = read_table(spark, root, name, strict=True)
-        written = back.count()
-        missing = df.exceptAll(back).limit(1).count()
-        extra = back.exceptAll(df).limit(1).count()
-        rows.append((name, written, missing == 0 and extra == 0))
-    return spark.createDataFrame(rows, "table_name string, rows_written bigint, matches boolean")
+        cols = df.columns
+        tagged = df.select(*cols, F.lit(1).alias("_side")).unionByName(back.select(*cols, F.lit(-1).alias("_side")))
+        groups = tagged.groupBy(*cols).agg(
+            F.sum("_side").alias("_balance"), F.sum(F.when(F.col("_side") < 0, 1).otherwise(0)).alias("_copied")
+        )
+        parts.append(
+            groups.agg(
+                F.coalesce(F.sum("_copied"), F.lit(0)).cast("long").alias("rows_written"),
+                F.coalesce(F.max(F.abs("_balance")), F.lit(0)).alias("_worst"),
+            ).select(F.lit(name).alias("table_name"), "rows_written", (F.col("_worst") == 0).alias("matches"))
+        )
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
 
 
 TABLE_ROW_COUNTS_SQL = """
