@@ -20,6 +20,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clubhouse.operators.ordered import row_positions
 from clubhouse.schema import COACH_ROSTER, TABLES, foreign_keys, parent_keys, topological_order
 
 Tables = Mapping[str, DataFrame]
@@ -89,6 +90,15 @@ def settle(result: ChangeResult, name: str, existing: DataFrame | None = None) -
     return split_rows(result.rows.checkpoint(), name, existing)
 
 
+def settle_tables(tables: Tables, names: Sequence[str] | None = None) -> dict[str, DataFrame]:
+    """Materialise tables (all, or ``names``) in the checkpoint folder, cutting their lineage.
+
+    Each change nests joins over the tables it reads; between chained batches, settle the
+    changed tables so that plans stay small and a lost executor never replays the chain.
+    """
+    return {n: (df.checkpoint() if names is None or n in names else df) for n, df in tables.items()}
+
+
 def fill_defaults(rows: DataFrame, name: str, null_means_omitted: Sequence[str] = ()) -> DataFrame:
     """Give omitted columns their declared default; an explicit NULL stays NULL unless its
     column is listed in ``null_means_omitted``. Reviews read a coach or class id of 0 as
@@ -191,8 +201,44 @@ def append_rows(
             "_reason", F.when(F.col("_reason").isNull() & clash, F.lit(rule)).otherwise(F.col("_reason"))
         ).drop("_first", "_held")
 
-    annotated = rows.select(*spec.columns, F.col("_reason").alias("reason"))
-    return split_rows(annotated, name, existing)
+    extra = [] if order_by in spec.columns else [order_by]
+    annotated = rows.select(*spec.columns, *extra, F.col("_reason").alias("reason"))
+    return split_rows(annotated, name, existing, order_by if extra else None)
+
+
+def insert_rows(
+    batch: DataFrame,
+    name: str,
+    parents: Tables,
+    existing: DataFrame | None,
+    order_by: str,
+    start_after: int | None = None,
+    rules: Sequence[str] | None = None,
+) -> ChangeResult:
+    """Insert rows that carry no id yet, as an id sequence would number them.
+
+    Rows are validated as in :func:`append_rows` (in ``order_by`` order); accepted rows
+    then get dense new ids after ``start_after``, which defaults to the largest id of
+    ``existing``. The report is keyed by ``order_by`` and also gives each accepted row's id.
+    """
+    spec = TABLES[name]
+    if start_after is None:
+        start_after = 0
+        if existing is not None:
+            start_after = existing.agg(F.coalesce(F.max(spec.key), F.lit(0))).first()[0]
+    key_type = spec.schema[spec.key].dataType
+    placeholder = batch.withColumn(spec.key, F.lit(None).cast(key_type))
+    rules = tuple(r for r in (rules or INSERT_RULES.get(name) or default_rule_order(name))
+                  if r != f"not_null:{spec.key}")
+    checked = append_rows(placeholder, name, parents, existing, order_by, rules)
+    numbered = row_positions(
+        checked.rows.where(F.col("reason").isNull()).drop(spec.key), [order_by], spec.key, int(start_after)
+    )
+    ids = numbered.select(order_by, F.col(spec.key).alias("_new_id"))
+    rows = checked.rows.join(ids, order_by, "left").withColumn(spec.key, F.col("_new_id").cast(key_type)).drop("_new_id")
+    result = split_rows(rows, name, existing, order_by)
+    result.report = rows.select(order_by, F.col("reason").isNull().alias("accepted"), "reason", spec.key)
+    return result
 
 
 def upsert_rows(
@@ -364,13 +410,19 @@ def delete_rows(tables: Tables, name: str, keys: DataFrame) -> tuple[dict[str, D
         blocked_roots.select(F.lit(name).alias("table_name"), F.col("_root").alias("row_id"), F.lit("blocked").alias("change"))
     )
     changes = _union_all(parts, spark, CHANGE_SCHEMA)
-    return apply_changes(tables, changes), changes
+    reachable = set(deleted) | {child for child, _, _ in nulled}
+    return apply_changes(tables, changes, reachable), changes
+
 
+def apply_changes(tables: Tables, changes: DataFrame, only: set[str] | None = None) -> dict[str, DataFrame]:
+    """New tables from a change log of ``deleted`` and ``set_null:<col>`` rows.
 
-def apply_changes(tables: Tables, changes: DataFrame) -> dict[str, DataFrame]:
-    """New tables from a change log of ``deleted`` and ``set_null:<col>`` rows."""
+    Tables outside ``only`` (when given) are returned unchanged, without a join.
+    """
     new_tables = dict(tables)
     for table, df in tables.items():
+        if only is not None and table not in only:
+            continue
         spec = TABLES[table]
         mine = changes.where(F.col("table_name") == table)
         gone = mine.where(F.col("change") == "deleted").select(F.col("row_id").alias(spec.key))

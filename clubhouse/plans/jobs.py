@@ -211,8 +211,8 @@ def _delete_job(job_name: str, target: str, names: Sequence[str], keys: Callable
         tables = clean_tables(load_tables(spark, root, names))
         new_tables, log = changes.delete_rows(tables, target, keys(tables).select(F.col("key")))
         log = log.checkpoint()
-        new_tables = changes.apply_changes(tables, log)
-        touched = [r.table_name for r in log.select("table_name").distinct().collect()]
+        touched = {r.table_name for r in log.select("table_name").distinct().collect()}
+        new_tables = changes.apply_changes(tables, log, touched)
         out = new_output_dir(spark, job_name)
         write_tables({t: new_tables[t] for t in touched if t in new_tables}, out)
         return log
