@@ -20,7 +20,7 @@ from clubhouse.operators import changes, quality
 from clubhouse.plans import activity, reports
 from clubhouse.plans.generate import init_club_dataset as _init_dataset
 from clubhouse.schema import CLUB_TABLES, TABLES
-from clubhouse.session import new_output_dir
+from clubhouse.session import new_output_dir, run_concurrently
 from clubhouse.sources.tables import (
     clean_tables,
     compare_copy,
@@ -321,13 +321,16 @@ def ingest_tables(spark: SparkSession, source: str, target: str, names: Sequence
         raise FileExistsError(f"{target} holds a completed ingest; choose a new target")
     # Each de-duplicated table is materialised once: the five checks and the two writes per
     # table all read it.
-    tables = {name: df.dropDuplicates().checkpoint() for name, df in load_tables(spark, source, names, strict=True).items()}
+    loaded = load_tables(spark, source, names, strict=True)
+    tables = dict(zip(loaded, run_concurrently(
+        [lambda df=df: df.dropDuplicates().checkpoint() for df in loaded.values()])))
     violations = quality.all_violations(tables).checkpoint()
 
     def save(df: DataFrame, path: str) -> None:
         save_once(spark, df, path)
 
     save(violations, f"{target}/quarantine_rules.parquet")
+    writes = []
     for name, df in tables.items():
         key = TABLES[name].key
         flagged = (
@@ -336,10 +339,11 @@ def ingest_tables(spark: SparkSession, source: str, target: str, names: Sequence
             .agg(F.array_sort(F.collect_set("rule")).alias("rules"))
         )
         keyed = df.withColumn("_row_key", F.col(key).cast("string"))
-        save(keyed.join(flagged, keyed["_row_key"] == flagged["row_key"], "left_anti").drop("_row_key"),
-             table_path(f"{target}/curated", name))
-        save(keyed.join(flagged, keyed["_row_key"] == flagged["row_key"]).drop("_row_key", "row_key"),
-             table_path(f"{target}/quarantine", name))
+        curated = keyed.join(flagged, keyed["_row_key"] == flagged["row_key"], "left_anti").drop("_row_key")
+        held = keyed.join(flagged, keyed["_row_key"] == flagged["row_key"]).drop("_row_key", "row_key")
+        writes.append(lambda d=curated, p=table_path(f"{target}/curated", name): save(d, p))
+        writes.append(lambda d=held, p=table_path(f"{target}/quarantine", name): save(d, p))
+    run_concurrently(writes)
     spark.createDataFrame([(len(tables),)], "tables int").write.mode("errorifexists").parquet(f"{target}/_COMPLETE")
     return spark.read.schema(quality.VIOLATION_SCHEMA).parquet(f"{target}/quarantine_rules.parquet")
 
@@ -364,16 +368,16 @@ def run_reports(spark: SparkSession, tables: Mapping[str, DataFrame], target: st
     id partitioning survives the checkpoint, so the reports' own de-duplication then runs
     without a shuffle.
     """
-    tables = {name: (distinct_rows(df, name).checkpoint() if TABLES[name].may_repeat else df)
-              for name, df in tables.items()}
+    repeating = [name for name in tables if TABLES[name].may_repeat]
+    settled = run_concurrently([lambda n=n: distinct_rows(tables[n], n).checkpoint() for n in repeating])
+    tables = {**tables, **dict(zip(repeating, settled))}
     needs = {"referral_rewards": {"referrals", "users"}}
-    rows = []
-    for name, report in reports.STANDARD_REPORTS.items():
-        if not needs.get(name, set()) <= set(tables):
-            continue
-        path = f"{target}/{name}.parquet"
-        report(tables).write.mode("errorifexists").parquet(path)
-        rows.append((name, path))
+    rows = [(name, f"{target}/{name}.parquet") for name in reports.STANDARD_REPORTS
+            if needs.get(name, set()) <= set(tables)]
+    run_concurrently(
+        lambda name=name, path=path: reports.STANDARD_REPORTS[name](tables).write.mode("errorifexists").parquet(path)
+        for name, path in rows
+    )
     listing = spark.createDataFrame(rows, "report string, path string")
     counts = [spark.read.parquet(p).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(n).alias("report"), "rows")
               for n, p in rows]

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import SparkSession
 
@@ -55,3 +57,17 @@ def work_root(spark: SparkSession) -> str:
 def new_output_dir(spark: SparkSession, job: str) -> str:
     """A fresh, not yet existing folder for one run of ``job``."""
     return f"{work_root(spark)}/clubhouse/{job}/{uuid.uuid4().hex}"
+
+
+def run_concurrently(actions: Iterable[Callable[[], object]], max_workers: int = 6) -> list[object]:
+    """Run independent Spark actions (for example, writes of separate tables) at once.
+
+    One session accepts jobs from several threads; the scheduler then fills cores that a
+    single small job would leave idle. Results come back in input order; the first error
+    is raised.
+    """
+    actions = list(actions)
+    if len(actions) <= 1:
+        return [action() for action in actions]
+    with ThreadPoolExecutor(max_workers=min(max_workers, len(actions))) as pool:
+        return [f.result() for f in [pool.submit(action) for action in actions]]

@@ -10,6 +10,7 @@ from pyspark.sql.types import StringType
 from pyspark.sql.utils import AnalysisException
 
 from clubhouse.schema import CLUB_TABLES, TABLES
+from clubhouse.session import run_concurrently
 
 
 class SchemaMismatch(ValueError):
@@ -81,9 +82,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def write_tables(tables: Mapping[str, DataFrame], root: str, mode: str = "errorifexists") -> None:
-    """Save each table as ``<root>/<name>.parquet``; by default refuse an existing target."""
-    for name, df in tables.items():
-        df.write.mode(mode).parquet(table_path(root, name))
+    """Save each table as ``<root>/<name>.parquet``; by default refuse an existing target.
+
+    The tables are independent, so their writes run as concurrent jobs.
+    """
+    run_concurrently(
+        (lambda df=df, path=table_path(root, name): df.write.mode(mode).parquet(path)) for name, df in tables.items()
+    )
 
 
 def compare_copy(spark: SparkSession, tables: Mapping[str, DataFrame], root: str) -> DataFrame:
