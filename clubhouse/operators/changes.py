@@ -6,7 +6,7 @@ row and its reason. Batches are applied as if their rows were sent one at a time
 order of a unique ``order_by`` column: stateless rules are checked first, and only then is
 uniqueness decided among the rows that passed, so a rejected row never blocks a later one.
 
-Deletes follow the reference graph of :func:`clubhouse.schema.foreign_keys`: ``cascade``
+Deletes follow the foreign-key graph of :func:`clubhouse.schema.foreign_keys`: ``cascade``
 children go too, a ``restrict`` child refuses the delete, and ``set_null`` clears the
 child's column unless that breaks one of its row rules, which refuses the delete. Each key
 is judged alone against the tables as they were before the batch.

@@ -280,7 +280,7 @@ def coach_rating_rank_all(tables: Tables) -> DataFrame:
 
 
 # --- joins -------------------------------------------------------------------------------
-# The reference shows any five rows of each; these return all rows, or the first
+# The club's listings show any five rows of each; these return all rows, or the first
 # ``limit`` rows in the order of all output columns.
 
 

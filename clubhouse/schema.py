@@ -368,7 +368,7 @@ def parent_keys(tables: Mapping[str, DataFrame], parent: str, column: str) -> Da
 
 
 def topological_order(fks: Mapping[str, list[ForeignKey]], names: list[str]) -> list[str]:
-    """Tables ordered parents first (the reference graph is acyclic)."""
+    """Tables ordered parents first (the foreign-key graph is acyclic)."""
     done: list[str] = []
     pending = list(names)
     while pending:

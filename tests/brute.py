@@ -1,4 +1,4 @@
-"""Row-at-a-time reference implementations over Python rows, for tests."""
+"""Row-at-a-time implementations over Python rows, for tests."""
 
 from __future__ import annotations
 
