@@ -23,6 +23,9 @@ from clubhouse.functions.columns import numeric_order_key
 
 DEFAULT_ROWS_PER_BUCKET = 2_000_000
 ROWS_PER_BUCKET_CONF = "clubhouse.rowsPerBucket"
+# Quantiles taken in the counting pass; enough to cut this many buckets without another pass.
+_GRID = 256
+_SAMPLE_EVERY = 64
 _BUCKET = "_bucket"
 _KEY = "_order_key"
 
@@ -38,17 +41,30 @@ def range_buckets(df: DataFrame, order_col: str, rows_per_bucket: int | None = N
     """``df`` with an integer ``_bucket`` that never decreases along ``order_col``, and the
     number of buckets.
 
-    Buckets hold about ``rows_per_bucket`` rows each (approximate quantiles, one pass).
-    Small inputs get a single bucket and no quantile pass.
+    One aggregation counts the rows and takes a grid of approximate quantiles of a sample
+    of the order key; buckets of about ``rows_per_bucket`` rows are cut from that grid. A
+    second, exact-input quantile pass runs only when the sample is too thin for the
+    buckets needed or more buckets are needed than the grid holds. The driver receives
+    at most a few thousand numbers.
     """
     size = bucket_rows(df.sparkSession, rows_per_bucket)
     keyed = df.withColumn(_KEY, numeric_order_key(df, order_col))
-    n = keyed.count()
-    buckets = max(1, math.ceil(n / size))
+    grid = [i / _GRID for i in range(1, _GRID)]
+    # Boundaries only balance the buckets (any cuts give exact results), so the quantile
+    # summary sees a random sample of the keys; the count is exact.
+    flagged = keyed.select(_KEY, (F.rand(17) < F.lit(1.0 / _SAMPLE_EVERY)).alias("_sampled"))
+    stats = flagged.agg(
+        F.count(F.lit(1)).alias("n"),
+        F.percentile_approx(F.when(F.col("_sampled"), F.col(_KEY)), grid, 4 * _GRID).alias("q"),
+    ).first()
+    buckets = max(1, math.ceil(stats["n"] / size))
     if buckets == 1:
         return keyed.withColumn(_BUCKET, F.lit(0)).drop(_KEY), 1
-    probs = [i / buckets for i in range(1, buckets)]
-    cuts = keyed.approxQuantile(_KEY, probs, 1.0 / (4 * buckets))
+    if buckets <= _GRID and stats["q"] is not None and stats["n"] >= _SAMPLE_EVERY * buckets * 16:
+        cuts = [stats["q"][round(i * _GRID / buckets) - 1] for i in range(1, buckets)]
+    else:
+        probs = [i / buckets for i in range(1, buckets)]
+        cuts = keyed.approxQuantile(_KEY, probs, 1.0 / (4 * buckets))
     splits = [-math.inf, *sorted(set(cuts)), math.inf]
     bucketizer = Bucketizer(splits=splits, inputCol=_KEY, outputCol="_bucket_d", handleInvalid="keep")
     out = bucketizer.transform(keyed).withColumn(_BUCKET, F.col("_bucket_d").cast("int")).drop(_KEY, "_bucket_d")

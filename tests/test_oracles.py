@@ -68,12 +68,15 @@ ORDERED = ["running_revenue_all", "loyalty_rank_all", "class_bookings_moving_avg
            "assign_ids", "late_arriving_visits", "merge_overlapping_visits"]
 
 
+@pytest.mark.parametrize("size", ["small", "grid"])
 @pytest.mark.parametrize("name", ORDERED)
-def test_matches_sql_with_many_buckets(spark, data_dir, name):
-    """The same results when the ordered operators split their input into many buckets."""
+def test_matches_sql_with_many_buckets(spark, data_dir, name, size):
+    """The same results when the ordered operators split their input into buckets: many
+    small ones (cut by a quantile pass), or a few cut from the sampled grid of the count."""
     job, sql = CASES[name]
     root = f"{data_dir}/odd"
-    spark.conf.set(ROWS_PER_BUCKET_CONF, "7" if "class" in name or "coach" in name else "500")
+    small = "7" if "class" in name or "coach" in name else "500"
+    spark.conf.set(ROWS_PER_BUCKET_CONF, small if size == "small" else "12000")
     try:
         assert_same(rows_of(job(spark, root)), duck(root, sql))
     finally:
