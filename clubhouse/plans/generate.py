@@ -64,7 +64,7 @@ def generate_tables(
     n_sessions = _n(50_000, scale)
     n_members = _n(8_000, scale)
     n_loyal = _n(5_000, scale)
-    now = F.lit(as_of).cast("timestamp_ntz")
+    now = F.lit(as_of.isoformat(sep=" ")).cast("timestamp_ntz")
     today = F.to_date(now)
 
     def rng(table: str, n: int) -> DataFrame:
@@ -118,7 +118,7 @@ def generate_tables(
     numbered = row_positions(picked, ["schedule_id"], "id")
     out["bookings"] = typed("bookings", numbered.where(F.col("id") <= _n(10_000, scale)).withColumn(
         "status", F.lit("confirmed")))
-    visit = F.lit(dt.datetime(2023, 1, 1)).cast("timestamp_ntz") + F.make_dt_interval(
+    visit = F.lit("2023-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(
         secs=draw_between(u("attendance_logs", "start"), 0, 515 * 86400).cast("double"))
     out["attendance_logs"] = typed("attendance_logs", rng("attendance_logs", _n(30_000, scale)).select(
         "id",
