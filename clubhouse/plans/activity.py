@@ -498,3 +498,29 @@ def member_retention(tables: Tables) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("active"), F.count("_back").alias("retained"))
         .withColumn("rate", F.col("retained") / F.col("active"))
     )
+
+
+OVERLAPPING_MEMBER_PLANS_SQL = """
+WITH p AS (SELECT * FROM user_memberships WHERE ended_at > started_at)
+SELECT a.user_id, a.id AS first_id, b.id AS second_id
+FROM p a JOIN p b ON a.user_id = b.user_id AND a.id < b.id
+ AND a.started_at < b.ended_at AND b.started_at < a.ended_at
+"""
+
+_MONTH_US = 30 * 86_400_000_000
+
+
+def overlapping_member_plans(tables: Tables) -> DataFrame:
+    """Pairs of plans held by the same member whose date ranges overlap, each pair once.
+
+    A plan covers the days from ``started_at`` up to, not including, ``ended_at``; plans
+    ending on or before their start are left out. Pairs are found by the slotted interval
+    join with 30-day slots, so a member with many plans is never compared all against all.
+    """
+    plans = tables["user_memberships"].where(F.col("ended_at") > F.col("started_at")).select(
+        "id",
+        "user_id",
+        F.col("started_at").cast("timestamp_ntz").alias("start_time"),
+        F.col("ended_at").cast("timestamp_ntz").alias("end_time"),
+    )
+    return overlapping_pairs(plans, "user_id", slot_micros=_MONTH_US)

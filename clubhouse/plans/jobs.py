@@ -99,6 +99,7 @@ approx_visit_duration_quantiles = on_tables(activity.approx_visit_duration_quant
 assign_ids = on_tables(activity.assign_visit_ids, ["attendance_logs"])
 lookup_rows = on_tables(activity.members_with_unknown_points, ["users", "loyalty_points"])
 member_retention = on_tables(activity.member_retention, ["attendance_logs"])
+overlapping_member_plans = on_tables(activity.overlapping_member_plans, ["user_memberships"])
 
 check_not_null = on_tables(quality.check_not_null, CLUB_TABLES)
 check_types = on_tables(quality.check_types, ["users", "sports", "bookings", "payments"])

@@ -47,6 +47,7 @@ CASES = {
     "assign_ids": (jobs.assign_ids, activity.ASSIGN_IDS_SQL),
     "lookup_rows": (jobs.lookup_rows, activity.LOOKUP_ROWS_SQL),
     "member_retention": (jobs.member_retention, activity.MEMBER_RETENTION_SQL),
+    "overlapping_member_plans": (jobs.overlapping_member_plans, activity.OVERLAPPING_MEMBER_PLANS_SQL),
     "table_row_counts": (jobs.table_row_counts, tables.TABLE_ROW_COUNTS_SQL),
     "check_not_null": (jobs.check_not_null, quality.CHECK_NOT_NULL_SQL),
     "check_types": (jobs.check_types, quality.CHECK_TYPES_SQL),

@@ -19,7 +19,7 @@ READ_ONLY = [
     "user_visit_stats", "peak_concurrent_visitors", "merge_overlapping_visits", "cancellation_rate_by_sport",
     "sport_bookings_by_month", "coach_activity_summary", "duplicate_emails_ignoring_case", "late_arriving_visits",
     "plan_active_counts", "approx_daily_unique_visitors", "approx_visit_duration_quantiles", "assign_ids",
-    "lookup_rows", "member_retention", "check_not_null", "check_types", "check_row_rules", "check_unique", "check_foreign_keys",
+    "lookup_rows", "member_retention", "overlapping_member_plans", "check_not_null", "check_types", "check_row_rules", "check_unique", "check_foreign_keys",
 ]
 
 
