@@ -7,7 +7,8 @@ totals of the earlier buckets, which form a table of one row per bucket. Work pe
 bounded by ``rows_per_bucket``; the bucket boundaries are computed once on the driver and
 embedded as literals, so a recomputed partition gets the same buckets.
 
-Rows that tie on the leading order column always share a bucket.
+A value of the leading order column that holds more rows than a bucket (a hot key) gets
+buckets of its own, split by the next order column.
 """
 
 from __future__ import annotations
@@ -26,6 +27,10 @@ ROWS_PER_BUCKET_CONF = "clubhouse.rowsPerBucket"
 # Quantiles taken in the counting pass; enough to cut this many buckets without another pass.
 _GRID = 256
 _SAMPLE_EVERY = 64
+# At most this many hot leading values get split by the next order column.
+_MAX_HOT = 64
+# Sub-bucket slots per bucket (bucket ids are bucket * _SUB + sub-bucket).
+_SUB = 1 << 12
 _BUCKET = "_bucket"
 _KEY = "_order_key"
 
@@ -37,38 +42,69 @@ def bucket_rows(spark, rows_per_bucket: int | None) -> int:
     return int(spark.conf.get(ROWS_PER_BUCKET_CONF, str(DEFAULT_ROWS_PER_BUCKET)))
 
 
-def range_buckets(df: DataFrame, order_col: str, rows_per_bucket: int | None = None) -> tuple[DataFrame, int]:
-    """``df`` with an integer ``_bucket`` that never decreases along ``order_col``, and the
-    number of buckets.
-
-    One aggregation counts the rows and takes a grid of approximate quantiles of a sample
-    of the order key; buckets of about ``rows_per_bucket`` rows are cut from that grid. A
-    second, exact-input quantile pass runs only when the sample is too thin for the
-    buckets needed or more buckets are needed than the grid holds. The driver receives
-    at most a few thousand numbers.
-    """
-    size = bucket_rows(df.sparkSession, rows_per_bucket)
-    keyed = df.withColumn(_KEY, numeric_order_key(df, order_col))
+def _sampled_stats(keyed: DataFrame, column: str, group: str | None = None):
+    """Exact row count and a grid of approximate quantiles of a random sample of ``column``
+    (per ``group`` value when given), in one aggregation."""
     grid = [i / _GRID for i in range(1, _GRID)]
     # Boundaries only balance the buckets (any cuts give exact results), so the quantile
     # summary sees a random sample of the keys; the count is exact.
-    flagged = keyed.select(_KEY, (F.rand(17) < F.lit(1.0 / _SAMPLE_EVERY)).alias("_sampled"))
-    stats = flagged.agg(
+    cols = [column, *([group] if group else [])]
+    flagged = keyed.select(*cols, (F.rand(17) < F.lit(1.0 / _SAMPLE_EVERY)).alias("_sampled"))
+    aggs = [
         F.count(F.lit(1)).alias("n"),
-        F.percentile_approx(F.when(F.col("_sampled"), F.col(_KEY)), grid, 4 * _GRID).alias("q"),
-    ).first()
+        F.percentile_approx(F.when(F.col("_sampled"), F.col(column)), grid, 4 * _GRID).alias("q"),
+    ]
+    return flagged.groupBy(group).agg(*aggs).collect() if group else flagged.agg(*aggs).first()
+
+
+def _cuts(keyed: DataFrame, column: str, n: int, grid, buckets: int) -> list[float]:
+    """``buckets - 1`` cut points of ``column``, from the sampled grid when it is dense
+    enough, else from a quantile pass over all rows."""
+    if buckets <= _GRID and grid is not None and n >= _SAMPLE_EVERY * buckets * 16:
+        return [grid[round(i * _GRID / buckets) - 1] for i in range(1, buckets)]
+    probs = [i / buckets for i in range(1, buckets)]
+    return keyed.approxQuantile(column, probs, 1.0 / (4 * buckets))
+
+
+def range_buckets(
+    df: DataFrame, order_by: str | Sequence[str], rows_per_bucket: int | None = None
+) -> tuple[DataFrame, int]:
+    """``df`` with a ``_bucket`` id that never decreases along ``order_by``, and the number
+    of buckets.
+
+    One aggregation counts the rows and takes a grid of approximate quantiles of a sample
+    of the leading order column; buckets of about ``rows_per_bucket`` rows are cut from it.
+    A value of the leading column holding more than a bucket's worth of rows (a hot key)
+    gets buckets of its own, split further by quantiles of the next order column, so no
+    single value puts a large share of the rows on one task.
+    """
+    columns = [order_by] if isinstance(order_by, str) else list(order_by)
+    size = bucket_rows(df.sparkSession, rows_per_bucket)
+    keyed = df.withColumn(_KEY, numeric_order_key(df, columns[0]))
+    stats = _sampled_stats(keyed, _KEY)
     buckets = max(1, math.ceil(stats["n"] / size))
     if buckets == 1:
-        return keyed.withColumn(_BUCKET, F.lit(0)).drop(_KEY), 1
-    if buckets <= _GRID and stats["q"] is not None and stats["n"] >= _SAMPLE_EVERY * buckets * 16:
-        cuts = [stats["q"][round(i * _GRID / buckets) - 1] for i in range(1, buckets)]
-    else:
-        probs = [i / buckets for i in range(1, buckets)]
-        cuts = keyed.approxQuantile(_KEY, probs, 1.0 / (4 * buckets))
-    splits = [-math.inf, *sorted(set(cuts)), math.inf]
+        return keyed.withColumn(_BUCKET, F.lit(0).cast("long")).drop(_KEY), 1
+    cuts = _cuts(keyed, _KEY, stats["n"], stats["q"], buckets)
+    # A value repeated among the cuts covers at least a bucket's worth of rows.
+    hot = sorted(v for v in set(cuts) if cuts.count(v) > 1)[:_MAX_HOT]
+    splits = sorted(set(cuts) | {math.nextafter(v, math.inf) for v in hot})
+    splits = [-math.inf, *splits, math.inf]
     bucketizer = Bucketizer(splits=splits, inputCol=_KEY, outputCol="_bucket_d", handleInvalid="keep")
-    out = bucketizer.transform(keyed).withColumn(_BUCKET, F.col("_bucket_d").cast("int")).drop(_KEY, "_bucket_d")
-    return out, len(splits) - 1
+    out = bucketizer.transform(keyed).withColumn(_BUCKET, (F.col("_bucket_d").cast("long") * _SUB))
+    if hot and len(columns) > 1:
+        out = out.withColumn("_next_key", numeric_order_key(df, columns[1]))
+        rows = _sampled_stats(out.where(F.col(_KEY).isin(hot)), "_next_key", _KEY)
+        sub = F.lit(0)
+        for row in rows:
+            parts = min(_GRID, max(1, math.ceil(row["n"] / size)))
+            inner = _cuts(out.where(F.col(_KEY) == row[_KEY]), "_next_key", row["n"], row["q"], parts)
+            if inner:
+                below = F.size(F.filter(F.array(*[F.lit(float(c)) for c in sorted(set(inner))]),
+                                        lambda c: c <= F.col("_next_key")))
+                sub = F.when(F.col(_KEY) == F.lit(row[_KEY]), below).otherwise(sub)
+        out = out.withColumn(_BUCKET, F.col(_BUCKET) + sub.cast("long")).drop("_next_key")
+    return out.drop(_KEY, "_bucket_d"), len(splits) - 1 + len(hot)
 
 
 def prefix_aggregate(
@@ -91,7 +127,7 @@ def prefix_aggregate(
     if how not in ("sum", "max"):
         raise ValueError("how must be 'sum' or 'max'")
     parts = list(partition_by)
-    bucketed, buckets = range_buckets(df.withColumn("_value", value), order_by[0], rows_per_bucket)
+    bucketed, buckets = range_buckets(df.withColumn("_value", value), order_by, rows_per_bucket)
     frame_end = Window.currentRow if inclusive else -1
     agg = F.sum if how == "sum" else F.max
     result_type = df.select(value.alias("_v")).schema["_v"].dataType if how == "max" else None

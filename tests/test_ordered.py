@@ -49,3 +49,18 @@ def test_competition_rank_nulls_first(spark, data, bucket):
     key = F.when(F.col("v").isNull(), F.lit(-(2**40))).otherwise(-F.col("v").cast("long"))
     _same(competition_rank(df, key, "r", rows_per_bucket=bucket),
           df.withColumn("r", F.rank().over(Window.orderBy(F.desc_nulls_first("v")))))
+
+
+def test_hot_leading_value_is_split_across_buckets(spark):
+    # Made-up visits: a third share one check-in instant, the rest are spread out.
+    rows = [(i, "2024-01-01 10:00:00" if i % 3 == 0 else f"2024-01-{1 + i % 28:02d} {i % 24:02d}:00:00")
+            for i in range(1, 3001)]
+    df = spark.createDataFrame(rows, "id long, t string").selectExpr("id", "CAST(t AS TIMESTAMP_NTZ) AS start_time")
+    from clubhouse.operators.ordered import range_buckets
+
+    bucketed, _ = range_buckets(df, ["start_time", "id"], rows_per_bucket=200)
+    hot = bucketed.where("start_time = TIMESTAMP_NTZ'2024-01-01 10:00:00'")
+    per_bucket = [r["count"] for r in hot.groupBy("_bucket").count().collect()]
+    assert len(per_bucket) >= 3 and max(per_bucket) < 600
+    _same(row_positions(df, ["start_time", "id"], "p", rows_per_bucket=200),
+          df.withColumn("p", F.row_number().over(Window.orderBy("start_time", "id")).cast("long")))
