@@ -120,8 +120,10 @@ def table_row_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def _write_change(spark: SparkSession, job: str, name: str, result: changes.ChangeResult) -> str:
     out = new_output_dir(spark, job)
-    result.table.write.mode("errorifexists").parquet(table_path(out, name))
-    result.rejected.write.mode("errorifexists").parquet(f"{out}/rejected.parquet")
+    run_concurrently([
+        lambda: result.table.write.mode("errorifexists").parquet(table_path(out, name)),
+        lambda: result.rejected.write.mode("errorifexists").parquet(f"{out}/rejected.parquet"),
+    ])
     return out
 
 
