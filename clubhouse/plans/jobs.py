@@ -118,8 +118,8 @@ def table_row_counts(spark: SparkSession, root: str) -> DataFrame:
 # --- appends, upserts and updates ----------------------------------------------------------
 
 
-def _write_change(spark: SparkSession, job: str, name: str, result: changes.ChangeResult) -> str:
-    out = new_output_dir(spark, job)
+def _write_change(spark: SparkSession, out: str, name: str, result: changes.ChangeResult) -> str:
+    """Write the new table and the rejected rows under ``out``, as concurrent jobs."""
     run_concurrently([
         lambda: result.table.write.mode("errorifexists").parquet(table_path(out, name)),
         lambda: result.rejected.write.mode("errorifexists").parquet(f"{out}/rejected.parquet"),
@@ -133,7 +133,7 @@ def _append_job(name: str, parents: Sequence[str], null_means_omitted: Sequence[
         batch = changes.fill_defaults(distinct_rows(tables[name], name), name, null_means_omitted)
         result = changes.append_rows(batch, name, {p: tables[p] for p in parents})
         result = changes.settle(result, name)
-        _write_change(spark, f"append_{name}", name, result)
+        _write_change(spark, new_output_dir(spark, f"append_{name}"), name, result)
         return result.report
 
     job.__name__ = f"append_{name}"
@@ -159,7 +159,7 @@ def append_payments(spark: SparkSession, root: str) -> DataFrame:
     tables = load_tables(spark, root, ["payments", "users"])
     batch = changes.fill_defaults(distinct_rows(tables["payments"], "payments"), "payments", ["status"])
     result = changes.settle(changes.append_rows(batch, "payments", {"users": tables["users"]}), "payments")
-    _write_change(spark, "append_payments", "payments", result)
+    _write_change(spark, new_output_dir(spark, "append_payments"), "payments", result)
     return result.rows.select(
         "id",
         F.col("reason").isNull().alias("accepted"),
@@ -177,8 +177,7 @@ def upsert_loyalty_points(spark: SparkSession, root: str) -> DataFrame:
     )
     result = changes.upsert_rows(calls, "loyalty_points", {"users": tables["users"]}, tables["loyalty_points"], "call_id")
     out = new_output_dir(spark, "upsert_loyalty_points")
-    result.rejected.write.parquet(f"{out}/rejected.parquet")
-    result.table.write.parquet(table_path(out, "loyalty_points"))
+    _write_change(spark, out, "loyalty_points", result)
     return read_table(spark, out, "loyalty_points")
 
 
@@ -188,8 +187,7 @@ def upsert_settings(spark: SparkSession, settings: DataFrame, batch: DataFrame,
     result = changes.upsert_rows(batch, "system_settings", {}, settings, order_by,
                                  rules=("not_null:key", "too_long:key"))
     out = new_output_dir(spark, "upsert_system_settings")
-    result.rejected.write.parquet(f"{out}/rejected.parquet")
-    result.table.write.parquet(table_path(out, "system_settings"))
+    _write_change(spark, out, "system_settings", result)
     return read_table(spark, out, "system_settings")
 
 
@@ -212,7 +210,8 @@ def update_rows(spark: SparkSession, root: str) -> DataFrame:
 def _delete_job(job_name: str, target: str, names: Sequence[str], keys: Callable[[Mapping[str, DataFrame]], DataFrame]) -> Job:
     def job(spark: SparkSession, root: str) -> DataFrame:
         tables = clean_tables(load_tables(spark, root, names))
-        new_tables, log = changes.delete_rows(tables, target, keys(tables).select(F.col("key")))
+        _, log = changes.delete_rows(tables, target, keys(tables).select(F.col("key")))
+        # The log is materialised once; the new tables are derived from it.
         log = log.checkpoint()
         touched = {r.table_name for r in log.select("table_name").distinct().collect()}
         new_tables = changes.apply_changes(tables, log, touched)
