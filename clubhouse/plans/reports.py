@@ -183,13 +183,31 @@ FROM (SELECT DISTINCT * FROM payments) WHERE status = 'completed'
 RUNNING_REVENUE_SQL = RUNNING_REVENUE_ALL_SQL + " ORDER BY id LIMIT 5"
 
 
+def first_distinct(df: DataFrame, key: str, k: int) -> DataFrame:
+    """The rows of the ``k`` smallest distinct ``key`` values, whole-row copies counted once.
+
+    Copies share their key, so the smallest distinct keys are a prefix of the key order:
+    a distributed top-k of the raw rows (a heap per partition, no shuffle of the table)
+    that holds ``k`` distinct keys contains them all. The take doubles in the rare case
+    that copies crowd it; each try is one small action.
+    """
+    take = 2 * k
+    while True:
+        top = df.orderBy(key).limit(take)
+        seen = top.agg(F.count(F.lit(1)).alias("rows"), F.countDistinct(key).alias("keys")).first()
+        if seen["keys"] >= k or seen["rows"] < take:
+            return top.dropDuplicates().orderBy(key).limit(k)
+        take *= 4
+
+
 def running_revenue(tables: Tables, limit: int | None = 5) -> DataFrame:
     """Running total of completed payments in id order."""
-    paid = _t(tables, "payments", F.col("status") == "completed").select("id", "amount")
     if limit is not None:
-        first = paid.orderBy("id").limit(limit)
+        raw = tables["payments"].where(F.col("status") == "completed").select("id", "amount")
+        first = first_distinct(raw, "id", limit)
         w = Window.orderBy("id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
         return first.select("id", "amount", F.sum("amount").over(w).cast("decimal(20,2)").alias("running_total"))
+    paid = _t(tables, "payments", F.col("status") == "completed").select("id", "amount")
     out = prefix_aggregate(paid, ["id"], F.col("amount"), "running_total", "sum", True)
     return out.select("id", "amount", F.col("running_total").cast("decimal(20,2)").alias("running_total"))
 

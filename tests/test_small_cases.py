@@ -232,3 +232,13 @@ def test_merge_and_late_arrivals(spark):
     late = sorted(tuple(r) for r in activity.late_arriving_visits({"attendance_logs": visits}).collect())
     assert [r[0] for r in late] == [4, 5]
     assert late[0][3] == 29 * 3600
+
+
+def test_first_distinct_with_crowding_copies(spark):
+    # Made-up payments: the smallest id is delivered many times, crowding a small take.
+    rows = [(1, 1, Decimal("1.00"), "completed")] * 30 + [(i, 1, Decimal("2.00"), "completed") for i in range(2, 9)]
+    pays = table(spark, "payments", rows)
+    got = [tuple(r) for r in reports.first_distinct(pays.select("id", "amount"), "id", 5).collect()]
+    assert got == [(1, Decimal("1.00"))] + [(i, Decimal("2.00")) for i in range(2, 6)]
+    run = [r["running_total"] for r in reports.running_revenue({"payments": pays}).collect()]
+    assert run == [Decimal("1.00"), Decimal("3.00"), Decimal("5.00"), Decimal("7.00"), Decimal("9.00")]
