@@ -230,12 +230,19 @@ FROM per
 CLASS_BOOKINGS_MOVING_AVG_SQL = CLASS_BOOKINGS_MOVING_AVG_ALL_SQL + " ORDER BY id LIMIT 10"
 
 
-def _bookings_per_class(tables: Tables, classes: DataFrame) -> DataFrame:
-    """``(id, bookings)`` for the given classes; 0 for classes without bookings."""
-    per_session = _t(tables, "bookings").groupBy("schedule_id").agg(F.count(F.lit(1)).alias("n"))
+def _bookings_per_class(tables: Tables, classes: DataFrame, few: bool = False) -> DataFrame:
+    """``(id, bookings)`` for the given classes; 0 for classes without bookings.
+
+    With ``few`` classes, bookings are first cut to those classes' sessions, before the
+    copies are removed, so only their bookings are shuffled (copies share their session).
+    """
     sessions = _t(tables, "schedules").select(F.col("id").alias("schedule_id"), "class_id")
     keys = classes.select(F.col("id").alias("class_id"))
     sessions = sessions.join(keys, "class_id", "left_semi")
+    bookings = tables["bookings"]
+    if few:
+        bookings = bookings.join(sessions.select("schedule_id"), "schedule_id", "left_semi")
+    per_session = distinct_rows(bookings, "bookings").groupBy("schedule_id").agg(F.count(F.lit(1)).alias("n"))
     per_class = (
         sessions.join(per_session, "schedule_id")
         .groupBy("class_id")
@@ -253,7 +260,7 @@ def class_bookings_moving_avg(tables: Tables, limit: int | None = 10) -> DataFra
     classes = tables["classes"].select("id")
     if limit is not None:
         first = F.broadcast(classes.orderBy("id").limit(limit))
-        counted = _bookings_per_class(tables, first)
+        counted = _bookings_per_class(tables, first, few=True)
         w = Window.orderBy("id").rowsBetween(-2, Window.currentRow)
         return counted.select("id", "bookings", F.avg("bookings").over(w).alias("moving_avg"))
     counted = row_positions(_bookings_per_class(tables, classes), ["id"], "_pos")
