@@ -21,6 +21,7 @@ def table(spark, name, data):
 
 
 def test_total_revenue_and_empty(spark):
+    # Made up for the test, including an off-list status spelling.
     pays = table(spark, "payments", [
         (1, 1, Decimal("10.10"), "completed"), (2, 1, Decimal("5.00"), "failed"),
         (3, 1, Decimal("2.00"), None), (4, 1, Decimal("0.20"), "completed"),
@@ -149,6 +150,7 @@ def test_upsert_replaces_and_rejects(spark):
 
 
 def _club(spark):
+    """A made-up three-member club: member 1 coaches both classes."""
     return {
         "users": table(spark, "users", [(1, "coach@x"), (2, "member@x"), (3, "other@x")]),
         "sports": table(spark, "sports", [(1, "Yoga")]),
@@ -201,6 +203,7 @@ def test_update_all_or_nothing(spark):
 
 
 def test_checks_find_planted_faults(spark):
+    # Made up for the test: each row breaks (or just passes) one rule on purpose.
     users = table(spark, "users", [(1, "a" * 255), (2, "b" * 256), (3, None), (3, "c")])
     pays = table(spark, "payments", [(1, 1, Decimal("99999999.99"), "completed")])
     bookings = table(spark, "bookings", [(1, 1, 1, None), (2, 1, 1, "pending")])
