@@ -9,59 +9,26 @@ cutting documents, and one at most is left with padding.
 
 from __future__ import annotations
 
-import re
+import base64
 from collections.abc import Iterator
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
-from tokenizers import Tokenizer
 
 END_OF_TEXT = 0
 _SCHEMA = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
-_CHUNK = re.compile(" ?[^ ]+| ")
-_SPACE_RUN = re.compile(r" \s")
-_MOST_KNOWN = 300_000
+# How this vocabulary splits a text before it merges bytes.
+_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _MOST_OPEN = 4096
 
 # A piece is (doc_id, first token's place in the document, token ids, tokens of the document).
 Piece = tuple[int | None, int, np.ndarray, int]
 
 
-class Encoder:
-    """Token ids of texts, as little-endian unsigned 32-bit integers.
-
-    The tokenizer never joins characters across a space that follows a word, so the ids of
-    space-separated chunks are kept and put together again.
-    """
-
-    def __init__(self, tokenizer: str):
-        self.tokenizer = Tokenizer.from_str(tokenizer)
-        self.tokenizer.encode_special_tokens = True
-        self.known: dict[str, bytes] = {}
-
-    def _learn(self, chunks: set[str]) -> None:
-        chunks = list(chunks)
-        for chunk, found in zip(chunks, self.tokenizer.encode_batch_fast(chunks, add_special_tokens=False)):
-            self.known[chunk] = np.array(found.ids, "<u4").tobytes()
-
-    def encode(self, texts: list[str | None]) -> Iterator[np.ndarray]:
-        for text in texts:
-            text = text or ""
-            if _SPACE_RUN.search(text):
-                yield np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
-                continue
-            chunks = _CHUNK.findall(text)
-            if new := set(chunks).difference(self.known):
-                if len(self.known) > _MOST_KNOWN:
-                    self.known.clear()
-                    new = set(chunks)
-                self._learn(new)
-            yield np.frombuffer(b"".join(map(self.known.__getitem__, chunks)), "<u4")
-
-
 class WindowPacker:
     """Open windows by fill level; ``add`` and ``close`` give the windows that are complete."""
 
@@ -135,7 +102,7 @@ def _rows(windows: list[list[Piece]], first_id: int) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(columns, [field.split()[0] for field in _SCHEMA.split(", ")])
 
 
-def pack(docs: DataFrame, tokenizer_file: str, capacity: int = 1024, text: str = "text", id_column: str = "doc_id") -> DataFrame:
+def pack(docs: DataFrame, ranks_file: str, capacity: int = 1024, text: str = "text", id_column: str = "doc_id") -> DataFrame:
     """One row per piece of a document: its token ids and its place in a window.
 
     Columns: ``doc_id``, ``start`` and ``length`` in the document's tokens, ``ids``
@@ -145,22 +112,24 @@ def pack(docs: DataFrame, tokenizer_file: str, capacity: int = 1024, text: str =
     it is read. ``sequence_id`` is unique, with gaps between tasks. Rows that repeat an id are
     packed one by one.
 
-    The tokenizer file (a few megabytes) is read here and sent along with the task.
+    ``ranks_file`` holds the byte-level vocabulary: a token in base64 and its id per line. It is
+    about a megabyte long, read here and sent along with the task.
     """
-    with open(tokenizer_file, encoding="utf-8") as file:
-        tokenizer = file.read()
+    with open(ranks_file, "rb") as file:
+        ranks = {base64.b64decode(token): int(place) for token, place in map(bytes.split, file)}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, packer = Encoder(tokenizer), WindowPacker(capacity)
+        encoding = tiktoken.Encoding("ranks", pat_str=_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        packer = WindowPacker(capacity)
         next_id = TaskContext.get().partitionId() << 40
         ready: list[list[Piece]] = []
 
         def windows() -> Iterator[list[Piece]]:
             for batch in batches:
-                for at in range(0, batch.num_rows, 256):
-                    part = batch.slice(at, 256)
-                    for doc_id, ids in zip(part[0].to_pylist(), encoder.encode(part[1].to_pylist())):
-                        yield from packer.add(doc_id, np.append(ids, np.array([END_OF_TEXT], "<u4")))
+                for doc_id, text in zip(batch[0], batch[1]):
+                    ids = encoding.encode_to_numpy(text.as_py() or "", disallowed_special=())
+                    ids = np.append(ids, np.array([END_OF_TEXT], ids.dtype)).astype("<u4", copy=False)
+                    yield from packer.add(doc_id.as_py(), ids)
 
         for window in chain(windows(), packer.close()):
             ready.append(window)

@@ -11,6 +11,10 @@ from clubhouse.llm import html_text, mixing, packing, ranking, rules, sharding,
 from clubhouse.llm.tables import read_table
 
 
+# An insult overlooked costs more than a second look at a clean text.
+TOXIC_FROM = 0.3
+
+
 def held_out() -> Column:
     """A third of the ids that no model learns from, so that they can measure it."""
     return F.coalesce(F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(3)) == 1, F.lit(False))
@@ -65,14 +69,14 @@ def quality_classifier(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def toxicity_chain(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's probability of being toxic; ``toxic`` marks those at 0.5 or more.
+    """Every document's probability of being toxic; ``toxic`` marks those from 0.3 on.
 
     The labels hold two marks; the chain learns low quality first and toxicity with its help.
     """
     docs, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
     chain = toxicity.learn_chain(docs, labels, {"low_quality": 1 - F.col("quality"), "toxic": F.col("toxic")})
     scored = toxicity.predict_marks(docs, chain)
-    return scored.select("doc_id", (F.col("toxic_probability") >= 0.5).alias("toxic"), "toxic_probability", "low_quality_probability")
+    return scored.select("doc_id", (F.col("toxic_probability") >= TOXIC_FROM).alias("toxic"), "toxic_probability", "low_quality_probability")
 
 
 def minimax_sharding(spark: SparkSession, folder: str) -> DataFrame:
@@ -85,7 +89,7 @@ def minimax_sharding(spark: SparkSession, folder: str) -> DataFrame:
 
 def window_packing(spark: SparkSession, folder: str) -> DataFrame:
     """All documents as token pieces in windows of 1024, each with a checksum of its ids."""
-    pieces = packing.pack(read_table(spark, folder, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    pieces = packing.pack(read_table(spark, folder, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 
 

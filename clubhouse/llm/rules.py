@@ -103,8 +103,9 @@ def learn_rules(
     the least share of bad documents among the held-back ones that a rule covers. Without
     labelled documents of both kinds the list is empty.
     """
-    counted = labelled_texts(docs, labels, "quality", most_labelled).select(text_counts(F.col("text")).alias("counts"), "label")
-    rows = counted.where(~base_failed(F.col("counts"))).select(*ratios(F.col("counts")).values(), "label").collect()
+    facts = let(text_counts(F.col("text")), lambda counts: F.struct(base_failed(counts), *ratios(counts).values()))
+    found = labelled_texts(docs, labels, "quality", most_labelled).select(facts, "label").collect()
+    rows = [(*values, label) for (failed, *values), label in found if not failed]
     if not rows:
         return []
     rows = np.array(sorted(rows), float)

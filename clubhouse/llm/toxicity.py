@@ -7,30 +7,64 @@ the document (out-of-fold), so that later models learn how far to trust them.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import zlib
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import HashingTF, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clubhouse.llm.features import words
-from clubhouse.llm.tables import settled
-
-_STEM_LETTERS = 4
 _TERMS = 1 << 16
+_STEM_LETTERS = 4
 
 
-def stems(text: Column) -> Column:
-    """The distinct beginnings of a text's words, in lower case: a stemmer for any language."""
-    return F.array_distinct(F.transform(words(F.lower(text)), lambda word: F.substring(word, 1, _STEM_LETTERS)))
+def text_terms(text: str | None) -> np.ndarray:
+    """Hashes of the distinct beginnings of a text's words: a stemmer for any language."""
+    stems = {word[:_STEM_LETTERS] for word in (text or "").lower().split()}
+    return np.unique(np.array([zlib.crc32(stem.encode()) % _TERMS for stem in stems], np.int32))
 
 
-def _with_terms(table: DataFrame) -> DataFrame:
-    """``stems`` hashed into a sparse vector ``terms``."""
-    return HashingTF(inputCol="stems", outputCol="terms", numFeatures=_TERMS, binary=True).transform(table).drop("stems")
+@dataclass(frozen=True)
+class LinearModel:
+    """Logistic regression on a set of terms and the probabilities of earlier marks."""
+
+    terms: np.ndarray
+    earlier: np.ndarray
+    intercept: float
+
+    def probability(self, terms: np.ndarray, starts: np.ndarray, earlier: np.ndarray) -> np.ndarray:
+        """For rows whose terms begin at ``starts`` of the joined list ``terms``."""
+        sums = np.concatenate([[0.0], np.cumsum(self.terms[terms])])
+        total = sums[np.append(starts[1:], len(terms))] - sums[starts] + earlier @ self.earlier + self.intercept
+        return 1 / (1 + np.exp(-np.clip(total, -30, 30)))
+
+
+def _joined(rows: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    lengths = np.array([len(row) for row in rows], np.int64)
+    return (np.concatenate(rows) if rows else np.zeros(0, np.int32)), np.cumsum(lengths) - lengths
+
+
+def fit(rows: list[np.ndarray], earlier: np.ndarray, marks: np.ndarray, steps: int = 3000, batch: int = 64) -> LinearModel:
+    """Logistic loss by AdaGrad over seeded batches: rare terms take larger steps than common ones."""
+    weights, others = np.zeros(_TERMS), np.zeros(earlier.shape[1] + 1)
+    spread, others_spread = np.full(_TERMS, 1e-6), np.full(len(others), 1e-6)
+    draw = np.random.default_rng(17)
+    dense = np.column_stack([earlier, np.ones(len(rows))])
+    for _ in range(-(-steps * batch // len(rows))):
+        for picked in np.array_split(draw.permutation(len(rows)), -(-len(rows) // batch)):
+            terms, starts = _joined([rows[i] for i in picked])
+            model = LinearModel(weights, others[:-1], others[-1])
+            wrong = (model.probability(terms, starts, earlier[picked]) - marks[picked]) / len(picked)
+            touched, place = np.unique(terms, return_inverse=True)
+            slope = np.bincount(place, np.repeat(wrong, np.diff(np.append(starts, len(terms)))), len(touched))
+            spread[touched] += slope**2
+            weights[touched] -= 0.1 * slope / np.sqrt(spread[touched])
+            slope = dense[picked].T @ wrong
+            others_spread += slope**2
+            others -= 0.1 * slope / np.sqrt(others_spread)
+    return LinearModel(weights, others[:-1], float(others[-1]))
 
 
 @dataclass(frozen=True)
@@ -38,57 +72,44 @@ class Chain:
     """A model for each mark, in order; each reads the probabilities of those before it."""
 
     marks: tuple[str, ...]
-    models: tuple[LogisticRegressionModel, ...]
-
+    models: tuple[LinearModel, ...]
 
-def _seen(table: DataFrame, earlier: tuple[str, ...]) -> DataFrame:
-    inputs = ["terms", *(f"{mark}_probability" for mark in earlier)]
-    return VectorAssembler(inputCols=inputs, outputCol="features").transform(table)
-
-
-def _predict(table: DataFrame, model: LogisticRegressionModel, mark: str, earlier: tuple[str, ...]) -> DataFrame:
-    scored = model.transform(_seen(table, earlier))
-    probability = vector_to_array("probability")[1].alias(f"{mark}_probability")
-    return scored.select(*table.columns, probability)
+    def probabilities(self, rows: list[np.ndarray]) -> np.ndarray:
+        terms, starts = _joined(rows)
+        found = np.zeros((len(rows), 0))
+        for model in self.models:
+            found = np.column_stack([found, model.probability(terms, starts, found)])
+        return found
 
 
 def learn_chain(docs: DataFrame, labels: DataFrame, marks: Mapping[str, Column], most_labelled: int = 20_000, folds: int = 3) -> Chain:
     """Learn ``marks`` (name to a 0/1 column of ``labels``) in order.
 
     Uses at most ``most_labelled`` labelled documents, picked by a hash of the id; that bounded
-    pick is broadcast. Labels that are null in any mark are left out. Without any labelled
-    document the chain is empty.
+    pick is broadcast, and its hashed terms come to the driver. Labels that are null in any
+    mark are left out. Without any labelled document the chain is empty.
     """
-    picked = (
-        labels.select(F.col("doc_id").alias("_id"), *(value.cast("double").alias(mark) for mark, value in marks.items()))
-        .dropna().orderBy(F.xxhash64("_id"), *marks).limit(most_labelled)
-    )
-    texts = docs.select(F.col("doc_id").alias("_id"), stems(F.coalesce("text", F.lit(""))).alias("stems"))
-    table = settled(texts.join(F.broadcast(picked), "_id").withColumn("fold", F.pmod(F.xxhash64(F.lit("fold"), "_id"), F.lit(folds))), "chain-training")
-    table = _with_terms(table)
-    filled = [row.fold for row in table.select("fold").distinct().collect()]
-    if not filled:
+    values = [value.cast("double").alias(f"mark{i}") for i, value in enumerate(marks.values())]
+    names = [f"mark{i}" for i in range(len(values))]
+    picked = labels.select(F.col("doc_id").alias("_id"), *values).dropna().orderBy(F.xxhash64("_id"), *names).limit(most_labelled)
+    terms_of = F.pandas_udf(lambda texts: texts.map(text_terms, na_action=None), "array<int>")
+    texts = docs.select(F.col("doc_id").alias("_id"), "text").join(F.broadcast(picked), "_id")
+    table = texts.select("_id", *names, terms_of("text").alias("terms")).toPandas().sort_values(["_id", *names])
+    if table.empty:
         return Chain((), ())
-
-    def without(fold: int, learner: LogisticRegression, earlier: tuple[str, ...]) -> LogisticRegressionModel:
-        others = table.where(F.col("fold") != fold)
-        return learner.fit(_seen(others if len(filled) > 1 else table, earlier))
-
-    models: list[LogisticRegressionModel] = []
-    earlier: tuple[str, ...] = ()
-    for mark in marks:
-        learner = LogisticRegression(labelCol=mark, regParam=1e-3, maxIter=40, family="binomial")
-        models.append(learner.fit(_seen(table, earlier)))
-        if len(models) < len(marks):
-            parts = [
-                _predict(table.where(F.col("fold") == fold), without(fold, learner, earlier), mark, earlier)
-                for fold in filled
-            ]
-            whole = parts[0]
-            for part in parts[1:]:
-                whole = whole.unionByName(part)
-            table = settled(whole, "chain-training")
-        earlier = (*earlier, mark)
+    rows = [np.asarray(terms, np.int32) for terms in table["terms"]]
+    fold = np.arange(len(rows)) % folds
+    earlier = np.zeros((len(rows), 0))
+    models = []
+    for name in names:
+        mark = table[name].to_numpy()
+        models.append(fit(rows, earlier, mark))
+        unseen = np.zeros(len(rows))
+        for held in range(min(folds, len(rows)) if len(models) < len(names) and len(rows) > 1 else 0):
+            inside, outside = np.flatnonzero(fold == held), np.flatnonzero(fold != held)
+            model = fit([rows[i] for i in outside], earlier[outside], mark[outside])
+            unseen[inside] = model.probability(*_joined([rows[i] for i in inside]), earlier[inside])
+        earlier = np.column_stack([earlier, unseen])
     return Chain(tuple(marks), tuple(models))
 
 
@@ -97,8 +118,12 @@ def predict_marks(docs: DataFrame, chain: Chain, text: str = "text", id_column:
 
     Null and empty texts are judged by the models' intercepts; further columns are ignored.
     """
-    table = docs.select(F.col(id_column).alias("doc_id"), stems(F.coalesce(text, F.lit(""))).alias("stems"))
-    table = _with_terms(table)
-    for place, (mark, model) in enumerate(zip(chain.marks, chain.models)):
-        table = _predict(table, model, mark, chain.marks[:place])
-    return table.drop("terms")
+    names = [f"{mark}_probability" for mark in chain.marks]
+
+    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = pd.DataFrame(chain.probabilities([text_terms(t) for t in batch["text"]]), columns=names)
+            yield pd.concat([batch[["doc_id"]].reset_index(drop=True), found], axis=1)
+
+    table = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text).alias("text"))
+    return table.mapInPandas(score, ", ".join(["doc_id long", *(f"`{name}` double" for name in names)]))

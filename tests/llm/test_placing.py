@@ -61,8 +61,8 @@ def test_mix_shares_shortages_among_siblings_first(spark):
 
 
 def test_packed_pieces_give_the_documents_back(spark):
-    file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    tokenizer = Tokenizer.from_file(file)
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     tokenizer.encode_special_tokens = True
     rng = random.Random(6)
     odd = [None, "", " ", "a ", "  two   spaces ", "x \n y\n\n z", "it's <|endoftext|> end", "nb sp   é漢字 🙂", "word " * 5000]
