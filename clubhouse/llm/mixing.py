@@ -20,16 +20,19 @@ from clubhouse.llm.tables import settled
 _SLICE_BITS = 12
 
 
-def share_budgets(leaves: DataFrame, levels: Sequence[str], weights: Mapping[tuple[str, ...], float], flatten: float, budget: Column) -> DataFrame:
+def share_budgets(
+    leaves: DataFrame, levels: Sequence[str], weights: Mapping[tuple[str, ...], float], flatten: float, budget: int | None
+) -> DataFrame:
     """``leaves`` (levels, ``tokens``, ``capacity``) with each leaf's ``budget`` in tokens.
 
     ``weights`` gives a node's weight among its siblings by its path from the top; other nodes
-    weigh their tokens to the power of ``flatten``.
+    weigh their tokens to the power of ``flatten``. Without ``budget`` all tokens are shared out.
     """
-    leaves = leaves.withColumn("_corpus", F.lit(0))
-    parents = leaves.groupBy("_corpus").agg(F.least(budget, F.sum("capacity")).cast("double").alias("budget"))
+    totals = leaves.agg(F.sum("tokens").alias("tokens"), F.sum("capacity").alias("capacity")).first()
+    whole = float(min(totals["tokens"] if budget is None else budget, totals["capacity"])) if totals["tokens"] else 0.0
+    parents = leaves
     for depth in range(1, len(levels) + 1):
-        path, above = ["_corpus", *levels[:depth]], ["_corpus", *levels[: depth - 1]]
+        path, above = list(levels[:depth]), list(levels[: depth - 1])
         nodes = leaves.groupBy(*path).agg(F.sum("tokens").alias("tokens"), F.sum("capacity").alias("capacity"))
         weight = F.pow(F.greatest("tokens", F.lit(1)), F.lit(flatten))
         for names, value in weights.items():
@@ -40,7 +43,8 @@ def share_budgets(leaves: DataFrame, levels: Sequence[str], weights: Mapping[tup
                 weight = F.when(same, F.lit(float(value))).otherwise(weight)
         family = Window.partitionBy(*above)
         earlier = family.orderBy(F.col("capacity") / F.col("weight"), *path).rowsBetween(Window.unboundedPreceding, -1)
-        nodes = nodes.withColumn("weight", weight).where("weight > 0").join(parents, above)
+        nodes = nodes.withColumn("weight", weight).where("weight > 0")
+        nodes = nodes.join(parents, above) if above else nodes.withColumn("budget", F.lit(whole))
         # Fill siblings in the order in which they get full: the tokens per weight that remain
         # rise while they do and fall afterwards, so their maximum is the common level.
         spare = F.col("budget") - F.coalesce(F.sum("capacity").over(earlier), F.lit(0))
@@ -50,7 +54,7 @@ def share_budgets(leaves: DataFrame, levels: Sequence[str], weights: Mapping[tup
             .withColumn("budget", F.least(F.col("capacity").cast("double"), F.col("weight") * F.max("level").over(family)))
             .select(*path, "budget")
         )
-    return leaves.join(parents, ["_corpus", *levels]).drop("_corpus")
+    return leaves.join(parents, list(levels))
 
 
 def mix(
@@ -68,8 +72,7 @@ def mix(
     placed = [F.coalesce(level.cast("string"), F.lit("")).alias(name) for name, level in zip(names, levels.values())]
     rows = settled(docs.select(F.col(id_column).alias("_id"), F.size(words(F.col(text))).cast("long").alias("tokens"), *placed), "mix-rows")
     leaves = rows.groupBy(*names).agg(F.sum("tokens").alias("tokens")).withColumn("capacity", F.col("tokens") * epochs)
-    target = F.lit(budget) if budget is not None else F.sum("tokens")
-    budgets = share_budgets(leaves, names, weights or {}, flatten, target)
+    budgets = share_budgets(leaves, names, weights or {}, flatten, budget)
     passes = F.when(F.col("tokens") > 0, F.floor(F.col("budget") / F.col("tokens") + 1e-9)).otherwise(F.lit(0)).cast("long")
     plan = settled(
         budgets.withColumn("_passes", passes).withColumn("_rest", F.col("budget") - F.col("_passes") * F.col("tokens"))
