@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -99,13 +100,19 @@ def settle_tables(tables: Tables, names: Sequence[str] | None = None) -> dict[st
     return {n: (df.checkpoint() if names is None or n in names else df) for n, df in tables.items()}
 
 
-def fill_defaults(rows: DataFrame, name: str, null_means_omitted: Sequence[str] = ()) -> DataFrame:
+def fill_defaults(
+    rows: DataFrame, name: str, null_means_omitted: Sequence[str] = (), as_of: datetime | None = None
+) -> DataFrame:
     """Give omitted columns their declared default; an explicit NULL stays NULL unless its
     column is listed in ``null_means_omitted``. Reviews read a coach or class id of 0 as
-    "none"; an audit row naming neither entity loses its entity type."""
+    "none"; an audit row naming neither entity loses its entity type, and its omitted time is
+    ``as_of`` (by default the current time)."""
     spec = TABLES[name]
     out = rows
-    for column, value in spec.defaults.items():
+    defaults = dict(spec.defaults)
+    if name == "audit_logs":
+        defaults["performed_at"] = as_of or datetime.now()
+    for column, value in defaults.items():
         if column not in out.columns:
             out = out.withColumn(column, F.lit(value))
         elif column in null_means_omitted:
@@ -184,22 +191,24 @@ def append_rows(
     conds = {**_stateless_conditions(name), **fk_conds}
     rows = rows.withColumn("_reason", _first_failure(early, conds))
 
+    def reject(rows: DataFrame, clash: Column, rule: str) -> DataFrame:
+        reason = F.when(F.col("_reason").isNull() & clash, F.lit(rule)).otherwise(F.col("_reason"))
+        return rows.withColumn("_reason", reason)
+
+    # A row that clashes with a stored one must not stand in the way of later rows.
+    for rule in unique_rules if existing is not None else []:
+        cols = rule.split(":", 1)[1].split(",")
+        held = existing.select(*cols).distinct().withColumn("_held", F.lit(True))
+        rows = reject(rows.join(held, cols, "left"), F.col("_held").isNotNull(), rule).drop("_held")
+
     for rule in unique_rules:
         cols = rule.split(":", 1)[1].split(",")
         passing = rows.where(F.col("_reason").isNull())
         for c in cols:
             passing = passing.where(F.col(c).isNotNull())
         firsts = passing.groupBy(*cols).agg(F.min(order_by).alias("_first"))
-        if existing is not None:
-            held = existing.select(*cols).distinct().withColumn("_held", F.lit(True))
-            firsts = firsts.join(held, cols, "left")
-        else:
-            firsts = firsts.withColumn("_held", F.lit(None).cast("boolean"))
-        rows = rows.join(firsts, cols, "left")
-        clash = F.col("_first").isNotNull() & ((F.col(order_by) != F.col("_first")) | F.col("_held").isNotNull())
-        rows = rows.withColumn(
-            "_reason", F.when(F.col("_reason").isNull() & clash, F.lit(rule)).otherwise(F.col("_reason"))
-        ).drop("_first", "_held")
+        later = F.col("_first").isNotNull() & (F.col(order_by) != F.col("_first"))
+        rows = reject(rows.join(firsts, cols, "left"), later, rule).drop("_first")
 
     extra = [] if order_by in spec.columns else [order_by]
     annotated = rows.select(*spec.columns, *extra, F.col("_reason").alias("reason"))

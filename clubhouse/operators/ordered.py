@@ -27,10 +27,8 @@ ROWS_PER_BUCKET_CONF = "clubhouse.rowsPerBucket"
 # Quantiles taken in the counting pass; enough to cut this many buckets without another pass.
 _GRID = 256
 _SAMPLE_EVERY = 64
-# At most this many hot leading values get split by the next order column.
-_MAX_HOT = 64
 # Sub-bucket slots per bucket (bucket ids are bucket * _SUB + sub-bucket).
-_SUB = 1 << 12
+_SUB = 1 << 24
 _BUCKET = "_bucket"
 _KEY = "_order_key"
 
@@ -87,7 +85,7 @@ def range_buckets(
         return keyed.withColumn(_BUCKET, F.lit(0).cast("long")).drop(_KEY), 1
     cuts = _cuts(keyed, _KEY, stats["n"], stats["q"], buckets)
     # A value repeated among the cuts covers at least a bucket's worth of rows.
-    hot = sorted(v for v in set(cuts) if cuts.count(v) > 1)[:_MAX_HOT]
+    hot = sorted({v for v, after in zip(cuts, cuts[1:]) if v == after})
     splits = sorted(set(cuts) | {math.nextafter(v, math.inf) for v in hot})
     splits = [-math.inf, *splits, math.inf]
     bucketizer = Bucketizer(splits=splits, inputCol=_KEY, outputCol="_bucket_d", handleInvalid="keep")
@@ -97,7 +95,7 @@ def range_buckets(
         rows = _sampled_stats(out.where(F.col(_KEY).isin(hot)), "_next_key", _KEY)
         sub = F.lit(0)
         for row in rows:
-            parts = min(_GRID, max(1, math.ceil(row["n"] / size)))
+            parts = max(1, math.ceil(row["n"] / size))
             inner = _cuts(out.where(F.col(_KEY) == row[_KEY]), "_next_key", row["n"], row["q"], parts)
             if inner:
                 below = F.size(F.filter(F.array(*[F.lit(float(c)) for c in sorted(set(inner))]),
@@ -150,7 +148,13 @@ def prefix_aggregate(
     if not parts:
         # One row per bucket: its size is bounded by the bucket count chosen above.
         offsets = F.broadcast(offsets)
-    joined = local.join(offsets, [*parts, _BUCKET], "left")
+    # A null group is a group like any other.
+    keys = [*parts, _BUCKET]
+    offsets = offsets.select(*[F.col(c).alias(f"_of_{c}") for c in keys], "_offset")
+    same = F.lit(True)
+    for c in keys:
+        same = same & F.col(c).eqNullSafe(F.col(f"_of_{c}"))
+    joined = local.join(offsets, same, "left").drop(*[f"_of_{c}" for c in keys])
     if how == "sum":
         result = F.coalesce(F.col("_offset"), F.lit(0)) + F.coalesce(F.col("_local"), F.lit(0))
     else:

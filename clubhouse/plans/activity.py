@@ -490,7 +490,7 @@ def member_retention(tables: Tables) -> DataFrame:
     Visits collapse to distinct (member, month) pairs first, so the guest account's many
     visits become one row per month before any join.
     """
-    months = _t(tables, "attendance_logs").select("user_id", month_start("start_time").alias("month")).distinct()
+    months = tables["attendance_logs"].select("user_id", month_start("start_time").alias("month")).distinct()
     came_back = months.select("user_id", F.add_months("month", -1).alias("month"), F.lit(True).alias("_back"))
     return (
         months.join(came_back, ["user_id", "month"], "left")

@@ -116,7 +116,7 @@ def generate_tables(
         uniform(seed, "bookings", "picked", "schedule_id") < 0.2
     ).withColumn("user_id", draw_between(uniform(seed, "bookings", "user_id", "schedule_id"), 1, n_members))
     numbered = row_positions(picked, ["schedule_id"], "id")
-    out["bookings"] = typed("bookings", numbered.where(F.col("id") <= _n(10_000, scale)).withColumn(
+    out["bookings"] = typed("bookings", numbered.withColumn(
         "status", F.lit("confirmed")))
     visit = F.lit("2023-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(
         secs=draw_between(u("attendance_logs", "start"), 0, 515 * 86400).cast("double"))
@@ -147,7 +147,7 @@ def generate_tables(
         out["promotions"].select(F.col("id").alias("promotion_id"),
                                  uniform(seed, "promotion_usage", "order", "id").alias("_draw")),
         ["_draw", "promotion_id"], "id",
-    ).where(F.col("id") <= _n(2_000, scale))
+    )
     out["promotion_usage"] = typed("promotion_usage", sampled.withColumn(
         "user_id", draw_between(u("promotion_usage", "user_id"), 1, n_members)))
     out["notifications"] = typed("notifications", rng("notifications", _n(15_000, scale)).select(

@@ -12,6 +12,7 @@ restart of the job.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +30,7 @@ from clubhouse.sources.tables import (
     path_exists,
     read_table,
     row_counts,
+    save_once,
     table_path,
     write_tables,
 )
@@ -72,6 +74,7 @@ bookings_with_details = on_tables(reports.bookings_with_details, ["users", *_SES
 payments_with_membership = on_tables(
     reports.payments_with_membership, ["payments", "users", "user_memberships", "memberships"]
 )
+referral_rewards = on_tables(reports.referral_rewards, ["referrals", "users"])
 reviews_with_coach = on_tables(reports.reviews_with_coach, ["reviews", "users"])
 schedule_details = on_tables(reports.schedule_details, ["schedules", "classes", "sports", "rooms"])
 full_booking_info = on_tables(reports.full_booking_info, ["users", "rooms", *_SESSION_TABLES])
@@ -168,6 +171,20 @@ def append_payments(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def append_audit_logs(spark: SparkSession, root: str, as_of: datetime = datetime(2025, 7, 1)) -> DataFrame:
+    """Insert every audit entry, one without a time as of ``as_of``; an entry that names neither
+    a member nor an entity loses its entity type. Returns ``(id, accepted, reason, entity_type,
+    performed_at)`` with the last two as stored."""
+    entries = distinct_rows(read_table(spark, root, "audit_logs"), "audit_logs")
+    batch = changes.fill_defaults(entries, "audit_logs", ["performed_at"], as_of)
+    rules = ["not_null:action", "too_long:action", "too_long:entity_type"]
+    result = changes.settle(changes.append_rows(batch, "audit_logs", {}, rules=rules), "audit_logs")
+    _write_change(spark, new_output_dir(spark, "append_audit_logs"), "audit_logs", result)
+    accepted = F.col("reason").isNull()
+    stored = [F.when(accepted, F.col(c)).alias(c) for c in ("entity_type", "performed_at")]
+    return result.rows.select("id", accepted.alias("accepted"), "reason", *stored)
+
+
 def upsert_loyalty_points(spark: SparkSession, root: str) -> DataFrame:
     """Each review, in id order, sets its author's points to rating x 100; calls for unknown
     members or negative points are rejected; the last accepted call per member wins."""
@@ -191,6 +208,22 @@ def upsert_settings(spark: SparkSession, settings: DataFrame, batch: DataFrame,
     return read_table(spark, out, "system_settings")
 
 
+def upsert_system_settings(spark: SparkSession, root: str) -> DataFrame:
+    """Apply the stored set-setting calls in id order to the stored settings."""
+    settings, calls = (spark.read.parquet(table_path(root, name)) for name in ("system_settings", "setting_calls"))
+    return upsert_settings(spark, settings, calls, "id")
+
+
+def delete_system_settings(spark: SparkSession, root: str) -> DataFrame:
+    """Delete every setting whose key is stored without a value somewhere; write the settings
+    that stay and return the deleted rows."""
+    settings = spark.read.parquet(table_path(root, "system_settings"))
+    empty = settings.where("value is null and key is not null").select("key").distinct()
+    kept = settings.join(empty, "key", "left_anti").select(*settings.columns)
+    kept.write.parquet(table_path(new_output_dir(spark, "delete_system_settings"), "system_settings"))
+    return settings.join(empty, "key", "left_semi").select("id", "key", "value")
+
+
 def update_rows(spark: SparkSession, root: str) -> DataFrame:
     """Mark every booking in the off-list ``pending`` state as ``cancelled``, all or nothing;
     write and return the whole updated table."""
@@ -291,25 +324,15 @@ def dedupe_attendance_logs(spark: SparkSession, root: str) -> DataFrame:
 # --- whole-data-set jobs ----------------------------------------------------------------------
 
 
-def write_club_tables(spark: SparkSession, root: str) -> DataFrame:
-    """Copy the twelve tables to a new folder (refusing an existing one) and verify the copy."""
+def write_club_tables(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Copy the twelve tables to the new folder ``target`` (refusing an existing one) and verify
+    the copy; without ``target`` a folder below ``spark.checkpoint.dir`` is chosen."""
     tables = load_tables(spark, root, CLUB_TABLES)
-    out = new_output_dir(spark, "write_club_tables")
+    out = target or new_output_dir(spark, "write_club_tables")
     write_tables(tables, out)
     return compare_copy(spark, tables, out)
 
 
-def save_once(spark: SparkSession, df: DataFrame, path: str) -> None:
-    """Write ``df`` to ``path`` unless a committed copy (``_SUCCESS``) is already there.
-
-    A folder left without ``_SUCCESS`` by a stopped run holds only uncommitted task files,
-    which readers ignore, so the rows are written into it.
-    """
-    if path_exists(spark, f"{path}/_SUCCESS"):
-        return
-    df.write.mode("append" if path_exists(spark, path) else "errorifexists").parquet(path)
-
-
 def ingest_tables(spark: SparkSession, source: str, target: str, names: Sequence[str] = CLUB_TABLES) -> DataFrame:
     """Load raw tables strictly typed, quarantine every row breaking a club rule, and write
     ``<target>/curated/<table>.parquet`` and ``<target>/quarantine/<table>.parquet``.
@@ -317,6 +340,8 @@ def ingest_tables(spark: SparkSession, source: str, target: str, names: Sequence
     Exact repeated rows are kept once; references are judged against the parents as read.
     A completed target is refused. A rerun after a stop resumes: tables already committed
     (``_SUCCESS`` present) are kept, the rest are written; all outputs are deterministic.
+    ``<target>/_COMPLETE`` lists where each output stands, as one that was cut off is written
+    again beside its remains.
     Returns ``(table_name, rule, row_key)`` of the quarantine.
     """
     if path_exists(spark, f"{target}/_COMPLETE"):
@@ -328,10 +353,7 @@ def ingest_tables(spark: SparkSession, source: str, target: str, names: Sequence
         [lambda df=df: df.dropDuplicates().checkpoint() for df in loaded.values()])))
     violations = quality.all_violations(tables).checkpoint()
 
-    def save(df: DataFrame, path: str) -> None:
-        save_once(spark, df, path)
-
-    save(violations, f"{target}/quarantine_rules.parquet")
+    rules_path = save_once(spark, violations, f"{target}/quarantine_rules.parquet")
     writes = []
     for name, df in tables.items():
         key = TABLES[name].key
@@ -341,13 +363,16 @@ def ingest_tables(spark: SparkSession, source: str, target: str, names: Sequence
             .agg(F.array_sort(F.collect_set("rule")).alias("rules"))
         )
         keyed = df.withColumn("_row_key", F.col(key).cast("string"))
-        curated = keyed.join(flagged, keyed["_row_key"] == flagged["row_key"], "left_anti").drop("_row_key")
-        held = keyed.join(flagged, keyed["_row_key"] == flagged["row_key"]).drop("_row_key", "row_key")
-        writes.append(lambda d=curated, p=table_path(f"{target}/curated", name): save(d, p))
-        writes.append(lambda d=held, p=table_path(f"{target}/quarantine", name): save(d, p))
-    run_concurrently(writes)
-    spark.createDataFrame([(len(tables),)], "tables int").write.mode("errorifexists").parquet(f"{target}/_COMPLETE")
-    return spark.read.schema(quality.VIOLATION_SCHEMA).parquet(f"{target}/quarantine_rules.parquet")
+        # A row without a key is held back too, so nulls must match.
+        same = keyed["_row_key"].eqNullSafe(flagged["row_key"])
+        curated = keyed.join(flagged, same, "left_anti").drop("_row_key")
+        held = keyed.join(flagged, same).drop("_row_key", "row_key")
+        for part, rows in (("curated", curated), ("quarantine", held)):
+            writes.append(lambda d=rows, n=name, p=part: (n, p, save_once(spark, d, table_path(f"{target}/{p}", n))))
+    written = run_concurrently(writes)
+    listing = spark.createDataFrame(written, "table_name string, part string, path string")
+    listing.write.mode("errorifexists").parquet(f"{target}/_COMPLETE")
+    return spark.read.schema(quality.VIOLATION_SCHEMA).parquet(rules_path)
 
 
 def ingest_club_tables(spark: SparkSession, root: str) -> DataFrame:
@@ -364,7 +389,7 @@ def init_club_dataset(spark: SparkSession, root: str) -> DataFrame:
 
 def run_reports(spark: SparkSession, tables: Mapping[str, DataFrame], target: str) -> DataFrame:
     """Compute the standard reports from one set of tables and write each to
-    ``<target>/<report>.parquet``; reports whose input tables are absent are skipped.
+    ``<target>/<report>.parquet``. All sixteen need their tables: a missing one is an error.
 
     Tables that can hold repeated rows are de-duplicated once and checkpointed; their
     id partitioning survives the checkpoint, so the reports' own de-duplication then runs
@@ -373,9 +398,7 @@ def run_reports(spark: SparkSession, tables: Mapping[str, DataFrame], target: st
     repeating = [name for name in tables if TABLES[name].may_repeat]
     settled = run_concurrently([lambda n=n: distinct_rows(tables[n], n).checkpoint() for n in repeating])
     tables = {**tables, **dict(zip(repeating, settled))}
-    needs = {"referral_rewards": {"referrals", "users"}}
-    rows = [(name, f"{target}/{name}.parquet") for name in reports.STANDARD_REPORTS
-            if needs.get(name, set()) <= set(tables)]
+    rows = [(name, f"{target}/{name}.parquet") for name in reports.STANDARD_REPORTS]
     run_concurrently(
         lambda name=name, path=path: reports.STANDARD_REPORTS[name](tables).write.mode("errorifexists").parquet(path)
         for name, path in rows
@@ -392,8 +415,8 @@ def run_reports(spark: SparkSession, tables: Mapping[str, DataFrame], target: st
 def run_club_reports(spark: SparkSession, root: str) -> DataFrame:
     """:func:`run_reports` on the tables under ``root`` into a new folder; returns
     ``(report, rows, path)`` per written report."""
-    names = [n for n in (*CLUB_TABLES, "referrals") if n in CLUB_TABLES or path_exists(spark, table_path(root, n))]
-    return run_reports(spark, load_tables(spark, root, names), new_output_dir(spark, "run_club_reports"))
+    tables = load_tables(spark, root, [*CLUB_TABLES, "referrals"])
+    return run_reports(spark, tables, new_output_dir(spark, "run_club_reports"))
 
 
 # --- streaming ---------------------------------------------------------------------------------
@@ -421,14 +444,14 @@ def stream_hourly_checkins(spark: SparkSession, root: str) -> DataFrame:
     """Stream check-ins into a keyed table of counts per clock hour; returns its rows."""
     out = new_output_dir(spark, "stream_hourly_checkins")
     counts = streams.hourly_checkins(_stream_of(spark, root, "attendance_logs"))
-    streams.start_keyed_upsert(counts, f"{out}/hourly", f"{out}/_checkpoint").awaitTermination()
-    return streams.read_keyed_table(spark, f"{out}/hourly", "hour_start", "hour_start timestamp_ntz, checkins bigint")
+    streams.start_keyed_upsert(counts, f"{out}/hourly", f"{out}/_checkpoint", "hour_start").awaitTermination()
+    return streams.read_keyed_table(spark, f"{out}/hourly", "hour_start timestamp_ntz, checkins bigint")
 
 
 def stream_session_booking_counts(spark: SparkSession, root: str) -> DataFrame:
     """Stream bookings into a keyed table of confirmed bookings per session; returns its rows."""
     out = new_output_dir(spark, "stream_session_booking_counts")
     counts = streams.session_confirmed_counts(_stream_of(spark, root, "bookings"))
-    streams.start_keyed_upsert(counts, f"{out}/sessions", f"{out}/_checkpoint").awaitTermination()
-    return streams.read_keyed_table(spark, f"{out}/sessions", "schedule_id", "schedule_id bigint, confirmed bigint")
+    streams.start_keyed_upsert(counts, f"{out}/sessions", f"{out}/_checkpoint", "schedule_id").awaitTermination()
+    return streams.read_keyed_table(spark, f"{out}/sessions", "schedule_id bigint, confirmed bigint")
 

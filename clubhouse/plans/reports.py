@@ -236,9 +236,9 @@ def _bookings_per_class(tables: Tables, classes: DataFrame, few: bool = False) -
     With ``few`` classes, bookings are first cut to those classes' sessions, before the
     copies are removed, so only their bookings are shuffled (copies share their session).
     """
-    sessions = _t(tables, "schedules").select(F.col("id").alias("schedule_id"), "class_id")
     keys = classes.select(F.col("id").alias("class_id"))
-    sessions = sessions.join(keys, "class_id", "left_semi")
+    sessions = distinct_rows(tables["schedules"].join(keys, "class_id", "left_semi"), "schedules")
+    sessions = sessions.select(F.col("id").alias("schedule_id"), "class_id")
     bookings = tables["bookings"]
     if few:
         bookings = bookings.join(sessions.select("schedule_id"), "schedule_id", "left_semi")
@@ -390,7 +390,8 @@ JOIN user_memberships um ON um.user_id = p.user_id JOIN memberships m ON m.id =
 def payments_with_membership(tables: Tables, limit: int | None = None) -> DataFrame:
     """Every payment paired with every plan its member holds: p payments and m plans give
     p x m rows. The pairing is many-to-many on the member, so a member with many of both
-    dominates the output; adaptive execution splits that key's join partition."""
+    dominates the output; with ``spark.sql.adaptive.forceOptimizeSkewedJoin``, one of the
+    recommended settings, adaptive execution splits that key's partitions in both joins."""
     users = tables["users"].select(F.col("id").alias("user_id"), "email")
     plans = F.broadcast(tables["memberships"].select(F.col("id").alias("membership_id"), "duration_days"))
     held = tables["user_memberships"].select("user_id", "membership_id").join(plans, "membership_id")

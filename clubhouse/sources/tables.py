@@ -81,11 +81,38 @@ def path_exists(spark: SparkSession, path: str) -> bool:
         raise
 
 
+def committed_copy(spark: SparkSession, path: str) -> tuple[str | None, str]:
+    """The finished copy of ``path``, if any, and the next free place for one.
+
+    A write that stopped while it committed can leave finished files in a folder without
+    ``_SUCCESS``. Such a folder is neither trusted nor deleted: a new copy goes to the next free
+    one of ``path``, ``path-2``, ``path-3`` and so on.
+    """
+    stem, attempt = path.removesuffix(".parquet"), 1
+    while path_exists(spark, path):
+        if path_exists(spark, f"{path}/_SUCCESS"):
+            return path, path
+        attempt += 1
+        path = f"{stem}-{attempt}.parquet"
+    return None, path
+
+
+def save_once(spark: SparkSession, df: DataFrame, path: str) -> str:
+    """Write ``df`` unless a finished copy is there already; return where it stands."""
+    done, free = committed_copy(spark, path)
+    if not done:
+        df.write.mode("errorifexists").parquet(free)
+    return free
+
+
 def write_tables(tables: Mapping[str, DataFrame], root: str, mode: str = "errorifexists") -> None:
     """Save each table as ``<root>/<name>.parquet``; by default refuse an existing target.
 
-    The tables are independent, so their writes run as concurrent jobs.
+    The target is refused as a whole, before anything is written. The tables are independent,
+    so their writes run as concurrent jobs.
     """
+    if mode == "errorifexists" and tables and path_exists(next(iter(tables.values())).sparkSession, root):
+        raise FileExistsError(f"{root} exists; choose a new folder")
     run_concurrently(
         (lambda df=df, path=table_path(root, name): df.write.mode(mode).parquet(path)) for name, df in tables.items()
     )

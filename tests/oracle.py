@@ -25,7 +25,7 @@ def norm(value):
     if isinstance(value, float):
         return float(f"{value:.9g}")
     if isinstance(value, decimal.Decimal):
-        return value.quantize(decimal.Decimal("0.01")) if value == value.to_integral_value() or True else value
+        return value.quantize(decimal.Decimal("0.01"))
     if isinstance(value, (list, tuple)):
         return tuple(norm(v) for v in value)
     if isinstance(value, dt.datetime):

@@ -134,8 +134,8 @@ def test_fill_defaults_and_review_zero_ids(spark):
               changes.append_rows(filled, "reviews", {"users": users, "classes": classes}).report.collect()}
     assert report == {1: None, 2: "coach_or_class"}
     audit = spark.createDataFrame([(1, None, "login", "user", None)], "id long, user_id long, action string, entity_type string, entity_id long")
-    row = changes.fill_defaults(audit, "audit_logs").first()
-    assert row["entity_type"] is None and row["performed_at"] is None
+    row = changes.fill_defaults(audit, "audit_logs", as_of=dt.datetime(2025, 1, 2)).first()
+    assert row["entity_type"] is None and row["performed_at"] == dt.datetime(2025, 1, 2)
     booking = spark.createDataFrame([(1, 1, 1)], "id long, user_id long, schedule_id long")
     assert changes.fill_defaults(booking, "bookings").first()["status"] == "confirmed"
 
@@ -245,3 +245,10 @@ def test_first_distinct_with_crowding_copies(spark):
     assert got == [(1, Decimal("1.00"))] + [(i, Decimal("2.00")) for i in range(2, 6)]
     run = [r["running_total"] for r in reports.running_revenue({"payments": pays}).collect()]
     assert run == [Decimal("1.00"), Decimal("3.00"), Decimal("5.00"), Decimal("7.00"), Decimal("9.00")]
+
+
+def test_a_row_that_clashes_with_a_stored_key_blocks_no_other(spark):
+    stored = table(spark, "users", [(1, "a")])
+    batch = table(spark, "users", [(1, "f"), (2, "f")])
+    report = {(r["id"], r["accepted"]) for r in changes.append_rows(batch, "users", {}, stored).report.collect()}
+    assert report == {(1, False), (2, True)}

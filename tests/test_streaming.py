@@ -49,9 +49,9 @@ def test_hourly_checkins_survive_restart(spark, data_dir, tmp_path):
     for batch in (files[:1], files[1:3], files[3:]):
         _deliver(batch)
         counts = streams.hourly_checkins(streams.table_stream(spark, source, "attendance_logs", files_per_batch=2))
-        streams.start_keyed_upsert(counts, out, ckpt).awaitTermination()
+        streams.start_keyed_upsert(counts, out, ckpt, "hour_start").awaitTermination()
     got = {r["hour_start"]: r["checkins"] for r in
-           streams.read_keyed_table(spark, out, "hour_start", "hour_start timestamp_ntz, checkins bigint").collect()}
+           streams.read_keyed_table(spark, out, "hour_start timestamp_ntz, checkins bigint").collect()}
     visits = {r["id"]: r["start_time"] for r in rows(f"{data_dir}/odd", "attendance_logs")}
     expected = Counter(t.replace(minute=0, second=0, microsecond=0) for t in visits.values())
     assert got == dict(expected)
@@ -63,9 +63,9 @@ def test_session_booking_counts_survive_restart(spark, data_dir, tmp_path):
     for batch in (files[:2], files[2:]):
         _deliver(batch)
         counts = streams.session_confirmed_counts(streams.table_stream(spark, source, "bookings", files_per_batch=1))
-        streams.start_keyed_upsert(counts, out, ckpt).awaitTermination()
+        streams.start_keyed_upsert(counts, out, ckpt, "schedule_id").awaitTermination()
     got = {r["schedule_id"]: r["confirmed"] for r in
-           streams.read_keyed_table(spark, out, "schedule_id", "schedule_id bigint, confirmed bigint").collect()}
+           streams.read_keyed_table(spark, out, "schedule_id bigint, confirmed bigint").collect()}
     bookings = {r["id"]: r for r in rows(f"{data_dir}/odd", "bookings")}
     expected = Counter()
     for b in bookings.values():
@@ -73,6 +73,22 @@ def test_session_booking_counts_survive_restart(spark, data_dir, tmp_path):
     assert got == dict(expected)
 
 
+def test_a_replayed_batch_counts_once(spark, data_dir, tmp_path):
+    source, out, ckpt = str(tmp_path / "in"), str(tmp_path / "sessions"), str(tmp_path / "ckpt")
+    _deliver(_arrivals(data_dir, "bookings", source, 3))
+
+    def run():
+        counts = streams.session_confirmed_counts(streams.table_stream(spark, source, "bookings", files_per_batch=1))
+        streams.start_keyed_upsert(counts, out, ckpt, "schedule_id").awaitTermination()
+        return sorted(map(str, streams.read_keyed_table(spark, out, "schedule_id bigint, confirmed bigint").collect()))
+
+    first = run()
+    # The last batch was written, but the stop came before the stream noted it as done.
+    os.remove(f"{ckpt}/commits/2")
+    os.remove(f"{ckpt}/commits/.2.crc")
+    assert run() == first and len(first) == len(set(first))
+
+
 def test_hour_start_stays_zone_free(spark):
     df = spark.createDataFrame([("2024-03-10 02:59:59",)], "t string").selectExpr("CAST(t AS TIMESTAMP_NTZ) AS t")
     row = df.select(hour_start("t").alias("h")).first()

@@ -1,11 +1,14 @@
 """Ingest with quarantine and resume, verified copy, and the report runner."""
 
+import os
+from datetime import datetime
+
 import pytest
 
 from clubhouse.operators import quality
 from clubhouse.plans import jobs
 from clubhouse.schema import CLUB_TABLES
-from clubhouse.sources.tables import SchemaMismatch, load_tables, read_table, write_tables
+from clubhouse.sources.tables import SchemaMismatch, load_tables, read_table, save_once, write_tables
 
 
 def test_ingest_quarantine_and_accepted_rows(spark, data_dir, tmp_path):
@@ -33,7 +36,7 @@ def test_ingest_resumes_after_a_stop(spark, data_dir, tmp_path, monkeypatch):
         calls["n"] += 1
         if calls["n"] > 4:
             raise RuntimeError("stopped")
-        real(spark_, df, path)
+        return real(spark_, df, path)
 
     monkeypatch.setattr(jobs, "save_once", stop_after_four)
     with pytest.raises(RuntimeError):
@@ -49,6 +52,33 @@ def test_ingest_resumes_after_a_stop(spark, data_dir, tmp_path, monkeypatch):
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 
+def test_a_copy_cut_off_while_it_committed_is_written_again(spark, tmp_path):
+    rows = spark.range(10)
+    path = str(tmp_path / "numbers.parquet")
+    assert save_once(spark, rows, path) == path == save_once(spark, rows, path)
+    os.remove(f"{path}/_SUCCESS")
+    again = save_once(spark, rows, path)
+    assert again != path and spark.read.parquet(again).count() == 10
+    assert save_once(spark, rows, path) == again
+
+
+def test_settings_and_audit_jobs(spark, data_dir):
+    root = f"{data_dir}/sf0.01"
+    settings = [tuple(r) for r in spark.read.parquet(f"{root}/system_settings.parquet").select("id", "key", "value").collect()]
+    empty = {key for _, key, value in settings if value is None}
+    assert sorted(map(tuple, jobs.delete_system_settings(spark, root).collect())) == sorted(r for r in settings if r[1] in empty)
+    entries = {r["id"]: r for r in read_table(spark, root, "audit_logs").collect()}
+    for row in jobs.append_audit_logs(spark, root).collect():
+        entry = entries[row["id"]]
+        kind = None if entry["user_id"] is None and entry["entity_id"] is None else entry["entity_type"]
+        reason = "not_null:action" if entry["action"] is None else "too_long:action" if len(entry["action"]) > 100 else None
+        reason = reason or ("too_long:entity_type" if len(kind or "") > 50 else None)
+        stored = (None, None) if reason else (kind, entry["performed_at"] or datetime(2025, 7, 1))
+        assert tuple(row)[1:] == (reason is None, reason, *stored)
+    updated = [r["key"] for r in jobs.upsert_system_settings(spark, root).collect()]
+    assert len(updated) > len(settings) and None not in updated
+
+
 def test_strict_read_refuses_other_types(spark, tmp_path):
     spark.createDataFrame([(1, 5)], "id int, capacity int").write.parquet(str(tmp_path / "rooms.parquet"))
     with pytest.raises(SchemaMismatch):
@@ -63,12 +93,13 @@ def test_write_club_tables_round_trip(spark, data_dir, tmp_path):
         assert out[name]["rows_written"] == read_table(spark, root, name).count()
     target = str(tmp_path / "copy")
     write_tables({"sports": read_table(spark, root, "sports")}, target)
-    with pytest.raises(Exception):
-        write_tables({"sports": read_table(spark, root, "sports")}, target)
+    with pytest.raises(FileExistsError):
+        write_tables({"rooms": read_table(spark, root, "rooms")}, target)
+    assert sorted(os.listdir(target)) == ["sports.parquet"]
 
 
 def test_run_club_reports_writes_each_report(spark, data_dir):
     out = {r["report"]: r for r in jobs.run_club_reports(spark, f"{data_dir}/sf0.001").collect()}
-    assert len(out) == 15 and "referral_rewards" not in out
+    assert len(out) == 16 and out["referral_rewards"]["rows"] > 0
     assert out["bookings_per_day"]["rows"] == 7 and out["loyalty_rank"]["rows"] == 10
 
