@@ -1,14 +1,16 @@
 """Exact top-k by inner product, reading sorted lists without random access.
 
-Every block of candidates keeps one list per dimension, sorted by value. A query reads all
-lists from their better end, to ever greater depth. What it has read of a candidate gives a
-lower and an upper bound of its score; reading stops when few candidates can still be among
-the best k, and only their scores are worked out in full. Blocks of queries meet blocks of
-candidates in separate tasks, and the best k of all blocks are the result.
+Every block of candidates keeps one list per dimension, sorted by value. Queries read all lists
+from their better end, to ever greater depth and many queries at a time. What has been read of
+a candidate gives a lower and an upper bound of its score; a query stops when few candidates
+can still be among its best k, and only their scores are worked out in full. Blocks of queries
+meet blocks of candidates in separate tasks, and the best k of all blocks are the result.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -17,45 +19,50 @@ from pyspark.sql import functions as F
 from clubhouse.llm.tables import settled
 
 SCALE = 1024
-_FIRST_DEPTH = 64
+_QUERIES_AT_ONCE = 128
 
 
 class SortedLists:
-    """One block of candidates with a sorted list of (candidate, value) per dimension."""
+    """One block of candidates with a sorted list of values per dimension."""
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray):
         self.ids, self.vectors = ids, vectors
-        self.rows = np.argsort(vectors, axis=0, kind="stable").T.copy()
-        self.values = np.take_along_axis(vectors.T, self.rows, axis=1).astype(float)
-
-    def best(self, own: int, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Ids and scores of the k best candidates other than ``own``, best first, ties by id."""
+        self.exact = vectors.astype(float)
+        self.lists = np.sort(self.exact, axis=0)
+
+    def bounds(self, queries: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
+        """The lowest and highest score of every candidate once the lists are read to ``depth``.
+
+        A positive weight reads its list from the top, a negative one from the bottom. What has
+        been read is known; the rest lies between the last value read and the list's far end.
+        """
+        least, most = self.lists[0], self.lists[-1]
+        falling, rising = self.lists[-depth], self.lists[depth - 1]
+        read_high, read_low = self.exact >= falling, self.exact <= rising
+        high, low = np.maximum(queries, 0), np.minimum(queries, 0)
+        lower = high @ np.where(read_high, self.exact, least).T + low @ np.where(read_low, self.exact, most).T
+        upper = high @ np.maximum(self.exact, falling).T + low @ np.minimum(self.exact, rising).T
+        return lower, upper
+
+    def best(self, own: np.ndarray, queries: np.ndarray, k: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """Per query its id in ``own``, and the ids and scores of the ``k`` best others, ties by id."""
         size = len(self.ids)
-        used = np.flatnonzero(query)
-        weights = query[used].astype(float)
-        falling = weights > 0
-        worst = weights * np.where(falling, self.values[used, 0], self.values[used, -1])
-        known = np.where(self.ids == own, -np.inf, 0.0)
-        unread = np.ones((size, len(used)))
-        depth = 0
-        while True:
-            further = min(size, max(_FIRST_DEPTH, 2 * depth))
-            steps = np.arange(depth, further)
-            at = np.where(falling[:, None], size - 1 - steps, steps)
-            rows, values = self.rows[used[:, None], at], self.values[used[:, None], at] * weights[:, None]
-            known += np.bincount(rows.ravel(), values.ravel(), minlength=size)
-            unread[rows, np.arange(len(used))[:, None]] = 0
-            depth = further
-            next_best = values[:, -1] if len(used) else worst
-            upper, lower = known + unread @ next_best, known + unread @ worst
-            bar = np.partition(lower, -k)[-k] if size > k else -np.inf
+        open_queries, unread = np.arange(len(own)), size // 4
+        while len(open_queries):
+            lower, upper = self.bounds(queries[open_queries].astype(float), size - unread)
+            others = self.ids != own[open_queries, None]
+            lower[~others] = -np.inf
+            bar = np.partition(lower, -k, axis=1)[:, -k, None] if size > k else np.full((len(lower), 1), -np.inf)
             # Rounding may move a bound in the last digits: leave room for that.
-            able = np.flatnonzero((upper >= bar - 1e-6 * abs(bar) - 1) & (self.ids != own))
-            if depth == size or len(able) <= 4 * k:
-                break
-        scores = self.vectors[able] @ query
-        order = np.lexsort((self.ids[able], -scores))[:k]
-        return self.ids[able][order], scores[order]
+            room = np.where(np.isfinite(bar), 1e-6 * np.abs(bar) + 1, 0)
+            able = (upper >= bar - room) & others
+            done = (able.sum(axis=1) <= max(4 * k, size // 32)) | (unread == 0)
+            for at in np.flatnonzero(done):
+                query, left = open_queries[at], np.flatnonzero(able[at])
+                scores = self.vectors[left] @ queries[query]
+                order = np.lexsort((self.ids[left], -scores))[:k]
+                yield own[query], self.ids[left][order], scores[order]
+            open_queries, unread = open_queries[~done], unread // 4
 
 
 def _matrix(vectors: pa.ChunkedArray, width: int) -> np.ndarray:
@@ -96,8 +103,10 @@ def top_k(vectors: DataFrame, is_query: str, k: int = 10, id_column: str = "vec_
         found: list[tuple[int, np.ndarray, np.ndarray]] = []
         if rows.num_rows and asking.num_rows:
             lists = SortedLists(rows["vec_id"].to_numpy(), _matrix(rows["vector"], width))
-            for own, query in zip(asking["vec_id"].to_numpy(), _matrix(asking["vector"], width)):
-                found.append((own, *lists.best(own, query, k)))
+            own, wanted = asking["vec_id"].to_numpy(), _matrix(asking["vector"], width)
+            for start in range(0, len(own), _QUERIES_AT_ONCE):
+                part = slice(start, start + _QUERIES_AT_ONCE)
+                found.extend(lists.best(own[part], wanted[part], k))
         gather = lambda parts: np.concatenate(parts).astype(np.int64) if parts else np.zeros(0, np.int64)
         return pa.table({
             "query_id": gather([np.full(len(ids), own) for own, ids, _ in found]),
