@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clubhouse.operators import changes, quality
-from clubhouse.plans import activity, reports
+from clubhouse.plans import accounts, activity, reports
 from clubhouse.plans.generate import init_club_dataset as _init_dataset
 from clubhouse.schema import CLUB_TABLES, TABLES
 from clubhouse.session import new_output_dir, run_concurrently
@@ -104,6 +104,11 @@ lookup_rows = on_tables(activity.members_with_unknown_points, ["users", "loyalty
 member_retention = on_tables(activity.member_retention, ["attendance_logs"])
 overlapping_member_plans = on_tables(activity.overlapping_member_plans, ["user_memberships"])
 
+unpaid_plans = on_tables(accounts.unpaid_plans, ["user_memberships", "memberships", "payments"])
+visits_without_plan = on_tables(accounts.visits_without_plan, ["attendance_logs", "user_memberships"])
+booking_attendance = on_tables(accounts.booking_attendance, ["bookings", "schedules", "attendance_logs"])
+referral_origins = on_tables(accounts.referral_origins, ["referrals"])
+
 check_not_null = on_tables(quality.check_not_null, CLUB_TABLES)
 check_types = on_tables(quality.check_types, ["users", "sports", "bookings", "payments"])
 check_row_rules = on_tables(
@@ -237,6 +242,18 @@ def update_rows(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, out, "bookings")
 
 
+def merge_duplicate_members(spark: SparkSession, root: str) -> DataFrame:
+    """Merge accounts that share an email into the oldest one; write the changed tables and
+    ``merged_accounts.parquet`` (id, kept_id); return the history of each merged account."""
+    tables = load_tables(spark, root, ["users", *accounts.MEMBER_COLUMNS])
+    out = new_output_dir(spark, "merge_duplicate_members")
+    accounts_path = f"{out}/merged_accounts.parquet"
+    accounts.shared_accounts(tables["users"]).write.parquet(accounts_path)
+    shared = spark.read.parquet(accounts_path)
+    write_tables(accounts.merge_accounts(tables, shared), f"{out}/tables")
+    return accounts.merged_account_profile(shared, load_tables(spark, f"{out}/tables", list(tables)))
+
+
 # --- deletes ---------------------------------------------------------------------------------
 
 

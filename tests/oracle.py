@@ -9,10 +9,10 @@ from collections import Counter
 
 import duckdb
 
-from clubhouse.schema import CLUB_TABLES
+from clubhouse.schema import TABLES
 
 
-def duck(sf_dir: str, sql: str, tables=CLUB_TABLES) -> list[tuple]:
+def duck(sf_dir: str, sql: str, tables=tuple(TABLES)) -> list[tuple]:
     con = duckdb.connect()
     for name in tables:
         path = os.path.join(sf_dir, f"{name}.parquet")

@@ -4,7 +4,7 @@ import pytest
 
 from clubhouse.operators import quality
 from clubhouse.operators.ordered import ROWS_PER_BUCKET_CONF
-from clubhouse.plans import activity, jobs, reports
+from clubhouse.plans import accounts, activity, jobs, reports
 from clubhouse.sources import tables
 from tests.oracle import assert_same, duck, rows_of
 
@@ -28,6 +28,7 @@ CASES = {
     "bookings_with_details": (jobs.bookings_with_details, reports.BOOKINGS_WITH_DETAILS_SQL),
     "payments_with_membership": (jobs.payments_with_membership, reports.PAYMENTS_WITH_MEMBERSHIP_SQL),
     "reviews_with_coach": (jobs.reviews_with_coach, reports.REVIEWS_WITH_COACH_SQL),
+    "referral_rewards": (jobs.referral_rewards, reports.REFERRAL_REWARDS_SQL),
     "schedule_details": (jobs.schedule_details, reports.SCHEDULE_DETAILS_SQL),
     "full_booking_info": (jobs.full_booking_info, reports.FULL_BOOKING_INFO_SQL),
     "member_activity_summary": (jobs.member_activity_summary, activity.MEMBER_ACTIVITY_SUMMARY_SQL),
@@ -48,6 +49,11 @@ CASES = {
     "lookup_rows": (jobs.lookup_rows, activity.LOOKUP_ROWS_SQL),
     "member_retention": (jobs.member_retention, activity.MEMBER_RETENTION_SQL),
     "overlapping_member_plans": (jobs.overlapping_member_plans, activity.OVERLAPPING_MEMBER_PLANS_SQL),
+    "unpaid_plans": (jobs.unpaid_plans, accounts.UNPAID_PLANS_SQL),
+    "visits_without_plan": (jobs.visits_without_plan, accounts.VISITS_WITHOUT_PLAN_SQL),
+    "booking_attendance": (jobs.booking_attendance, accounts.BOOKING_ATTENDANCE_SQL),
+    "referral_origins": (jobs.referral_origins, accounts.REFERRAL_ORIGINS_SQL),
+    "merge_duplicate_members": (jobs.merge_duplicate_members, accounts.MERGE_DUPLICATE_MEMBERS_SQL),
     "table_row_counts": (jobs.table_row_counts, tables.TABLE_ROW_COUNTS_SQL),
     "check_not_null": (jobs.check_not_null, quality.CHECK_NOT_NULL_SQL),
     "check_types": (jobs.check_types, quality.CHECK_TYPES_SQL),
@@ -66,7 +72,7 @@ def test_matches_sql(spark, data_dir, folder, name):
 
 
 ORDERED = ["running_revenue_all", "loyalty_rank_all", "class_bookings_moving_avg_all", "coach_rating_rank_all",
-           "assign_ids", "late_arriving_visits", "merge_overlapping_visits"]
+           "assign_ids", "late_arriving_visits", "merge_overlapping_visits", "booking_attendance"]
 
 
 @pytest.mark.parametrize("size", ["small", "grid"])
