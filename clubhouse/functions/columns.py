@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, TimestampNTZType, TimestampType
 
 _EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 
@@ -32,15 +31,3 @@ def hour_start(ts: Column | str) -> Column:
 def month_start(ts: Column | str) -> Column:
     """First day of the timestamp's calendar month."""
     return F.trunc(F.to_date(col_of(ts)), "month")
-
-
-def numeric_order_key(df: DataFrame, name: str) -> Column:
-    """A double that orders like column ``name`` (numbers, dates, zone-free timestamps)."""
-    dtype = df.schema[name].dataType
-    if isinstance(dtype, TimestampNTZType):
-        return epoch_micros(name).cast("double")
-    if isinstance(dtype, TimestampType):
-        return F.unix_micros(F.col(name)).cast("double")
-    if isinstance(dtype, DateType):
-        return F.unix_date(F.col(name)).cast("double")
-    return F.col(name).cast("double")

@@ -17,6 +17,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -401,11 +402,12 @@ def delete_rows(tables: Tables, name: str, keys: DataFrame) -> tuple[dict[str, D
             bad = bad.join(gone, ["_root", "_row"], "left_anti")
         blocked.append(bad.select("_root"))
 
-    blocked_roots = _union_all(blocked, spark, "_root bigint").distinct()
+    key_type = roots.schema["_root"].dataType.simpleString()
+    blocked_roots = _union_all(blocked, spark, f"_root {key_type}").distinct()
     parts = []
     gone_by_table: dict[str, DataFrame] = {}
     for table, frames in deleted.items():
-        rows = _union_all(frames, spark, "_root bigint, _row bigint").join(blocked_roots, "_root", "left_anti")
+        rows = reduce(DataFrame.unionByName, frames).join(blocked_roots, "_root", "left_anti")
         gone_by_table[table] = rows.select("_row").distinct()
         parts.append(gone_by_table[table].select(F.lit(table).alias("table_name"), F.col("_row").alias("row_id"),
                                                  F.lit("deleted").alias("change")))
@@ -445,7 +447,7 @@ def apply_changes(tables: Tables, changes: DataFrame, only: set[str] | None = No
             out = out.withColumns(
                 {c: F.when(F.array_contains(F.coalesce("_cleared", F.array()), c), F.lit(None)).otherwise(F.col(c))
                  for c in nullable}
-            ).select(*spec.columns)
+            ).select(*df.columns)
         new_tables[table] = out
     return new_tables
 

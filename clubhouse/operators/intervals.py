@@ -7,11 +7,11 @@ stays and concurrency peaks are prefix computations from :mod:`clubhouse.operato
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clubhouse.functions.columns import epoch_micros
-from clubhouse.operators.ordered import prefix_aggregate
+from clubhouse.operators.ordered import prefix_aggregate, range_buckets
 
 _HOUR_US = 3_600_000_000
 
@@ -69,7 +69,7 @@ def merge_intervals(
     id_col: str = "id",
     start: str = "start_time",
     end: str = "end_time",
-    rows_per_bucket: int | None = None,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Merge each group's intervals that overlap or touch (closed intervals) into spans.
 
@@ -80,18 +80,13 @@ def merge_intervals(
     holding a large share of all rows is still spread over many tasks.
     """
     order = [start, end, id_col]
-    seen = prefix_aggregate(
-        df, order, F.col(end), "_prev_end", "max", inclusive=False,
-        partition_by=[group], rows_per_bucket=rows_per_bucket,
-    )
+    ranged = range_buckets(df.select(group, *order), order, buckets)
+    seen = prefix_aggregate(ranged, order, F.col(end), "_prev_end", "max", inclusive=False, partition_by=[group])
     opens = seen.withColumn(
         "_open",
         F.when(F.col("_prev_end").isNull() | (F.col(start) > F.col("_prev_end")), F.col(start)),
     )
-    spans = prefix_aggregate(
-        opens, order, F.col("_open"), "_span", "max", inclusive=True,
-        partition_by=[group], rows_per_bucket=rows_per_bucket,
-    )
+    spans = prefix_aggregate(opens, order, F.col("_open"), "_span", "max", inclusive=True, partition_by=[group])
     return spans.groupBy(group, "_span").agg(
         F.min(start).alias("span_start"),
         F.max(end).alias("span_end"),
@@ -103,42 +98,26 @@ def daily_peak_concurrency(
     df: DataFrame,
     start: str = "start_time",
     end: str = "end_time",
-    rows_per_bucket: int | None = None,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Per calendar day, the most half-open intervals ``[start, end)`` in progress at once.
 
     A sweep: +1 at each start, -1 at each end (an interval ending when another starts does
-    not overlap it). The running sum after each event is
-    the level until the next event; a day's peak is the highest level reached within it or
-    carried into it at midnight. Days covered by an interval without any event of their
-    own take the carried level. Output ``(day, peak)``, only days with a level above 0.
+    not overlap it), and a change of 0 at every midnight that an interval runs across, so that
+    each day it covers has an event. The running sum after an instant is the level until the
+    next one, and a day's peak is its highest level. Output ``(day, peak)``, only days with a
+    level above 0.
     """
-    events = df.select(F.col(start).alias("t"), F.lit(1).alias("delta")).unionByName(
-        df.select(F.col(end).alias("t"), F.lit(-1).alias("delta"))
-    )
-    # At an instant t the intervals in progress are those with start <= t < end: the level
-    # after all of t's events. So the events of one instant collapse to their net change,
-    # which also makes the order total.
-    per_instant = events.groupBy("t").agg(F.sum("delta").alias("delta"))
-    level = prefix_aggregate(
-        per_instant, ["t"], F.col("delta"), "level", "sum", True, rows_per_bucket=rows_per_bucket
-    )
-    at_events = level.groupBy(F.to_date("t").alias("day")).agg(F.max("level").alias("peak"))
-
-    # Level carried into each covered day: intervals started before that day's midnight
-    # and still running after it.
-    first_midnight = F.date_add(F.to_date(start), 1)
-    last_day = F.to_date(F.col(end) - F.expr("INTERVAL 1 MICROSECOND"))
+    instant = df.schema[start].dataType
+    midnight, last_day = F.date_add(F.to_date(start), 1), F.to_date(F.col(end) - F.expr("INTERVAL 1 MICROSECOND"))
     # sequence() counts down when start > stop, so same-day intervals get an empty list.
-    covered = df.select(
-        F.explode(
-            F.when(first_midnight <= last_day, F.sequence(first_midnight, last_day)).otherwise(F.array().cast("array<date>"))
-        ).alias("day"),
-    )
-    carried = covered.groupBy("day").agg(F.count(F.lit(1)).alias("carried"))
-    both = at_events.join(carried, "day", "full_outer")
-    out = both.select(
-        "day",
-        F.greatest(F.coalesce(F.col("peak"), F.lit(0)), F.coalesce(F.col("carried"), F.lit(0))).cast("long").alias("peak"),
-    )
-    return out.where(F.col("peak") > 0)
+    crossed = F.when(midnight <= last_day, F.sequence(midnight, last_day)).otherwise(F.array().cast("array<date>"))
+
+    def event(t: Column, delta: int) -> Column:
+        return F.struct(t.cast(instant).alias("t"), F.lit(delta).alias("delta"))
+
+    events = F.concat(F.array(event(F.col(start), 1), event(F.col(end), -1)), F.transform(crossed, lambda day: event(day, 0)))
+    # Events of one instant collapse to their net change, which also makes the order total.
+    per_instant = df.select(F.explode(events).alias("event")).groupBy("event.t").agg(F.sum("event.delta").alias("delta"))
+    level = prefix_aggregate(per_instant, ["t"], F.col("delta"), "level", "sum", True, buckets=buckets)
+    return level.groupBy(F.to_date("t").alias("day")).agg(F.max("level").cast("long").alias("peak")).where("peak > 0")

@@ -1,108 +1,32 @@
 """Prefix computations over a total order without a single-partition window.
 
-A window with ``orderBy`` and no ``partitionBy`` moves every row into one task. The
-operators here instead cut the order into value ranges ("buckets") taken from approximate
-quantiles of the leading order column, run the window inside each bucket, and add the
-totals of the earlier buckets, which form a table of one row per bucket. Work per task is
-bounded by ``rows_per_bucket``; the bucket boundaries are computed once on the driver and
-embedded as literals, so a recomputed partition gets the same buckets.
-
-A value of the leading order column that holds more rows than a bucket (a hot key) gets
-buckets of its own, split by the next order column.
+A window with ``orderBy`` and no ``partitionBy`` moves every row into one task. The operators
+here range-partition the rows along the whole order instead, number the partitions as buckets,
+run the window inside each bucket, and add the totals of the earlier buckets. As the order is
+total, a value that many rows share is split like any other, and no task gets more than its
+share. There are as many buckets as ``spark.sql.shuffle.partitions`` says, fewer where adaptive
+execution merges small ones.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clubhouse.functions.columns import numeric_order_key
-
-DEFAULT_ROWS_PER_BUCKET = 2_000_000
-ROWS_PER_BUCKET_CONF = "clubhouse.rowsPerBucket"
-# Quantiles taken in the counting pass; enough to cut this many buckets without another pass.
-_GRID = 256
-_SAMPLE_EVERY = 64
-# Sub-bucket slots per bucket (bucket ids are bucket * _SUB + sub-bucket).
-_SUB = 1 << 24
-_BUCKET = "_bucket"
-_KEY = "_order_key"
-
-
-def bucket_rows(spark, rows_per_bucket: int | None) -> int:
-    """The bucket size: the argument, else the session setting ``clubhouse.rowsPerBucket``."""
-    if rows_per_bucket is not None:
-        return rows_per_bucket
-    return int(spark.conf.get(ROWS_PER_BUCKET_CONF, str(DEFAULT_ROWS_PER_BUCKET)))
-
-
-def _sampled_stats(keyed: DataFrame, column: str, group: str | None = None):
-    """Exact row count and a grid of approximate quantiles of a random sample of ``column``
-    (per ``group`` value when given), in one aggregation."""
-    grid = [i / _GRID for i in range(1, _GRID)]
-    # Boundaries only balance the buckets (any cuts give exact results), so the quantile
-    # summary sees a random sample of the keys; the count is exact.
-    cols = [column, *([group] if group else [])]
-    flagged = keyed.select(*cols, (F.rand(17) < F.lit(1.0 / _SAMPLE_EVERY)).alias("_sampled"))
-    aggs = [
-        F.count(F.lit(1)).alias("n"),
-        F.percentile_approx(F.when(F.col("_sampled"), F.col(column)), grid, 4 * _GRID).alias("q"),
-    ]
-    return flagged.groupBy(group).agg(*aggs).collect() if group else flagged.agg(*aggs).first()
-
-
-def _cuts(keyed: DataFrame, column: str, n: int, grid, buckets: int) -> list[float]:
-    """``buckets - 1`` cut points of ``column``, from the sampled grid when it is dense
-    enough, else from a quantile pass over all rows."""
-    if buckets <= _GRID and grid is not None and n >= _SAMPLE_EVERY * buckets * 16:
-        return [grid[round(i * _GRID / buckets) - 1] for i in range(1, buckets)]
-    probs = [i / buckets for i in range(1, buckets)]
-    return keyed.approxQuantile(column, probs, 1.0 / (4 * buckets))
-
-
-def range_buckets(
-    df: DataFrame, order_by: str | Sequence[str], rows_per_bucket: int | None = None
-) -> tuple[DataFrame, int]:
-    """``df`` with a ``_bucket`` id that never decreases along ``order_by``, and the number
-    of buckets.
-
-    One aggregation counts the rows and takes a grid of approximate quantiles of a sample
-    of the leading order column; buckets of about ``rows_per_bucket`` rows are cut from it.
-    A value of the leading column holding more than a bucket's worth of rows (a hot key)
-    gets buckets of its own, split further by quantiles of the next order column, so no
-    single value puts a large share of the rows on one task.
+from clubhouse.sources.tables import settled
+
+BUCKET = "_bucket"
+
+
+def range_buckets(df: DataFrame, order_by: Sequence[str], buckets: int | None = None) -> DataFrame:
+    """``df`` with a ``_bucket`` number that never falls along ``order_by``.
+
+    The result is written once, so that all later steps see the same buckets.
     """
-    columns = [order_by] if isinstance(order_by, str) else list(order_by)
-    size = bucket_rows(df.sparkSession, rows_per_bucket)
-    keyed = df.withColumn(_KEY, numeric_order_key(df, columns[0]))
-    stats = _sampled_stats(keyed, _KEY)
-    buckets = max(1, math.ceil(stats["n"] / size))
-    if buckets == 1:
-        return keyed.withColumn(_BUCKET, F.lit(0).cast("long")).drop(_KEY), 1
-    cuts = _cuts(keyed, _KEY, stats["n"], stats["q"], buckets)
-    # A value repeated among the cuts covers at least a bucket's worth of rows.
-    hot = sorted({v for v, after in zip(cuts, cuts[1:]) if v == after})
-    splits = sorted(set(cuts) | {math.nextafter(v, math.inf) for v in hot})
-    splits = [-math.inf, *splits, math.inf]
-    bucketizer = Bucketizer(splits=splits, inputCol=_KEY, outputCol="_bucket_d", handleInvalid="keep")
-    out = bucketizer.transform(keyed).withColumn(_BUCKET, (F.col("_bucket_d").cast("long") * _SUB))
-    if hot and len(columns) > 1:
-        out = out.withColumn("_next_key", numeric_order_key(df, columns[1]))
-        rows = _sampled_stats(out.where(F.col(_KEY).isin(hot)), "_next_key", _KEY)
-        sub = F.lit(0)
-        for row in rows:
-            parts = max(1, math.ceil(row["n"] / size))
-            inner = _cuts(out.where(F.col(_KEY) == row[_KEY]), "_next_key", row["n"], row["q"], parts)
-            if inner:
-                below = F.size(F.filter(F.array(*[F.lit(float(c)) for c in sorted(set(inner))]),
-                                        lambda c: c <= F.col("_next_key")))
-                sub = F.when(F.col(_KEY) == F.lit(row[_KEY]), below).otherwise(sub)
-        out = out.withColumn(_BUCKET, F.col(_BUCKET) + sub.cast("long")).drop("_next_key")
-    return out.drop(_KEY, "_bucket_d"), len(splits) - 1 + len(hot)
+    count = [] if buckets is None else [buckets]
+    return settled(df.repartitionByRange(*count, *order_by).withColumn(BUCKET, F.spark_partition_id()), "buckets")
 
 
 def prefix_aggregate(
@@ -113,7 +37,7 @@ def prefix_aggregate(
     how: str = "sum",
     inclusive: bool = True,
     partition_by: Sequence[str] = (),
-    rows_per_bucket: int | None = None,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Add ``out``: the running ``sum`` or ``max`` of ``value`` along ``order_by``.
 
@@ -121,47 +45,28 @@ def prefix_aggregate(
     current row; otherwise only rows strictly before it (an exclusive sum starts at 0, an
     exclusive max at NULL). With ``partition_by`` the running value restarts per group; the
     buckets still split a group that holds a large share of all rows across tasks.
+
+    A table that :func:`range_buckets` gave is used, and returned, with its buckets.
     """
     if how not in ("sum", "max"):
         raise ValueError("how must be 'sum' or 'max'")
-    parts = list(partition_by)
-    bucketed, buckets = range_buckets(df.withColumn("_value", value), order_by, rows_per_bucket)
-    frame_end = Window.currentRow if inclusive else -1
+    given = BUCKET in df.columns
     agg = F.sum if how == "sum" else F.max
-    result_type = df.select(value.alias("_v")).schema["_v"].dataType if how == "max" else None
-    if buckets == 1:
-        # At most rows_per_bucket rows in all: one window per group, no offsets needed.
-        w = Window.partitionBy(*parts).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, frame_end)
-        result = agg("_value").over(w)
-        result = F.coalesce(result, F.lit(0)) if how == "sum" else result.cast(result_type)
-        return bucketed.withColumn(out, result).drop("_value", _BUCKET)
-    local_w = (
-        Window.partitionBy(*parts, _BUCKET)
-        .orderBy(*order_by)
-        .rowsBetween(Window.unboundedPreceding, frame_end)
-    )
-    local = bucketed.withColumn("_local", agg("_value").over(local_w))
-
-    totals = local.groupBy(*parts, _BUCKET).agg(agg("_value").alias("_total"))
-    before_w = Window.partitionBy(*parts).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(*parts, _BUCKET, agg("_total").over(before_w).alias("_offset"))
-    if not parts:
-        # One row per bucket: its size is bounded by the bucket count chosen above.
-        offsets = F.broadcast(offsets)
-    # A null group is a group like any other.
-    keys = [*parts, _BUCKET]
-    offsets = offsets.select(*[F.col(c).alias(f"_of_{c}") for c in keys], "_offset")
-    same = F.lit(True)
-    for c in keys:
+    rows = (df if given else range_buckets(df, order_by, buckets)).withColumn("_value", value)
+    keys = [*partition_by, BUCKET]
+    within = Window.partitionBy(*keys).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
+    before = Window.partitionBy(*partition_by).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    totals = rows.groupBy(*keys).agg(agg("_value").alias("_total"))
+    offsets = totals.select(*[F.col(c).alias(f"_of_{c}") for c in keys], agg("_total").over(before).alias("_offset"))
+    same = F.col(BUCKET) == F.col(f"_of_{BUCKET}")
+    for c in partition_by:  # a null group is a group like any other
         same = same & F.col(c).eqNullSafe(F.col(f"_of_{c}"))
-    joined = local.join(offsets, same, "left").drop(*[f"_of_{c}" for c in keys])
+    joined = rows.withColumn("_local", agg("_value").over(within)).join(offsets, same, "left")
     if how == "sum":
-        result = F.coalesce(F.col("_offset"), F.lit(0)) + F.coalesce(F.col("_local"), F.lit(0))
+        result = F.coalesce("_offset", F.lit(0)) + F.coalesce("_local", F.lit(0))
     else:
-        result = F.greatest(F.col("_offset"), F.col("_local"))
-    if result_type is not None:
-        result = result.cast(result_type)
-    return joined.withColumn(out, result).drop("_value", "_local", "_offset", _BUCKET)
+        result = F.greatest("_offset", "_local")
+    return joined.withColumn(out, result).select(*df.columns, out)
 
 
 def row_positions(
@@ -169,13 +74,13 @@ def row_positions(
     order_by: Sequence[str],
     out: str = "position",
     start_after: int = 0,
-    rows_per_bucket: int | None = None,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Dense 1-based positions along a total order, plus ``start_after``.
 
     Independent of how the input is partitioned, unlike ``monotonically_increasing_id``.
     """
-    counted = prefix_aggregate(df, order_by, F.lit(1).cast("long"), "_running", "sum", True, (), rows_per_bucket)
+    counted = prefix_aggregate(df, order_by, F.lit(1).cast("long"), "_running", "sum", True, (), buckets)
     return counted.withColumn(out, (F.col("_running") + F.lit(start_after)).cast("long")).drop("_running")
 
 
@@ -183,7 +88,7 @@ def competition_rank(
     df: DataFrame,
     sort_key: Column,
     out: str = "rank",
-    rows_per_bucket: int | None = None,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Rank with ties sharing a rank and leaving gaps (SQL ``RANK``), smallest key first.
 
@@ -193,7 +98,7 @@ def competition_rank(
     """
     keyed = df.withColumn("_rank_key", sort_key)
     counts = keyed.groupBy("_rank_key").agg(F.count(F.lit(1)).alias("_n"))
-    ranked = prefix_aggregate(counts, ["_rank_key"], F.col("_n"), "_ahead", "sum", False, (), rows_per_bucket)
+    ranked = prefix_aggregate(counts, ["_rank_key"], F.col("_n"), "_ahead", "sum", False, (), buckets)
     ranks = ranked.select("_rank_key", (F.col("_ahead") + 1).cast("int").alias(out))
     return keyed.join(ranks, "_rank_key").drop("_rank_key")
 

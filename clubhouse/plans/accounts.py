@@ -90,7 +90,7 @@ GROUP BY ALL
 """
 
 
-def booking_attendance(tables: Tables, rows_per_bucket: int | None = None) -> DataFrame:
+def booking_attendance(tables: Tables, buckets: int | None = None) -> DataFrame:
     """Every confirmed booking of a valid session, with the first visit that overlaps it.
 
     Of all visits that end after a session starts, take the earliest check-in: if it lies
@@ -108,7 +108,7 @@ def booking_attendance(tables: Tables, rows_per_bucket: int | None = None) -> Da
     # At one instant a booking comes first: a visit that ends as the session starts doesn't count.
     seen = prefix_aggregate(
         booked.unionByName(visits, allowMissingColumns=True), ["back", "visit", "id"], F.col("arrival"), "first_arrival", "max",
-        partition_by=["user_id"], rows_per_bucket=rows_per_bucket,
+        partition_by=["user_id"], buckets=buckets,
     )
     arrived = F.timestamp_add("MICROSECOND", -F.col("first_arrival"), F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'"))
     attended = F.coalesce(arrived < F.col("closes"), F.lit(False))

@@ -224,8 +224,8 @@ def delete_system_settings(spark: SparkSession, root: str) -> DataFrame:
     that stay and return the deleted rows."""
     settings = spark.read.parquet(table_path(root, "system_settings"))
     empty = settings.where("value is null and key is not null").select("key").distinct()
-    kept = settings.join(empty, "key", "left_anti").select(*settings.columns)
-    kept.write.parquet(table_path(new_output_dir(spark, "delete_system_settings"), "system_settings"))
+    kept, _ = changes.delete_rows({"system_settings": settings}, "system_settings", empty)
+    write_tables(kept, new_output_dir(spark, "delete_system_settings"))
     return settings.join(empty, "key", "left_semi").select("id", "key", "value")
 
 

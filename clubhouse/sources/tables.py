@@ -10,7 +10,7 @@ from pyspark.sql.types import StringType
 from pyspark.sql.utils import AnalysisException
 
 from clubhouse.schema import CLUB_TABLES, TABLES
-from clubhouse.session import run_concurrently
+from clubhouse.session import new_output_dir, run_concurrently
 
 
 class SchemaMismatch(ValueError):
@@ -97,6 +97,17 @@ def committed_copy(spark: SparkSession, path: str) -> tuple[str | None, str]:
     return None, path
 
 
+def settled(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written once below ``spark.checkpoint.dir`` and read back.
+
+    Cuts the lineage: later jobs read the files, which outlive any executor, instead of
+    repeating the work. The files stay, as the returned table is read lazily.
+    """
+    path = new_output_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def save_once(spark: SparkSession, df: DataFrame, path: str) -> str:
     """Write ``df`` unless a finished copy is there already; return where it stands."""
     done, free = committed_copy(spark, path)

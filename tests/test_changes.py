@@ -2,6 +2,7 @@
 
 import pytest
 
+from clubhouse.operators import changes
 from clubhouse.plans import jobs
 from tests.brute import apply_inserts, ids, rows
 
@@ -284,3 +285,11 @@ def test_remove_orphans_transitively(spark, data_dir, folder):
                     keep.append(r)
             live[child] = keep
     assert _changes(jobs.remove_orphans_transitively(spark, root)) == removed
+
+
+def test_delete_by_text_key(spark):
+    settings = spark.createDataFrame([("a", "1"), ("b", None), ("B", "2")], "key string, value string")
+    keys = spark.createDataFrame([("b",), ("unknown",)], "key string")
+    new, log = changes.delete_rows({"system_settings": settings}, "system_settings", keys)
+    assert sorted(r.key for r in new["system_settings"].collect()) == ["B", "a"]
+    assert [tuple(r) for r in log.collect()] == [("system_settings", "b", "deleted")]

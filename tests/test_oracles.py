@@ -3,7 +3,6 @@
 import pytest
 
 from clubhouse.operators import quality
-from clubhouse.operators.ordered import ROWS_PER_BUCKET_CONF
 from clubhouse.plans import accounts, activity, jobs, reports
 from clubhouse.sources import tables
 from tests.oracle import assert_same, duck, rows_of
@@ -75,16 +74,18 @@ ORDERED = ["running_revenue_all", "loyalty_rank_all", "class_bookings_moving_avg
            "assign_ids", "late_arriving_visits", "merge_overlapping_visits", "booking_attendance"]
 
 
-@pytest.mark.parametrize("size", ["small", "grid"])
+@pytest.mark.parametrize("buckets", [5, 60])
 @pytest.mark.parametrize("name", ORDERED)
-def test_matches_sql_with_many_buckets(spark, data_dir, name, size):
-    """The same results when the ordered operators split their input into buckets: many
-    small ones (cut by a quantile pass), or a few cut from the sampled grid of the count."""
+def test_matches_sql_with_many_buckets(spark, data_dir, name, buckets):
+    """The same results however many buckets the ordered operators split their input into."""
     job, sql = CASES[name]
     root = f"{data_dir}/odd"
-    small = "7" if "class" in name or "coach" in name else "500"
-    spark.conf.set(ROWS_PER_BUCKET_CONF, small if size == "small" else "12000")
+    changed = {"spark.sql.shuffle.partitions": str(buckets), "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {key: spark.conf.get(key) for key in changed}
     try:
+        for key, value in changed.items():
+            spark.conf.set(key, value)
         assert_same(rows_of(job(spark, root)), duck(root, sql))
     finally:
-        spark.conf.unset(ROWS_PER_BUCKET_CONF)
+        for key, value in before.items():
+            spark.conf.set(key, value)

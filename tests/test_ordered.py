@@ -27,9 +27,9 @@ def _same(a, b):
 def test_running_sum_and_positions(spark, data, bucket, parts):
     df = _df(spark, data, parts)
     w = Window.orderBy("g", "id").rowsBetween(Window.unboundedPreceding, 0)
-    _same(prefix_aggregate(df, ["g", "id"], F.col("v"), "s", "sum", True, rows_per_bucket=bucket),
+    _same(prefix_aggregate(df, ["g", "id"], F.col("v"), "s", "sum", True, buckets=bucket),
           df.withColumn("s", F.coalesce(F.sum("v").over(w), F.lit(0))))
-    _same(row_positions(df, ["g", "id"], "p", 100, rows_per_bucket=bucket),
+    _same(row_positions(df, ["g", "id"], "p", 100, buckets=bucket),
           df.withColumn("p", (F.row_number().over(Window.orderBy("g", "id")) + 100).cast("long")))
 
 
@@ -38,7 +38,7 @@ def test_running_sum_and_positions(spark, data, bucket, parts):
 def test_exclusive_max_per_group(spark, data, bucket, parts):
     df = _df(spark, data, parts).withColumn("grp", F.col("id") % 3)
     w = Window.partitionBy("grp").orderBy("g", "id").rowsBetween(Window.unboundedPreceding, -1)
-    _same(prefix_aggregate(df, ["g", "id"], F.col("v"), "m", "max", False, ["grp"], rows_per_bucket=bucket),
+    _same(prefix_aggregate(df, ["g", "id"], F.col("v"), "m", "max", False, ["grp"], buckets=bucket),
           df.withColumn("m", F.max("v").over(w)))
 
 
@@ -47,7 +47,7 @@ def test_exclusive_max_per_group(spark, data, bucket, parts):
 def test_competition_rank_nulls_first(spark, data, bucket):
     df = _df(spark, data, 3)
     key = F.when(F.col("v").isNull(), F.lit(-(2**40))).otherwise(-F.col("v").cast("long"))
-    _same(competition_rank(df, key, "r", rows_per_bucket=bucket),
+    _same(competition_rank(df, key, "r", buckets=bucket),
           df.withColumn("r", F.rank().over(Window.orderBy(F.desc_nulls_first("v")))))
 
 
@@ -58,9 +58,9 @@ def test_hot_leading_value_is_split_across_buckets(spark):
     df = spark.createDataFrame(rows, "id long, t string").selectExpr("id", "CAST(t AS TIMESTAMP_NTZ) AS start_time")
     from clubhouse.operators.ordered import range_buckets
 
-    bucketed, _ = range_buckets(df, ["start_time", "id"], rows_per_bucket=200)
+    bucketed = range_buckets(df, ["start_time", "id"], 15)
     hot = bucketed.where("start_time = TIMESTAMP_NTZ'2024-01-01 10:00:00'")
     per_bucket = [r["count"] for r in hot.groupBy("_bucket").count().collect()]
     assert len(per_bucket) >= 3 and max(per_bucket) < 600
-    _same(row_positions(df, ["start_time", "id"], "p", rows_per_bucket=200),
+    _same(row_positions(df, ["start_time", "id"], "p", buckets=15),
           df.withColumn("p", F.row_number().over(Window.orderBy("start_time", "id")).cast("long")))

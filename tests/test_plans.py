@@ -6,7 +6,6 @@ import io
 
 import pytest
 
-from clubhouse.operators.ordered import ROWS_PER_BUCKET_CONF
 from clubhouse.plans import jobs
 
 READ_ONLY = [
@@ -19,7 +18,8 @@ READ_ONLY = [
     "user_visit_stats", "peak_concurrent_visitors", "merge_overlapping_visits", "cancellation_rate_by_sport",
     "sport_bookings_by_month", "coach_activity_summary", "duplicate_emails_ignoring_case", "late_arriving_visits",
     "plan_active_counts", "approx_daily_unique_visitors", "approx_visit_duration_quantiles", "assign_ids",
-    "lookup_rows", "member_retention", "overlapping_member_plans", "check_not_null", "check_types", "check_row_rules", "check_unique", "check_foreign_keys",
+    "lookup_rows", "member_retention", "overlapping_member_plans", "unpaid_plans", "visits_without_plan", "booking_attendance", "referral_origins",
+    "check_not_null", "check_types", "check_row_rules", "check_unique", "check_foreign_keys",
 ]
 
 
@@ -52,11 +52,7 @@ def test_limited_reports_use_distributed_top_k(spark, sf_dir, name):
 @pytest.mark.parametrize("name", ["loyalty_rank_all", "running_revenue_all", "coach_rating_rank_all",
                                   "class_bookings_moving_avg_all", "assign_ids", "late_arriving_visits"])
 def test_full_forms_window_within_buckets(spark, sf_dir, name):
-    spark.conf.set(ROWS_PER_BUCKET_CONF, "3" if "coach" in name else "50")
-    try:
-        plan = plan_of(getattr(jobs, name)(spark, sf_dir))
-    finally:
-        spark.conf.unset(ROWS_PER_BUCKET_CONF)
+    plan = plan_of(getattr(jobs, name)(spark, sf_dir))
     windows = [line for line in plan.splitlines() if line.startswith("Arguments") and "windowspecdefinition" in line]
     assert windows
     assert all("windowspecdefinition(_bucket" in w or "windowspecdefinition(_total" in w or "_offset" in w
