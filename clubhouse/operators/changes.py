@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from clubhouse.operators.ordered import row_positions
 from clubhouse.schema import COACH_ROSTER, TABLES, foreign_keys, parent_keys, topological_order
+from clubhouse.sources.tables import settled
 
 Tables = Mapping[str, DataFrame]
 CHANGE_SCHEMA = "table_name string, row_id bigint, change string"
@@ -270,13 +271,14 @@ def upsert_rows(
     rules = tuple(r for r in rules if not r.startswith("unique:"))
     rows, fk_conds = _reference_flags(batch, name, parents, set(rules))
     conds = {**_stateless_conditions(name), **fk_conds}
-    rows = rows.withColumn("_reason", _first_failure(rules, conds))
-    good = rows.where(F.col("_reason").isNull())
+    # Judged once: the new table, the rejected rows and the report all read the result.
+    reason = _first_failure(rules, conds).alias("reason")
+    annotated = settled(rows.select(order_by, *[c for c in spec.columns if c != order_by], reason), "upsert")
+    good = annotated.where(F.col("reason").isNull())
     others = [c for c in spec.columns if c != spec.key]
     latest = good.groupBy(spec.key).agg(F.max(F.struct(order_by, *others)).alias("_last"))
     accepted = latest.select(spec.key, *[F.col(f"_last.{c}").alias(c) for c in others])
     table = existing.select(*spec.columns).join(accepted.select(spec.key), spec.key, "left_anti").unionByName(accepted)
-    annotated = rows.select(order_by, *spec.columns, F.col("_reason").alias("reason"))
     rejected = annotated.where(F.col("reason").isNotNull())
     report = annotated.select(order_by, F.col("reason").isNull().alias("accepted"), "reason")
     return ChangeResult(annotated, table, accepted, rejected, report)
