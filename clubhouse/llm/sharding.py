@@ -16,7 +16,8 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clubhouse.llm.tables import numbered, settled
+from clubhouse.llm.tables import numbered
+from clubhouse.sources.tables import settled
 
 ROW_OVERHEAD = 16
 _GROUP = ["text_hash", "text_crc32", "size"]

@@ -1,4 +1,4 @@
-"""Small helpers shared by the corpus operators: settled tables, gapless numbering."""
+"""Small helpers shared by the corpus operators: reading tables, gapless numbering."""
 
 from __future__ import annotations
 
@@ -7,8 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clubhouse.session import new_output_dir
-
 # Numbering splits every group into this many slices, each sorted by one task.
 _SLICES = 1024
 
@@ -18,18 +16,6 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def settled(table: DataFrame, purpose: str) -> DataFrame:
-    """``table`` written once below ``spark.checkpoint.dir`` and read back.
-
-    Cuts the lineage: later jobs read the files, which outlive any executor, instead of
-    repeating the work. The files stay, as the returned table is read lazily.
-    """
-    spark = table.sparkSession
-    path = new_output_dir(spark, purpose)
-    table.write.parquet(path)
-    return spark.read.schema(table.schema).parquet(path)
-
-
 def numbered(table: DataFrame, group: Sequence[str], order: Sequence[str], number: str) -> DataFrame:
     """``table`` with a gapless ``number`` from 0 inside every ``group``.
 
