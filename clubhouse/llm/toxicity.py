@@ -3,11 +3,16 @@
 The marks of labelled documents are learned one after another. Each model sees the text and
 the probabilities of all earlier marks. For training these come from models that did not see
 the document (out-of-fold), so that later models learn how far to trust them.
+
+A text's terms tell which beginnings of words it holds and whether once, twice or more often: in
+some languages a single word of an insulting family is harmless and several are not. Each model
+weighs only the terms that tell most about its mark.
 """
 
 from __future__ import annotations
 
 import zlib
+from collections import Counter
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 
@@ -18,12 +23,15 @@ from pyspark.sql import functions as F
 
 _TERMS = 1 << 16
 _STEM_LETTERS = 4
+_MOST_COUNTED = 3
+_MOST_TELLING = 400
 
 
 def text_terms(text: str | None) -> np.ndarray:
-    """Hashes of the distinct beginnings of a text's words: a stemmer for any language."""
-    stems = {word[:_STEM_LETTERS] for word in (text or "").lower().split()}
-    return np.unique(np.array([zlib.crc32(stem.encode()) % _TERMS for stem in stems], np.int32))
+    """Hashes of the beginnings of a text's words (a stemmer for any language), each with 1, 2 and 3 as far as it occurs."""
+    stems = Counter(word[:_STEM_LETTERS] for word in (text or "").lower().split())
+    terms = [f"{stem} {n}" for stem, count in stems.items() for n in range(1, min(count, _MOST_COUNTED) + 1)]
+    return np.unique(np.array([zlib.crc32(term.encode()) % _TERMS for term in terms], np.int32))
 
 
 @dataclass(frozen=True)
@@ -67,6 +75,28 @@ def fit(rows: list[np.ndarray], earlier: np.ndarray, marks: np.ndarray, steps: i
     return LinearModel(weights, others[:-1], float(others[-1]))
 
 
+def telling_terms(rows: list[np.ndarray], marks: np.ndarray, most: int = _MOST_TELLING) -> np.ndarray:
+    """Whether each term is one of the ``most`` that depend most on the mark, by the log-likelihood ratio.
+
+    Terms that do so no more than the best of as many random ones would are left out.
+    """
+    terms, of_row = _joined(rows)[0], np.repeat(marks, [len(row) for row in rows])
+    marked, held = np.bincount(terms, of_row, _TERMS), np.bincount(terms, minlength=_TERMS)
+    gain = np.zeros(_TERMS)
+    for found, total in ((marked, marks.sum()), (held - marked, len(marks) - marks.sum())):
+        for seen, expected in ((found, held * total / len(marks)), (total - found, (len(marks) - held) * total / len(marks))):
+            gain += seen * np.log(np.where(seen > 0, seen, 1) / np.where(seen > 0, expected, 1))
+    chosen = np.zeros(_TERMS, bool)
+    chosen[np.argsort(-gain, kind="stable")[:most]] = True
+    return chosen & (gain > np.log(max(np.count_nonzero(held), 2)))
+
+
+def fit_telling(rows: list[np.ndarray], earlier: np.ndarray, marks: np.ndarray) -> LinearModel:
+    """``fit`` on the telling terms; all others weigh nothing."""
+    chosen = telling_terms(rows, marks)
+    return fit([row[chosen[row]] for row in rows], earlier, marks)
+
+
 @dataclass(frozen=True)
 class Chain:
     """A model for each mark, in order; each reads the probabilities of those before it."""
@@ -103,11 +133,11 @@ def learn_chain(docs: DataFrame, labels: DataFrame, marks: Mapping[str, Column],
     models = []
     for name in names:
         mark = table[name].to_numpy()
-        models.append(fit(rows, earlier, mark))
+        models.append(fit_telling(rows, earlier, mark))
         unseen = np.zeros(len(rows))
         for held in range(min(folds, len(rows)) if len(models) < len(names) and len(rows) > 1 else 0):
             inside, outside = np.flatnonzero(fold == held), np.flatnonzero(fold != held)
-            model = fit([rows[i] for i in outside], earlier[outside], mark[outside])
+            model = fit_telling([rows[i] for i in outside], earlier[outside], mark[outside])
             unseen[inside] = model.probability(*_joined([rows[i] for i in inside]), earlier[inside])
         earlier = np.column_stack([earlier, unseen])
     return Chain(tuple(marks), tuple(models))

@@ -87,3 +87,26 @@ def test_chain_finds_unseen_insults(spark):
     assert len(found) == len(rows) + 1
     assert all((r.toxic_probability >= 0.5) == toxic.get(r.doc_id, False) for r in found)
     assert toxicity.learn_chain(docs, marks.limit(0), {"toxic": F.col("toxic")}).models == ()
+
+
+def test_chain_finds_insults_that_only_count_together(spark):
+    # Made-up languages for the test: one word of a family is harmless, three or more are toxic.
+    rng = random.Random(3)
+    rows, labels, languages = [], [], {"aeb": "drosl", "iok": "fumpe", "uan": "grelk"}
+    for i in range(900):
+        sounds, family = list(languages.items())[i % 3]
+        toxic = i % 8 == 0
+        words = ["".join(rng.choice(sounds + "lmnrst") for _ in range(rng.randrange(2, 9))) for _ in range(80)]
+        insults = rng.randrange(3, 7) if toxic else rng.choice([0, 1, 1])
+        for at in rng.sample(range(80), insults):
+            words[at] = family + rng.choice(sounds) + rng.choice("lmnrst")
+        rows.append((i, " ".join(words), 5, "x"))
+        labels.append((i, 1, int(toxic)))
+    docs = spark.createDataFrame(rows, DOCS)
+    marks = spark.createDataFrame(labels, "doc_id long, quality int, toxic int")
+    chain = toxicity.learn_chain(docs, marks.where("doc_id % 5 > 0"), {"bad": 1 - F.col("quality"), "toxic": F.col("toxic")})
+    found = {r.doc_id: r.toxic_probability >= 0.3 for r in toxicity.predict_marks(docs, chain).where("doc_id % 5 = 0").collect()}
+    for language in range(3):
+        unseen = [(found[i], toxic) for i, _, toxic in labels if i % 5 == 0 and i % 3 == language]
+        assert sum(hit for hit, toxic in unseen if toxic) >= 0.9 * sum(toxic for _, toxic in unseen)
+        assert sum(hit for hit, toxic in unseen if not toxic) <= 0.05 * len(unseen)
