@@ -37,6 +37,7 @@ _DROPPED_WHOLE_NAMES = set("footer header masthead page-footer page-header site-
 _KEPT = {"html", "body", "main", "article"}
 # Elements that end by the start of another one.
 _ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
+_HEAD_PARTS = set("base basefont bgsound head link meta noframes noscript script style template title".split())
 _LIST_LIKE = {"ul", "ol", "dl", "table"}
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+|\d+")
 
@@ -105,8 +106,15 @@ class _Page(HTMLParser):
             elif self.open[depth][0] in stops:
                 return
 
+    def _end_head(self, anywhere: bool) -> None:
+        """End an open head whose end tag was left out; only ``anywhere`` reaches through its open parts."""
+        if self.dropped_at is not None and self.open[self.dropped_at][0] == "head" and (anywhere or self.open[-1][0] == "head"):
+            self._end_before(self.dropped_at)
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         inline = tag in _INLINE
+        if tag not in _HEAD_PARTS:
+            self._end_head(tag == "body")
         if not inline:
             if tag in _ENDED_BY:
                 self._end_open(_ENDED_BY[tag], _LIST_LIKE)
@@ -151,6 +159,8 @@ class _Page(HTMLParser):
                 return
 
     def handle_data(self, data: str) -> None:
+        if not data.isspace():
+            self._end_head(False)
         if self.dropped_at is None:
             self.blocks[-1].append(data)
             size = len(data) if not data.isspace() else 0

@@ -18,6 +18,13 @@ def test_dense_part_of_a_page_without_article():
     assert main_text(html) == f"{LONG.strip()}\n{LONG}x"
 
 
+def test_head_without_end_tag():
+    head = "<!DOCTYPE html><html><head><meta charset=utf-8><title>T</title><script>x()</script>"
+    for start in ("<body>", "", "<noscript><style>p{}</style><body>"):
+        assert main_text(f"{head}{start}<article><h1>Title</h1><p>{LONG}</article>") == f"Title\n{LONG.strip()}"
+    assert main_text(f"{head}Only words") == "Only words"
+
+
 def test_odd_pages(spark):
     deep = "<div>" * 3000 + "deep"
     odd = [None, "", "plain", "<![if x]>a", "<p>a<p>b", "</div>c<", "<b>a<p>b</b>c</p>", deep, "<table><tr><td>1<td>2</table>"]
