@@ -4,7 +4,8 @@ A page's block elements form a tree. Each node has a density: characters per tag
 plain text and lowered for link text. The subtree whose children have the largest sum of
 densities is the main text; further subtrees join it if they are as dense as the thinnest node
 on the way from the main text up to the body. Menus, adverts, forms and other parts that their
-element, role or class names as such never count.
+element, role or class names as such never count. A name alone does not drop an element that
+holds the page's only article or most of its text, nor headings and paragraphs.
 """
 
 from __future__ import annotations
@@ -27,23 +28,34 @@ _DROPPED = set(
     "script select style svg template textarea title video".split()
 )
 _DROPPED_ROLES = set("alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search".split())
-# Words of class and id names that mark parts beside the article.
+# Class and id names made of these words mark parts beside the article: "sidebar", not "has-sidebar".
 _DROPPED_NAMES = set(
     "ad ads adsense advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus "
     "menu nav navbar navigation newsletter notice notices popup promo promoted related share sharing sidebar social sponsor "
     "sponsored subscribe toolbar widget".split()
 )
+# Words that such names may hold besides.
+_NEUTRAL_WORDS = set(
+    "area bar block bottom box buttons container inner left links list message popup post posts right section slot top unit wrap wrapper".split()
+)
+_COMMENT_NAMES = {"comment", "comments", "disqus"}
 _DROPPED_WHOLE_NAMES = set("footer header masthead page-footer page-header site-footer site-header".split())
-_KEPT = {"html", "body", "main", "article"}
+_KEPT = {"html", "body", "main", "article", "p", "h1", "h2", "h3", "h4", "h5", "h6"}
 # Elements that end by the start of another one.
 _ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 _HEAD_PARTS = set("base basefont bgsound head link meta noframes noscript script style template title".split())
 _LIST_LIKE = {"ul", "ol", "dl", "table"}
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+|\d+")
+_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+
+
+def _names_extra(name: str) -> bool:
+    """Whether a class or id name marks a part beside the article."""
+    words = {word.lower() for word in _NAME_WORD.findall(name)}
+    return name.lower() in _DROPPED_WHOLE_NAMES or bool(words & _DROPPED_NAMES) and words <= _DROPPED_NAMES | _NEUTRAL_WORDS
 
 
 class _Node:
-    __slots__ = ("tag", "parent", "children", "first", "last", "chars", "link_chars", "tags", "link_tags", "density")
+    __slots__ = ("tag", "parent", "children", "first", "last", "chars", "link_chars", "tags", "link_tags", "density", "extra")
 
     def __init__(self, tag: str, parent: _Node | None, first: int):
         self.tag, self.parent, self.first, self.last = tag, parent, first, first
@@ -51,6 +63,7 @@ class _Node:
         self.chars = self.link_chars = self.link_tags = 0
         self.tags = 1
         self.density = 0.0
+        self.extra: set[str] = set()  # names that mark it as a part beside the article
 
 
 class _Page(HTMLParser):
@@ -67,17 +80,11 @@ class _Page(HTMLParser):
     def parse_marked_section(self, i: int, report: int = 1) -> int:
         return self.parse_bogus_comment(i, report)
 
-    def _names_extra(self, tag: str, attributes: dict[str, str | None]) -> bool:
+    def _hides(self, tag: str, attributes: dict[str, str | None]) -> bool:
         if tag in _DROPPED:
             return True
-        if tag in _KEPT or not attributes:
-            return False
-        if "hidden" in attributes or attributes.get("aria-hidden") == "true" or attributes.get("role") in _DROPPED_ROLES:
-            return True
-        names = f"{attributes.get('class') or ''} {attributes.get('id') or ''}"
-        return any(n.lower() in _DROPPED_WHOLE_NAMES for n in names.split()) or any(
-            w.lower() in _DROPPED_NAMES for w in _NAME_WORD.findall(names)
-        )
+        hidden = "hidden" in attributes or attributes.get("aria-hidden") == "true" or attributes.get("role") in _DROPPED_ROLES
+        return hidden and tag not in ("html", "body", "main", "article")
 
     def _new_block(self) -> None:
         if self.blocks[-1]:
@@ -132,7 +139,10 @@ class _Page(HTMLParser):
                 elif self.blocks[-1]:
                     self.blocks[-1].append(" ")
                 return
-            if self._names_extra(tag, dict(attrs)):
+            attributes = dict(attrs)
+            names = f"{attributes.get('class') or ''} {attributes.get('id') or ''}".split() if tag not in _KEPT else []
+            extra = {name.lower() for name in names if _names_extra(name)}
+            if self._hides(tag, attributes) or inline and extra:
                 self.dropped_at = len(self.open)
                 if not inline:
                     self._new_block()
@@ -143,6 +153,7 @@ class _Page(HTMLParser):
             elif tag not in ("html", "body"):
                 self._new_block()
                 child = _Node(tag, self.node, len(self.blocks) - 1)
+                child.extra = extra
                 self.node.children.append(child)
                 self.node = child
                 self.open.append((tag, True))
@@ -175,6 +186,33 @@ class _Page(HTMLParser):
         return found
 
 
+def _drop_extras(page: _Page) -> None:
+    """Take parts that their names mark as extra out of the tree, with their blocks."""
+    nodes = page.nodes()
+    articles = [n for n in nodes if n.tag == "main"] or [n for n in nodes if n.tag == "article"]
+    holders = set()
+    node = articles[0] if len(articles) == 1 else None
+    while node:
+        holders.add(id(node))
+        node = node.parent
+    plain = page.root.chars - page.root.link_chars
+    left = [page.root]
+    for node in left:
+        for child in list(node.children):
+            comments = any(_COMMENT_NAMES & set(_NAME_WORD.findall(name)) for name in child.extra)
+            most = child.chars - child.link_chars > plain * (0.9 if comments else 0.5)
+            if not child.extra or most or id(child) in holders and not comments:
+                left.append(child)
+                continue
+            node.children.remove(child)
+            page.blocks[child.first : child.last] = [[] for _ in range(child.first, child.last)]
+            above: _Node | None = node
+            while above:
+                for count in ("chars", "link_chars", "tags", "link_tags"):
+                    setattr(above, count, getattr(above, count) - getattr(child, count))
+                above = above.parent
+
+
 def _density(node: _Node, link_share: float) -> float:
     if not node.chars:
         return 0.0
@@ -190,6 +228,7 @@ def main_text(html: str | None) -> str:
     page.close()
     page._end_before(0)
     page.root.last = len(page.blocks)
+    _drop_extras(page)
     nodes = page.nodes()
     link_share = page.root.link_chars / max(page.root.chars, 1)
     for node in nodes:

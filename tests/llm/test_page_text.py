@@ -25,6 +25,16 @@ def test_head_without_end_tag():
     assert main_text(f"{head}Only words") == "Only words"
 
 
+def test_names_never_drop_the_article():
+    text = f"<h1>Title</h1><p>{LONG}</p><h2 id='related-work'>Related work</h2><p class='notice'>{LONG}x</p><h2 id='cookies'>Cookies</h2><p>Few.</p>"
+    whole = f"Title\n{LONG.strip()}\nRelated work\n{LONG}x\nCookies\nFew."
+    extras = "<div class='share-buttons'>Share this</div><div id='comments'><p>Nice!</p></div>"
+    for name in ("content has-sidebar", "elementor-widget-container", "widget", "sidebar-right"):
+        assert main_text(f"<body><div class='{name}'><article>{text}{extras}</article></div>") == whole
+        assert main_text(f"<body><article><div class='{name}'>{text}{extras}</div></article>") == whole
+        assert main_text(f"<body><div class='{name}'>{text}{extras}</div>") == whole
+
+
 def test_odd_pages(spark):
     deep = "<div>" * 3000 + "deep"
     odd = [None, "", "plain", "<![if x]>a", "<p>a<p>b", "</div>c<", "<b>a<p>b</b>c</p>", deep, "<table><tr><td>1<td>2</table>"]
