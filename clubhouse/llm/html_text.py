@@ -2,8 +2,8 @@
 
 A page's block elements form a tree. Each node has a density: characters per tag, raised for
 plain text and lowered for link text. The subtree whose children have the largest sum of
-densities is the main text; further subtrees join it if they are as dense as the thinnest node
-on the way from the main text up to the body. Menus, adverts, forms and other parts that their
+densities is the heart of the main text. If it lies in an article element, that is the main text;
+otherwise everything around it belongs to it too, except parts that are mostly links. Menus, adverts, forms and other parts that their
 element, role or class names as such never count. A name alone does not drop an element that
 holds the page's only article or most of its text, nor headings and paragraphs.
 """
@@ -72,6 +72,7 @@ class _Page(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.blocks: list[list[str]] = [[]]
+        self.block_links = [0]  # characters of link text in each block
         self.root = self.node = _Node("html", None, 0)
         self.open: list[tuple[str, bool]] = []  # tag, and whether it made a node
         self.dropped_at: int | None = None  # depth of the element that hides what follows
@@ -89,6 +90,7 @@ class _Page(HTMLParser):
     def _new_block(self) -> None:
         if self.blocks[-1]:
             self.blocks.append([])
+            self.block_links.append(0)
 
     def _end_before(self, depth: int) -> None:
         """Close open elements from the innermost up to the one at ``depth``."""
@@ -176,7 +178,10 @@ class _Page(HTMLParser):
             self.blocks[-1].append(data)
             size = len(data) if not data.isspace() else 0
             self.node.chars += size
-            self.node.link_chars += size if self.links > 0 else 0
+            # A linked title is still a title.
+            linked = size if self.links > 0 and self.node.tag not in ("h1", "h2") else 0
+            self.node.link_chars += linked
+            self.block_links[-1] += linked
 
     def nodes(self) -> list[_Node]:
         """All nodes, parents before their children."""
@@ -188,20 +193,24 @@ class _Page(HTMLParser):
 
 def _drop_extras(page: _Page) -> None:
     """Take parts that their names mark as extra out of the tree, with their blocks."""
+    page.root.last = len(page.blocks)
     nodes = page.nodes()
     articles = [n for n in nodes if n.tag == "main"] or [n for n in nodes if n.tag == "article"]
-    holders = set()
-    node = articles[0] if len(articles) == 1 else None
+    article = articles[0] if len(articles) == 1 else None
+    holders, node = set(), article
     while node:
         holders.add(id(node))
         node = node.parent
-    plain = page.root.chars - page.root.link_chars
+    # With a single article, only what it holds can be most of the text.
+    whole = article or page.root
+    plain = whole.chars - whole.link_chars
     left = [page.root]
     for node in left:
         for child in list(node.children):
             comments = any(_COMMENT_NAMES & set(_NAME_WORD.findall(name)) for name in child.extra)
             most = child.chars - child.link_chars > plain * (0.9 if comments else 0.5)
-            if not child.extra or most or id(child) in holders and not comments:
+            inside = whole.first <= child.first and child.last <= whole.last
+            if not child.extra or most and inside or id(child) in holders and not comments:
                 left.append(child)
                 continue
             node.children.remove(child)
@@ -221,13 +230,27 @@ def _density(node: _Node, link_share: float) -> float:
     return max(0.0, node.chars / node.tags * log(max(node.chars / links * node.tags / max(node.link_tags, 1), 1)) / log(base))
 
 
+def _around(page: _Page, path: list[_Node]) -> list[int]:
+    """The blocks of ``path``'s first node and of all around it up to the last one, without parts that are mostly links."""
+    on_path, left_out, own = set(map(id, path)), set(), set(range(len(page.blocks)))
+    own.difference_update(range(path[0].first, path[0].last))
+    for node in path[1:]:
+        for child in node.children:
+            if id(child) not in on_path:
+                own.difference_update(range(child.first, child.last))
+                if 2 * child.link_chars > child.chars:
+                    left_out.update(range(child.first, child.last))
+    if len(path) > 1:  # text that stands between the parts
+        left_out.update(i for i in own if 2 * page.block_links[i] > sum(len(part) for part in page.blocks[i] if not part.isspace()))
+    return [i for i in range(len(page.blocks)) if i not in left_out]
+
+
 def main_text(html: str | None) -> str:
     """The page's main text: its blocks joined by line breaks; empty if there is none."""
     page = _Page()
     page.feed(html or "")
     page.close()
     page._end_before(0)
-    page.root.last = len(page.blocks)
     _drop_extras(page)
     nodes = page.nodes()
     link_share = page.root.link_chars / max(page.root.chars, 1)
@@ -240,14 +263,11 @@ def main_text(html: str | None) -> str:
     while path[-1].parent:
         path.append(path[-1].parent)
     article = next((n for n in path if n.tag == "article"), None)
-    chosen = [article or best]
-    if not article:
-        threshold = min(n.density for n in path)
-        on_path = set(map(id, path))
-        chosen += [c for n in path[1:] for c in n.children if id(c) not in on_path and c.density >= threshold > 0]
-    texts = []
-    for node in sorted(chosen, key=lambda n: n.first):
-        texts += [" ".join("".join(block).split()) for block in page.blocks[node.first : max(node.last, node.first + 1)]]
+    if article:
+        kept = range(article.first, max(article.last, article.first + 1))
+    else:
+        kept = _around(page, path)
+    texts = [" ".join("".join(page.blocks[i]).split()) for i in kept]
     return "\n".join(filter(None, texts))
 
 

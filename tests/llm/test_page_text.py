@@ -33,6 +33,16 @@ def test_names_never_drop_the_article():
         assert main_text(f"<body><div class='{name}'><article>{text}{extras}</article></div>") == whole
         assert main_text(f"<body><article><div class='{name}'>{text}{extras}</div></article>") == whole
         assert main_text(f"<body><div class='{name}'>{text}{extras}</div>") == whole
+    assert main_text(f"<body><div class='ad'>{LONG}</div><article><h1>Short</h1></article>") == "Short"
+
+
+def test_thin_sections_and_headings_beside_the_densest_part():
+    menu = "".join(f"<li><a href='/{i}'>other page {i}</a></li>" for i in range(9))
+    first, second = [f"{i} {LONG}{LONG}".strip() for i in range(10)], [f"{i} A short paragraph of a later section." for i in range(5)]
+    sections = "".join(f"<section>{''.join(f'<p>{p}</p>' for p in part)}</section>" for part in (first, second))
+    for title in ("<h1>Title</h1>", "<h1><a href='/'>Title</a></h1>", "<div><h1>Title</h1></div>"):
+        html = f"<body><div><a href='/'>Home</a> <a href='/x'>News</a><ul>{menu}</ul></div>{title}<div>Intro.{sections}</div><ul>{menu}</ul>"
+        assert main_text(html).split("\n") == ["Title", "Intro.", *first, *second]
 
 
 def test_odd_pages(spark):
