@@ -26,7 +26,7 @@ def share_budgets(
     """``leaves`` (levels, ``tokens``, ``capacity``) with each leaf's ``budget`` in tokens.
 
     ``weights`` gives a node's weight among its siblings by its path from the top; other nodes
-    weigh their tokens to the power of ``flatten``. Without ``budget`` all tokens are shared out.
+    weigh their tokens to the power of ``flatten``, scaled to their siblings' given weights. Without ``budget`` all tokens are shared out.
     """
     totals = leaves.agg(F.sum("tokens").alias("tokens"), F.sum("capacity").alias("capacity")).first()
     whole = float(min(totals["tokens"] if budget is None else budget, totals["capacity"])) if totals["tokens"] else 0.0
@@ -34,16 +34,18 @@ def share_budgets(
     for depth in range(1, len(levels) + 1):
         path, above = list(levels[:depth]), list(levels[: depth - 1])
         nodes = leaves.groupBy(*path).agg(F.sum("tokens").alias("tokens"), F.sum("capacity").alias("capacity"))
-        weight = F.pow(F.greatest("tokens", F.lit(1)), F.lit(flatten))
+        by_size, given = F.pow(F.greatest("tokens", F.lit(1)), F.lit(flatten)), F.when(F.lit(False), F.lit(0.0))
         for names, value in weights.items():
             if len(names) == depth:
                 same = F.lit(True)
                 for level, name in zip(levels, names):
                     same = same & (F.col(level) == name)
-                weight = F.when(same, F.lit(float(value))).otherwise(weight)
+                given = given.when(same, F.lit(float(value)))
         family = Window.partitionBy(*above)
+        scale = F.sum("given").over(family) / F.sum(F.when(F.col("given") > 0, by_size)).over(family)
+        weight = F.coalesce("given", by_size * F.coalesce(scale, F.lit(1.0)))
         earlier = family.orderBy(F.col("capacity") / F.col("weight"), *path).rowsBetween(Window.unboundedPreceding, -1)
-        nodes = nodes.withColumn("weight", weight).where("weight > 0")
+        nodes = nodes.withColumn("given", given).withColumn("weight", weight).drop("given").where("weight > 0")
         nodes = nodes.join(parents, above) if above else nodes.withColumn("budget", F.lit(whole))
         # Fill siblings in the order in which they get full: the tokens per weight that remain
         # rise while they do and fall afterwards, so their maximum is the common level.

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import zlib
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +15,10 @@ from clubhouse.llm.tables import read_table
 # An insult overlooked costs more than a second look at a clean text.
 TOXIC_FROM = 0.3
 
+# Target weights of the mix: languages within every domain, and sources within every language.
+LANGUAGE_WEIGHTS = {"en": 0.6, "de": 0.15, "fr": 0.15, "es": 0.1}
+SOURCE_WEIGHTS = {f"src{i}": 1.0 for i in range(20)}
+
 
 def held_out() -> Column:
     """A third of the ids that no model learns from, so that they can measure it."""
@@ -32,6 +37,18 @@ def mix_levels() -> dict[str, Column]:
     }
 
 
+def mix_weights() -> dict[tuple[str, ...], float]:
+    """Target weights for the tree of ``mix_levels``; a domain weighs as much as its sources together."""
+    weights: dict[tuple[str, ...], float] = {}
+    for source, weight in SOURCE_WEIGHTS.items():
+        domain = f"family{zlib.crc32(source.encode()) % 4}"
+        weights[domain,] = weights.get((domain,), 0.0) + weight
+        for lang, share in LANGUAGE_WEIGHTS.items():
+            weights[domain, lang] = share
+            weights[domain, lang, source] = weight
+    return weights
+
+
 def simhash_near_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's fingerprint and near-duplicate group."""
     return simhash.near_duplicates(read_table(spark, folder, "documents")).drop("group_print")
@@ -46,7 +63,7 @@ def source_mixing(spark: SparkSession, folder: str) -> DataFrame:
     """The documents of a mix that is as large as the corpus, once per epoch that takes them."""
     docs = read_table(spark, folder, "documents")
     levels = mix_levels()
-    mixed = mixing.mix(docs, levels)
+    mixed = mixing.mix(docs, levels, mix_weights())
     return mixed.select("doc_id", *(level.alias(name) for name, level in levels.items()), F.col("mix_epoch").alias("epoch"))
 
 

@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from clubhouse.llm import mixing, packing, ranking, rules, simhash
-from clubhouse.llm.queries import mix_levels
+from clubhouse.llm.queries import mix_levels, mix_weights
 from clubhouse.llm.tables import read_table
 from clubhouse.sources.tables import settled
 
@@ -37,7 +37,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Mix the sources to their weights; scarce ones give their documents in several epochs."""
-    return mixing.mix(docs, mix_levels()).select(*docs.columns)
+    return mixing.mix(docs, mix_levels(), mix_weights()).select(*docs.columns)
 
 
 def pack_windows(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from clubhouse.llm import mixing, packing, sharding
+from clubhouse.llm import mixing, packing, queries, sharding
 
 
 def _least_capacity(sizes, shards):
@@ -60,6 +60,20 @@ def test_mix_shares_shortages_among_siblings_first(spark):
     assert mixing.mix(docs, {"lang": F.lit("one")}).count() == 2021
 
 
+def test_corpus_is_mixed_to_its_target_weights(spark, tmp_path):
+    # src0 and src2 share a domain and weigh the same in English, which weighs four times as much as German.
+    sizes = {("en", "src0"): 900, ("en", "src2"): 300, ("de", "src0"): 300}
+    rows = [(lang, source) for (lang, source), count in sizes.items() for _ in range(count)]
+    docs = spark.createDataFrame([(i, "w " * 10, *row) for i, row in enumerate(rows)], "doc_id long, text string, lang string, source string")
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    found = Counter((r.lang, r.source) for r in queries.source_mixing(spark, str(tmp_path)).collect())
+    assert abs(found["en", "src0"] - 600) <= 1 and abs(found["en", "src2"] - 600) <= 1 and abs(found["de", "src0"] - 300) <= 1
+    # A source without a given weight keeps to its size beside those that have one.
+    new = docs.withColumn("source", F.when(F.col("source") == "src2", "new").otherwise(F.col("source"))).where("lang = 'en'")
+    taken = Counter(r.source for r in mixing.mix(new, {"source": F.col("source")}, {("src0",): 1}, flatten=1).collect())
+    assert abs(taken["src0"] - 900) <= 1 and abs(taken["new"] - 300) <= 1
+
+
 def test_packed_pieces_give_the_documents_back(spark):
     file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
