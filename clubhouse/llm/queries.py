@@ -8,7 +8,7 @@ import zlib
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clubhouse.llm import html_text, mixing, packing, ranking, rules, sharding, simhash, topk, toxicity, warc
+from clubhouse.llm import alignment, html_text, mixing, negatives, packing, personal, ranking, rules, sharding, simhash, topk, toxicity, warc
 from clubhouse.llm.tables import read_table
 
 
@@ -113,3 +113,28 @@ def window_packing(spark: SparkSession, folder: str) -> DataFrame:
 def warc_archive(spark: SparkSession, folder: str) -> DataFrame:
     """All pages written to web archives and read back through their index."""
     return warc.archive_and_read(read_table(spark, folder, "pages")).drop("payload")
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's personal data: counts and a checksum of what patterns find, and all spans."""
+    docs = read_table(spark, folder, "documents")
+    found = personal.find_personal_data(docs, personal.learn_tagger(personal.sample_texts(docs)))
+    joined = lambda spans: F.concat_ws(",", F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])))
+    plain = F.filter("spans", lambda span: span["plain"])
+    counts = [F.size(F.filter(plain, lambda span, kind=kind: span["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in personal.KINDS]
+    return found.select("doc_id", *counts, F.sha2(joined(plain), 256).alias("base_sha256"), joined("spans").alias("spans"))
+
+
+def hard_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """The hardest negatives for every vector whose id is divisible by 50.
+
+    Where an id is divisible by 7 the label is moved on by one first: these stand for labels that are wrong.
+    """
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return negatives.hard_negatives(read_table(spark, folder, "embeddings").withColumn("label", moved), "vec_id % 50 = 0")
+
+
+def token_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How every document's tokens by a byte-level and a piece vocabulary align."""
+    ranks, pieces = (os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.tiktoken", "piece_bpe_32k.model"))
+    return alignment.align(read_table(spark, folder, "documents"), ranks, pieces)
