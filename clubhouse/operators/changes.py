@@ -159,7 +159,7 @@ def _stateless_conditions(name: str) -> dict[str, Column]:
     for c, n in spec.max_lengths.items():
         conds[f"too_long:{c}"] = F.char_length(c) > n
     for r in spec.row_rules:
-        conds[r.name] = ~F.coalesce(r.check(), F.lit(True))
+        conds[r.name] = r.broken()
     return conds
 
 
@@ -179,7 +179,8 @@ def append_rows(
 
     ``batch`` must already hold every column (see :func:`fill_defaults`). A row is rejected
     for the first failing rule of ``rules``; unique keys are judged against ``existing``
-    and against accepted rows earlier in ``order_by`` (default: the primary key).
+    and against accepted rows earlier in ``order_by`` (default: the primary key), so a rejected
+    row never blocks another.
     """
     spec = TABLES[name]
     order_by = order_by or spec.key
@@ -190,33 +191,57 @@ def append_rows(
     early = [r for r in rules if not r.startswith("unique:")]
 
     rows, fk_conds = _reference_flags(batch, name, parents, set(early))
-    conds = {**_stateless_conditions(name), **fk_conds}
-    rows = rows.withColumn("_reason", _first_failure(early, conds))
-
-    def reject(rows: DataFrame, clash: Column, rule: str) -> DataFrame:
-        reason = F.when(F.col("_reason").isNull() & clash, F.lit(rule)).otherwise(F.col("_reason"))
-        return rows.withColumn("_reason", reason)
-
-    # A row that clashes with a stored one must not stand in the way of later rows.
-    for rule in unique_rules if existing is not None else []:
-        cols = rule.split(":", 1)[1].split(",")
+    rows = rows.withColumn("_reason", _first_failure(early, {**_stateless_conditions(name), **fk_conds}))
+    keys = [rule.split(":", 1)[1].split(",") for rule in unique_rules]
+    rows = rows.withColumn("_stored", F.lit(None).cast("string"))
+    for rule, cols in zip(unique_rules, keys) if existing is not None else []:
         held = existing.select(*cols).distinct().withColumn("_held", F.lit(True))
-        rows = reject(rows.join(held, cols, "left"), F.col("_held").isNotNull(), rule).drop("_held")
-
-    for rule in unique_rules:
-        cols = rule.split(":", 1)[1].split(",")
-        passing = rows.where(F.col("_reason").isNull())
-        for c in cols:
-            passing = passing.where(F.col(c).isNotNull())
-        firsts = passing.groupBy(*cols).agg(F.min(order_by).alias("_first"))
-        later = F.col("_first").isNotNull() & (F.col(order_by) != F.col("_first"))
-        rows = reject(rows.join(firsts, cols, "left"), later, rule).drop("_first")
+        rows = rows.join(held, cols, "left").withColumn("_stored", F.coalesce("_stored", F.when(F.col("_held"), F.lit(rule)))).drop("_held")
 
     extra = [] if order_by in spec.columns else [order_by]
-    annotated = rows.select(*spec.columns, *extra, F.col("_reason").alias("reason"))
+    kept = [*spec.columns, *extra]
+    # Rows of equal order take their turns by a hash and, as copies, by their place.
+    turn = F.struct(order_by, F.xxhash64(*kept), F.monotonically_increasing_id()).alias("_turn")
+    rows = settled(rows.select(*kept, "_reason", "_stored", turn), f"append-{name}")
+    later = _later_claims(rows.where(F.col("_reason").isNull()), dict(zip(unique_rules, keys)))
+    clash = [F.when((F.col("_stored") == rule) | (F.col("_clash") == rule), F.lit(rule)) for rule in unique_rules]
+    annotated = rows.join(later, "_turn", "left").select(*kept, F.coalesce("_reason", *clash).alias("reason"))
     return split_rows(annotated, name, existing, order_by if extra else None)
 
 
+def _later_claims(rows: DataFrame, keys: Mapping[str, Sequence[str]]) -> DataFrame:
+    """``_turn`` of the rows that an earlier accepted row leaves no room, and as ``_clash`` the first of ``keys`` at fault.
+
+    Rows take their turns in the order of ``_turn``; one is accepted if no accepted row has its
+    value in any of ``keys`` (a value with a null clashes with none). Rows that clash with a
+    stored row, named by ``_stored``, are out from the start. Only rows that share a value are
+    looked at, in rounds: those that come first among all who want their values are accepted,
+    those that want a value of an accepted one are not, and the others go on.
+    """
+    contested = []
+    for cols in keys.values():
+        shared = rows.groupBy(*cols).count().where("count > 1").drop("count")
+        contested.append(rows.join(shared, list(cols), "left_semi").select("_turn"))
+    among = rows.join(reduce(DataFrame.unionByName, contested).distinct(), "_turn", "left_semi")
+    values = [F.when(reduce(Column.__and__, [F.col(c).isNotNull() for c in cols]), F.to_json(F.struct(*cols))) for cols in keys.values()]
+    claims = among.select("_turn", "_stored", F.posexplode(F.array(*values)).alias("_rule", "_value")).where("_value is not null")
+    claims = settled(claims, "claims")
+    waiting = claims.where("_stored is null")
+    holders = []
+    while not waiting.isEmpty():
+        firsts = waiting.groupBy("_rule", "_value").agg(F.min("_turn").alias("_first"))
+        first_in_all = waiting.join(firsts, ["_rule", "_value"]).groupBy("_turn").agg(F.bool_and(F.col("_turn") == F.col("_first")).alias("_won"))
+        holders.append(settled(waiting.join(first_in_all.where("_won").select("_turn"), "_turn", "left_semi"), "claims"))
+        decided = waiting.join(holders[-1].select("_rule", "_value"), ["_rule", "_value"], "left_semi").select("_turn").distinct()
+        waiting = settled(waiting.join(decided, "_turn", "left_anti"), "claims")
+    if not holders:
+        return claims.select("_turn", F.lit(None).cast("string").alias("_clash"))
+    held = reduce(DataFrame.unionByName, holders).select("_rule", "_value", F.col("_turn").alias("_holder"))
+    clashes = claims.join(held, ["_rule", "_value"]).where(F.col("_holder") < F.col("_turn"))
+    names = F.array(*[F.lit(rule) for rule in keys])
+    return settled(clashes.groupBy("_turn").agg(F.min("_rule").alias("_rule")).select("_turn", names[F.col("_rule")].alias("_clash")), "claims")
+
+
 def insert_rows(
     batch: DataFrame,
     name: str,
@@ -314,7 +339,8 @@ def update_rows(
         if c in spec.max_lengths:
             conds[f"too_long:{c}"] = F.char_length(c) > spec.max_lengths[c]
     for r in spec.row_rules:
-        conds[r.name] = ~F.coalesce(r.check(), F.lit(True))
+        if changed_cols & set(r.columns):
+            conds[r.name] = r.broken()
     fk_rules = {f"foreign_key:{fk.column}" for fk in foreign_keys(set(parents) | {name}).get(name, []) if fk.column in changed_cols}
     checked, fk_conds = _reference_flags(updated.where("_hit"), name, parents, fk_rules)
     conds.update(fk_conds)
@@ -389,17 +415,16 @@ def delete_rows(tables: Tables, name: str, keys: DataFrame) -> tuple[dict[str, D
             else:
                 nulled.append((child, fk.column, hit))
 
-    # A cleared column must not break the child's row rules, unless the same key deletes that row.
+    # A cleared column must not break a rule that held, unless the same key deletes that row.
     for child, column, hit in nulled:
         cspec = TABLES[child]
-        if not cspec.row_rules:
+        rules = [r for r in cspec.row_rules if column in r.columns]
+        if not rules:
             continue
-        after = tables[child].withColumn(column, F.lit(None).cast(cspec.schema[column].dataType))
-        ok = F.lit(True)
-        for rule in cspec.row_rules:
-            ok = ok & F.coalesce(rule.check(), F.lit(True))
-        breaking = after.where(~ok).select(F.col(cspec.key).alias("_row"))
-        bad = hit.join(breaking, "_row", "left_semi")
+        held = tables[child].withColumns({f"_held_{r.name}": ~r.broken() for r in rules})
+        after = held.withColumn(column, F.lit(None).cast(cspec.schema[column].dataType))
+        breaks = reduce(Column.__or__, [F.col(f"_held_{r.name}") & r.broken() for r in rules])
+        bad = hit.join(after.where(breaks).select(F.col(cspec.key).alias("_row")), "_row", "left_semi")
         for gone in deleted.get(child, []):
             bad = bad.join(gone, ["_root", "_row"], "left_anti")
         blocked.append(bad.select("_root"))

@@ -142,7 +142,7 @@ def check_row_rules(tables: Tables) -> DataFrame:
     for name, df in tables.items():
         rules = TABLES[name].row_rules
         if rules:
-            parts.append(_violations(df, name, [(r.name, ~F.coalesce(r.check(), F.lit(True))) for r in rules]))
+            parts.append(_violations(df, name, [(r.name, r.broken()) for r in rules]))
     return _union(parts, _spark(tables))
 
 

@@ -140,7 +140,6 @@ def _append_job(name: str, parents: Sequence[str], null_means_omitted: Sequence[
         tables = load_tables(spark, root, [name, *parents])
         batch = changes.fill_defaults(distinct_rows(tables[name], name), name, null_means_omitted)
         result = changes.append_rows(batch, name, {p: tables[p] for p in parents})
-        result = changes.settle(result, name)
         _write_change(spark, new_output_dir(spark, f"append_{name}"), name, result)
         return result.report
 
@@ -166,7 +165,7 @@ def append_payments(spark: SparkSession, root: str) -> DataFrame:
     ``completed``); return ``(id, accepted, reason, status)`` with the status as stored."""
     tables = load_tables(spark, root, ["payments", "users"])
     batch = changes.fill_defaults(distinct_rows(tables["payments"], "payments"), "payments", ["status"])
-    result = changes.settle(changes.append_rows(batch, "payments", {"users": tables["users"]}), "payments")
+    result = changes.append_rows(batch, "payments", {"users": tables["users"]})
     _write_change(spark, new_output_dir(spark, "append_payments"), "payments", result)
     return result.rows.select(
         "id",
@@ -183,7 +182,7 @@ def append_audit_logs(spark: SparkSession, root: str, as_of: datetime = datetime
     entries = distinct_rows(read_table(spark, root, "audit_logs"), "audit_logs")
     batch = changes.fill_defaults(entries, "audit_logs", ["performed_at"], as_of)
     rules = ["not_null:action", "too_long:action", "too_long:entity_type"]
-    result = changes.settle(changes.append_rows(batch, "audit_logs", {}, rules=rules), "audit_logs")
+    result = changes.append_rows(batch, "audit_logs", {}, rules=rules)
     _write_change(spark, new_output_dir(spark, "append_audit_logs"), "audit_logs", result)
     accepted = F.col("reason").isNull()
     stored = [F.when(accepted, F.col(c)).alias(c) for c in ("entity_type", "performed_at")]

@@ -387,21 +387,24 @@ JOIN user_memberships um ON um.user_id = p.user_id JOIN memberships m ON m.id =
 """
 
 
-def payments_with_membership(tables: Tables, limit: int | None = None) -> DataFrame:
-    """Every payment paired with every plan its member holds: p payments and m plans give
-    p x m rows. The pairing is many-to-many on the member, so a member with many of both
-    dominates the output; with ``spark.sql.adaptive.forceOptimizeSkewedJoin``, one of the
-    recommended settings, adaptive execution splits that key's partitions in both joins."""
+def payments_with_membership(tables: Tables, limit: int | None = None, pairs_per_group: int = 1_000_000) -> DataFrame:
+    """Every payment paired with every plan its member holds: p payments and m plans give p x m rows.
+
+    A member with many of both would fill one task with their pairs. Such members' payments are
+    dealt to several groups, each with its own copy of the member's plans.
+    """
     users = tables["users"].select(F.col("id").alias("user_id"), "email")
-    plans = F.broadcast(tables["memberships"].select(F.col("id").alias("membership_id"), "duration_days"))
+    plans = tables["memberships"].select(F.col("id").alias("membership_id"), "duration_days")
     held = tables["user_memberships"].select("user_id", "membership_id").join(plans, "membership_id")
-    out = (
-        _t(tables, "payments")
-        .select("user_id", "amount")
-        .join(users, "user_id")
-        .join(held, "user_id")
-        .select("email", "amount", "duration_days")
-    )
+    paid = _t(tables, "payments").select("user_id", "amount", F.xxhash64("id").alias("_deal"))
+    counts = paid.groupBy("user_id").agg(F.count(F.lit(1)).alias("_paid")).join(held.groupBy("user_id").agg(F.count(F.lit(1)).alias("_held")), "user_id")
+    groups = F.ceil(F.col("_paid") * F.col("_held") / pairs_per_group).cast("int")
+    heavy = counts.select("user_id", groups.alias("_groups")).where("_groups > 1")
+    # No more members than payments and plans in millions: small enough to send to every task.
+    in_groups = lambda df: df.join(F.broadcast(heavy), "user_id", "left").withColumn("_groups", F.coalesce("_groups", F.lit(1)))
+    paid = in_groups(paid).withColumn("_group", F.pmod("_deal", "_groups").cast("int"))
+    held = in_groups(held).withColumn("_group", F.explode(F.sequence(F.lit(0), F.col("_groups") - 1)))
+    out = paid.join(held.join(users, "user_id"), ["user_id", "_group"]).select("email", "amount", "duration_days")
     return _first_rows(out, limit)
 
 

@@ -37,11 +37,15 @@ def _struct(*cols: tuple[str, object, bool]) -> StructType:
 
 @dataclass(frozen=True)
 class RowRule:
-    """A per-row rule; only a FALSE result breaks it, NULL passes."""
+    """A per-row rule on some columns; only a FALSE result breaks it, NULL passes."""
 
     name: str
+    columns: tuple[str, ...]
     check: Callable[[], Column]
 
+    def broken(self) -> Column:
+        return ~F.coalesce(self.check(), F.lit(True))
+
 
 @dataclass(frozen=True)
 class ForeignKey:
@@ -101,14 +105,14 @@ TABLES: dict[str, TableSpec] = {
         TableSpec(
             "rooms",
             _struct(("id", LongType(), False), ("capacity", IntegerType(), False)),
-            row_rules=(RowRule("capacity_positive", lambda: F.col("capacity") > 0),),
+            row_rules=(RowRule("capacity_positive", ("capacity",), lambda: F.col("capacity") > 0),),
         ),
         TableSpec(
             "memberships",
             _struct(("id", LongType(), False), ("duration_days", IntegerType(), False), ("price", MONEY, False)),
             row_rules=(
-                RowRule("duration_positive", lambda: F.col("duration_days") > 0),
-                RowRule("price_not_negative", lambda: F.col("price") >= 0),
+                RowRule("duration_positive", ("duration_days",), lambda: F.col("duration_days") > 0),
+                RowRule("price_not_negative", ("price",), lambda: F.col("price") >= 0),
             ),
         ),
         TableSpec(
@@ -124,7 +128,7 @@ TABLES: dict[str, TableSpec] = {
         TableSpec(
             "loyalty_points",
             _struct(("user_id", LongType(), False), ("points", IntegerType(), True)),
-            row_rules=(RowRule("points_not_negative", lambda: F.col("points") >= 0),),
+            row_rules=(RowRule("points_not_negative", ("points",), lambda: F.col("points") >= 0),),
             defaults={"points": 0},
         ),
         TableSpec(
@@ -149,8 +153,8 @@ TABLES: dict[str, TableSpec] = {
             ),
             max_lengths={"status": 20},
             row_rules=(
-                RowRule("amount_not_negative", lambda: F.col("amount") >= 0),
-                RowRule("status_allowed", _status_allowed(PAYMENT_STATUSES)),
+                RowRule("amount_not_negative", ("amount",), lambda: F.col("amount") >= 0),
+                RowRule("status_allowed", ("status",), _status_allowed(PAYMENT_STATUSES)),
             ),
             defaults={"status": "completed"},
             may_repeat=True,
@@ -164,7 +168,7 @@ TABLES: dict[str, TableSpec] = {
                 ("start_time", TimestampNTZType(), False),
                 ("end_time", TimestampNTZType(), False),
             ),
-            row_rules=(RowRule("end_after_start", lambda: F.col("end_time") > F.col("start_time")),),
+            row_rules=(RowRule("end_after_start", ("start_time", "end_time"), lambda: F.col("end_time") > F.col("start_time")),),
             may_repeat=True,
         ),
         TableSpec(
@@ -176,7 +180,7 @@ TABLES: dict[str, TableSpec] = {
                 ("status", StringType(), True),
             ),
             max_lengths={"status": 20},
-            row_rules=(RowRule("status_allowed", _status_allowed(BOOKING_STATUSES)),),
+            row_rules=(RowRule("status_allowed", ("status",), _status_allowed(BOOKING_STATUSES)),),
             unique=(("user_id", "schedule_id"),),
             defaults={"status": "confirmed"},
             may_repeat=True,
@@ -201,8 +205,8 @@ TABLES: dict[str, TableSpec] = {
                 ("rating", IntegerType(), False),
             ),
             row_rules=(
-                RowRule("rating_1_to_5", lambda: F.col("rating").between(1, 5)),
-                RowRule("coach_or_class", lambda: F.col("coach_id").isNotNull() | F.col("class_id").isNotNull()),
+                RowRule("rating_1_to_5", ("rating",), lambda: F.col("rating").between(1, 5)),
+                RowRule("coach_or_class", ("coach_id", "class_id"), lambda: F.col("coach_id").isNotNull() | F.col("class_id").isNotNull()),
             ),
         ),
         # The remaining tables complete the club database; the generator fills them and the
@@ -220,7 +224,7 @@ TABLES: dict[str, TableSpec] = {
                 ("used_count", IntegerType(), True),
             ),
             max_lengths={"code": 50},
-            row_rules=(RowRule("discount_1_to_100", lambda: F.col("discount_percent").between(1, 100)),),
+            row_rules=(RowRule("discount_1_to_100", ("discount_percent",), lambda: F.col("discount_percent").between(1, 100)),),
             unique=(("code",),),
             defaults={"used_count": 0},
         ),
@@ -241,7 +245,7 @@ TABLES: dict[str, TableSpec] = {
                 ("referred_id", LongType(), False),
                 ("rewarded", BooleanType(), True),
             ),
-            row_rules=(RowRule("no_self_referral", lambda: F.col("referrer_id") != F.col("referred_id")),),
+            row_rules=(RowRule("no_self_referral", ("referrer_id", "referred_id"), lambda: F.col("referrer_id") != F.col("referred_id")),),
             defaults={"rewarded": False},
         ),
         TableSpec(

@@ -1,6 +1,9 @@
 """Bulk appends, upserts, updates and deletes against one-row-at-a-time simulations."""
 
+import random
+
 import pytest
+from pyspark.sql import functions as F
 
 from clubhouse.operators import changes
 from clubhouse.plans import jobs
@@ -293,3 +296,52 @@ def test_delete_by_text_key(spark):
     new, log = changes.delete_rows({"system_settings": settings}, "system_settings", keys)
     assert sorted(r.key for r in new["system_settings"].collect()) == ["B", "a"]
     assert [tuple(r) for r in log.collect()] == [("system_settings", "b", "deleted")]
+
+
+@pytest.mark.parametrize("seed", range(4))
+def test_appends_with_several_unique_keys(spark, seed):
+    """Random batches in which most rows share an id or an email with others."""
+    rng = random.Random(seed)
+    batch = [(i // 2, rng.randrange(25), rng.choice([None, "", *"abcdefghijklmnop"])) for i in range(60)]
+    if seed == 0:  # a rejected row must not block a later one
+        batch = [(1, 1, "x"), (2, 1, "y"), (3, 2, "y")]
+    stored = [(3, "stored"), (4, "a")]
+    columns = "turn int, id long, email string"
+    frame = spark.createDataFrame([(t * 2 + n % 2, i, e) for n, (t, i, e) in enumerate(batch)], columns)
+    existing = spark.createDataFrame(stored, "id long, email string")
+    result = changes.append_rows(frame, "users", {}, existing, "turn")
+    ids_held, emails, expected = {i for i, _ in stored}, {e for _, e in stored}, {}
+    for row in sorted(frame.collect()):
+        reason = "not_null:email" if row.email is None else "unique:email" if row.email in emails else "unique:id" if row.id in ids_held else None
+        expected[row.turn] = reason
+        if reason is None:
+            ids_held.add(row.id)
+            emails.add(row.email)
+    assert {r.turn: r.reason for r in result.report.collect()} == expected
+    assert result.table.count() == len(ids_held)
+
+
+def test_repeated_ids_are_accepted_once(spark):
+    rows = spark.createDataFrame([(7, "a"), (7, "b"), (8, "c"), (8, "c")], "id long, email string")
+    result = changes.append_rows(rows, "users", {})
+    assert sorted(r.id for r in result.accepted.collect()) == [7, 8]
+    assert [r.reason for r in result.rejected.where("id = 7").collect()] == ["unique:id"]
+
+
+def test_update_is_judged_by_changed_columns_only(spark):
+    payments = spark.createDataFrame([(1, 5, -3.0, "failed"), (2, 5, 4.0, "odd")], "id long, user_id long, amount double, status string")
+    new, _ = changes.update_rows(payments, "payments", F.col("id") == 1, {"status": F.lit("completed")})
+    assert {r.id: r.status for r in new.collect()} == {1: "completed", 2: "odd"}
+    new, broken = changes.update_rows(payments, "payments", F.col("id") == 2, {"status": F.lit("still odd")})
+    assert [tuple(r) for r in broken.collect()] == [(2, "status_allowed")] and new.where("status = 'odd'").count() == 1
+
+
+def test_old_faults_of_a_review_do_not_block_a_delete(spark):
+    classes = spark.createDataFrame([(1, 1, 9), (2, 1, 9), (3, 1, 9)], "id long, sport_id long, coach_id long")
+    reviews = spark.createDataFrame([(10, 5, 9, 1, 9), (11, 5, None, 2, 4), (12, 5, 9, 3, None)], "id long, user_id long, coach_id long, class_id long, rating int")
+    keys = spark.createDataFrame([(1,), (2,), (3,)], "key long")
+    new, log = changes.delete_rows({"classes": classes, "reviews": reviews}, "classes", keys)
+    assert {tuple(r) for r in log.collect()} == {
+        ("classes", 1, "deleted"), ("reviews", 10, "set_null:class_id"), ("classes", 2, "blocked"), ("classes", 3, "deleted"), ("reviews", 12, "set_null:class_id"),
+    }
+    assert {r.id: r.class_id for r in new["reviews"].collect()} == {10: None, 11: 2, 12: None}

@@ -252,3 +252,18 @@ def test_a_row_that_clashes_with_a_stored_key_blocks_no_other(spark):
     batch = table(spark, "users", [(1, "f"), (2, "f")])
     report = {(r["id"], r["accepted"]) for r in changes.append_rows(batch, "users", {}, stored).report.collect()}
     assert report == {(1, False), (2, True)}
+
+
+def test_heavy_members_payments_are_dealt_to_groups(spark):
+    payments = [(i, 1 if i < 90 else i % 7, 1.0, "completed") for i in range(120)]
+    plans = [(i, 1 if i < 30 else i % 5, 1 + i % 2) for i in range(50)]
+    tables = {
+        "payments": spark.createDataFrame(payments, "id long, user_id long, amount double, status string"),
+        "users": spark.createDataFrame([(i, f"m{i}") for i in range(7)], "id long, email string"),
+        "user_memberships": spark.createDataFrame(plans, "id long, user_id long, membership_id long"),
+        "memberships": spark.createDataFrame([(1, 30), (2, 60)], "id long, duration_days int"),
+    }
+    expected = sorted((f"m{p[1]}", 30 * h[2]) for p in payments for h in plans if p[1] == h[1])
+    for pairs in (100, 1_000_000):
+        found = reports.payments_with_membership(tables, pairs_per_group=pairs)
+        assert sorted((r.email, r.duration_days) for r in found.collect()) == expected
