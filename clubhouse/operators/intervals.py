@@ -63,7 +63,7 @@ def overlapping_pairs(
     )
 
 
-def merge_intervals(
+def stays(
     df: DataFrame,
     group: str,
     id_col: str = "id",
@@ -71,11 +71,11 @@ def merge_intervals(
     end: str = "end_time",
     buckets: int | None = None,
 ) -> DataFrame:
-    """Merge each group's intervals that overlap or touch (closed intervals) into spans.
+    """The intervals with ``_span``, the start of the stay that each belongs to.
 
-    Output ``(group, span_start, span_end, members)``. An interval opens a new span when
-    it starts after every earlier interval of its group has ended; its span start is
-    then the latest such opening at or before it. Both steps are running maxima along
+    Intervals of one group that overlap or touch (closed intervals) make up a stay. An interval
+    opens a new one when it starts after every earlier interval of its group has ended; its
+    stay is then the latest such opening at or before it. Both steps are running maxima along
     (start, end, id) within the group, computed in value-range buckets so that a group
     holding a large share of all rows is still spread over many tasks.
     """
@@ -86,8 +86,19 @@ def merge_intervals(
         "_open",
         F.when(F.col("_prev_end").isNull() | (F.col(start) > F.col("_prev_end")), F.col(start)),
     )
-    spans = prefix_aggregate(opens, order, F.col("_open"), "_span", "max", inclusive=True, partition_by=[group])
-    return spans.groupBy(group, "_span").agg(
+    return prefix_aggregate(opens, order, F.col("_open"), "_span", "max", inclusive=True, partition_by=[group])
+
+
+def merge_intervals(
+    df: DataFrame,
+    group: str,
+    id_col: str = "id",
+    start: str = "start_time",
+    end: str = "end_time",
+    buckets: int | None = None,
+) -> DataFrame:
+    """Merge each group's :func:`stays` into ``(group, span_start, span_end, members)``."""
+    return stays(df, group, id_col, start, end, buckets).groupBy(group, "_span").agg(
         F.min(start).alias("span_start"),
         F.max(end).alias("span_end"),
         F.count(F.lit(1)).alias("members"),

@@ -9,11 +9,13 @@ order within a member runs through :mod:`clubhouse.operators.ordered`.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clubhouse.functions.columns import epoch_micros
+from clubhouse.operators.intervals import merge_intervals
 from clubhouse.operators.ordered import prefix_aggregate
 from clubhouse.plans.activity import normalised_email
 from clubhouse.session import work_root
@@ -236,3 +238,44 @@ def merged_account_profile(accounts: DataFrame, merged: Tables) -> DataFrame:
         profile = profile.join(held, "kept_id", "left")
     points = merged["loyalty_points"].select(F.col("user_id").alias("kept_id"), F.col("points").cast("long").alias("points"))
     return profile.join(points, "kept_id", "left").fillna(0, list(counted))
+
+
+PLAN_SURVIVAL_SQL = """
+WITH plans AS (
+  SELECT id, user_id, started_at, ended_at FROM user_memberships WHERE ended_at >= started_at AND started_at <= DATE '2025-07-01'),
+marked AS (
+  SELECT *, COALESCE(started_at > MAX(ended_at) OVER (PARTITION BY user_id ORDER BY started_at, ended_at, id
+    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), TRUE) AS opens FROM plans),
+numbered AS (
+  SELECT *, SUM(opens::INT) OVER (PARTITION BY user_id ORDER BY started_at, ended_at, id ROWS UNBOUNDED PRECEDING) AS stay FROM marked),
+stays AS (
+  SELECT MAX(ended_at) <= DATE '2025-07-01' AS over, LEAST(MAX(ended_at), DATE '2025-07-01') - MIN(started_at) AS days
+  FROM numbered GROUP BY user_id, stay),
+lengths AS (
+  SELECT days, COUNT(*) AS stays, COUNT(*) FILTER (WHERE over) AS ended FROM stays GROUP BY days),
+exposed AS (
+  SELECT days, ended, SUM(stays) OVER (ORDER BY days DESC)::BIGINT AS at_risk FROM lengths)
+SELECT days::INT AS days, at_risk, ended, PRODUCT(1 - ended / at_risk) OVER (ORDER BY days) AS remaining FROM exposed WHERE ended > 0
+"""
+
+
+def plan_survival(tables: Tables, as_of: date = date(2025, 7, 1)) -> DataFrame:
+    """How long members keep renewing, by the product-limit estimate.
+
+    A member's plans that share a day make up a stay, directly or through others. A stay that runs
+    beyond ``as_of`` has no known length: it counts as at risk up to its present one and never as
+    ended. One row per length in days at which stays ended: ``days``, ``at_risk`` (stays of at least
+    that length), ``ended`` and ``remaining``, the estimated share that lasts longer. Plans
+    that end before they start or start after ``as_of`` are left out.
+    """
+    today = F.lit(as_of)
+    plans = tables["user_memberships"].where((F.col("ended_at") >= F.col("started_at")) & (F.col("started_at") <= today))
+    stays = merge_intervals(plans, "user_id", "id", "started_at", "ended_at")
+    lengths = stays.select(
+        F.date_diff(F.least("span_end", today), "span_start").alias("days"), (F.col("span_end") <= today).alias("over")
+    ).groupBy("days").agg(F.count(F.lit(1)).alias("stays"), F.count_if("over").alias("ended"))
+    # One row per length in days, a few thousand for any number of members: one task orders them all.
+    at_risk = F.sum("stays").over(Window.orderBy(F.desc("days"))).alias("at_risk")
+    exposed = lengths.select("days", at_risk, "ended").where("ended > 0")
+    remaining = F.product(1 - F.col("ended") / F.col("at_risk")).over(Window.orderBy("days"))
+    return exposed.withColumn("remaining", remaining)

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clubhouse.operators import changes, quality
-from clubhouse.plans import accounts, activity, reports
+from clubhouse.plans import accounts, activity, loading, reports, rooms
 from clubhouse.plans.generate import init_club_dataset as _init_dataset
 from clubhouse.schema import CLUB_TABLES, TABLES
 from clubhouse.session import new_output_dir, run_concurrently
@@ -108,6 +108,7 @@ unpaid_plans = on_tables(accounts.unpaid_plans, ["user_memberships", "membership
 visits_without_plan = on_tables(accounts.visits_without_plan, ["attendance_logs", "user_memberships"])
 booking_attendance = on_tables(accounts.booking_attendance, ["bookings", "schedules", "attendance_logs"])
 referral_origins = on_tables(accounts.referral_origins, ["referrals"])
+plan_survival = on_tables(accounts.plan_survival, ["user_memberships"])
 
 check_not_null = on_tables(quality.check_not_null, CLUB_TABLES)
 check_types = on_tables(quality.check_types, ["users", "sports", "bookings", "payments"])
@@ -253,6 +254,27 @@ def merge_duplicate_members(spark: SparkSession, root: str) -> DataFrame:
     return accounts.merged_account_profile(shared, load_tables(spark, f"{out}/tables", list(tables)))
 
 
+def room_reassignment(spark: SparkSession, root: str) -> DataFrame:
+    """Move sessions out of double-booked rooms; write the changed schedules table and return
+    ``(id, room_id, new_room_id)`` per session that must move."""
+    tables = load_tables(spark, root, ["schedules", "rooms", "bookings"])
+    out = new_output_dir(spark, "room_reassignment")
+    moves_path = f"{out}/moves.parquet"
+    rooms.reassign_rooms(tables).write.parquet(moves_path)
+    moves = spark.read.parquet(moves_path)
+    schedules = distinct_rows(tables["schedules"], "schedules")
+    new = schedules.join(moves.select("id", "new_room_id"), "id", "left")
+    new = new.withColumn("room_id", F.coalesce("new_room_id", "room_id")).select(*schedules.columns)
+    new.write.parquet(table_path(out, "schedules"))
+    return moves
+
+
+def prepare_database_load(spark: SparkSession, root: str) -> DataFrame:
+    """:func:`clubhouse.plans.loading.prepare_load` of the club's tables into a new folder."""
+    tables = load_tables(spark, root, loading.LOADED_TABLES)
+    return loading.prepare_load(tables, new_output_dir(spark, "prepare_database_load"))
+
+
 # --- deletes ---------------------------------------------------------------------------------
 
 

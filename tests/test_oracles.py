@@ -53,6 +53,7 @@ CASES = {
     "booking_attendance": (jobs.booking_attendance, accounts.BOOKING_ATTENDANCE_SQL),
     "referral_origins": (jobs.referral_origins, accounts.REFERRAL_ORIGINS_SQL),
     "merge_duplicate_members": (jobs.merge_duplicate_members, accounts.MERGE_DUPLICATE_MEMBERS_SQL),
+    "plan_survival": (jobs.plan_survival, accounts.PLAN_SURVIVAL_SQL),
     "table_row_counts": (jobs.table_row_counts, tables.TABLE_ROW_COUNTS_SQL),
     "check_not_null": (jobs.check_not_null, quality.CHECK_NOT_NULL_SQL),
     "check_types": (jobs.check_types, quality.CHECK_TYPES_SQL),
