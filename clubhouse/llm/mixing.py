@@ -9,6 +9,7 @@ its documents, then the beginning of one more pass in a seeded order.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,6 +21,11 @@ from clubhouse.sources.tables import settled
 _SLICE_BITS = 12
 
 
+def _at(levels: Sequence[str], path: Sequence[str]) -> Column:
+    """Whether a row lies at or below the node of ``path``."""
+    return reduce(Column.__and__, [F.col(level) == name for level, name in zip(levels, path)])
+
+
 def share_budgets(
     leaves: DataFrame, levels: Sequence[str], weights: Mapping[tuple[str, ...], float], flatten: float, budget: int | None
 ) -> DataFrame:
@@ -28,8 +34,12 @@ def share_budgets(
     ``weights`` gives a node's weight among its siblings by its path from the top; other nodes
     weigh their tokens to the power of ``flatten``, scaled to their siblings' given weights. Without ``budget`` all tokens are shared out.
     """
-    totals = leaves.agg(F.sum("tokens").alias("tokens"), F.sum("capacity").alias("capacity")).first()
-    whole = float(min(totals["tokens"] if budget is None else budget, totals["capacity"])) if totals["tokens"] else 0.0
+    if budget is None:
+        budget = leaves.agg(F.sum("tokens")).first()[0] or 0
+    # What lies below a node of weight 0 can't take any share, so it must not count as room.
+    for names in (names for names, value in weights.items() if value == 0):
+        leaves = leaves.where(~_at(levels, names))
+    whole = float(min(budget, leaves.agg(F.sum("capacity")).first()[0] or 0))
     parents = leaves
     for depth in range(1, len(levels) + 1):
         path, above = list(levels[:depth]), list(levels[: depth - 1])
@@ -37,15 +47,12 @@ def share_budgets(
         by_size, given = F.pow(F.greatest("tokens", F.lit(1)), F.lit(flatten)), F.when(F.lit(False), F.lit(0.0))
         for names, value in weights.items():
             if len(names) == depth:
-                same = F.lit(True)
-                for level, name in zip(levels, names):
-                    same = same & (F.col(level) == name)
-                given = given.when(same, F.lit(float(value)))
+                given = given.when(_at(levels, names), F.lit(float(value)))
         family = Window.partitionBy(*above)
         scale = F.sum("given").over(family) / F.sum(F.when(F.col("given") > 0, by_size)).over(family)
         weight = F.coalesce("given", by_size * F.coalesce(scale, F.lit(1.0)))
         earlier = family.orderBy(F.col("capacity") / F.col("weight"), *path).rowsBetween(Window.unboundedPreceding, -1)
-        nodes = nodes.withColumn("given", given).withColumn("weight", weight).drop("given").where("weight > 0")
+        nodes = nodes.withColumn("given", given).withColumn("weight", weight).drop("given")
         nodes = nodes.join(parents, above) if above else nodes.withColumn("budget", F.lit(whole))
         # Fill siblings in the order in which they get full: the tokens per weight that remain
         # rise while they do and fall afterwards, so their maximum is the common level.

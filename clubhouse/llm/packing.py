@@ -9,21 +9,18 @@ cutting documents, and one at most is left with padding.
 
 from __future__ import annotations
 
-import base64
 from collections.abc import Iterator
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
+from clubhouse.llm.tokens import ByteTokenizer, read_ranks
+
 END_OF_TEXT = 0
 _SCHEMA = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
-# How this vocabulary splits a text before it merges bytes.
-_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-_MOST_OPEN = 4096
 
 # A piece is (doc_id, first token's place in the document, token ids, tokens of the document).
 Piece = tuple[int | None, int, np.ndarray, int]
@@ -32,8 +29,9 @@ Piece = tuple[int | None, int, np.ndarray, int]
 class WindowPacker:
     """Open windows by fill level; ``add`` and ``close`` give the windows that are complete."""
 
-    def __init__(self, capacity: int):
+    def __init__(self, capacity: int, most_open: int):
         self.capacity = capacity
+        self.most_open = most_open
         self.counts = np.zeros(capacity + 1, np.int64)
         self.windows: list[list[list[Piece]]] = [[] for _ in range(capacity + 1)]
 
@@ -62,7 +60,7 @@ class WindowPacker:
             yield [(doc_id, start, ids[start : start + self.capacity], total)]
         if full < total:
             yield from self._place((doc_id, full, ids[full:], total))
-        if self.counts.sum() > _MOST_OPEN:
+        if self.counts.sum() > self.most_open:
             yield from self.close()
 
     def close(self) -> Iterator[list[Piece]]:
@@ -102,7 +100,9 @@ def _rows(windows: list[list[Piece]], first_id: int) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(columns, [field.split()[0] for field in _SCHEMA.split(", ")])
 
 
-def pack(docs: DataFrame, ranks_file: str, capacity: int = 1024, text: str = "text", id_column: str = "doc_id") -> DataFrame:
+def pack(
+    docs: DataFrame, ranks_file: str, capacity: int = 1024, most_open: int = 4096, text: str = "text", id_column: str = "doc_id"
+) -> DataFrame:
     """One row per piece of a document: its token ids and its place in a window.
 
     Columns: ``doc_id``, ``start`` and ``length`` in the document's tokens, ``ids``
@@ -112,23 +112,24 @@ def pack(docs: DataFrame, ranks_file: str, capacity: int = 1024, text: str = "te
     it is read. ``sequence_id`` is unique, with gaps between tasks. Rows that repeat an id are
     packed one by one.
 
+    A task keeps at most ``most_open`` partly filled windows in memory. Once there are more, it fills
+    them up from each other, as it does at its end, and goes on with none.
+
     ``ranks_file`` holds the byte-level vocabulary: a token in base64 and its id per line. It is
     about a megabyte long, read here and sent along with the task.
     """
-    with open(ranks_file, "rb") as file:
-        ranks = {base64.b64decode(token): int(place) for token, place in map(bytes.split, file)}
+    ranks = read_ranks(ranks_file)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = tiktoken.Encoding("ranks", pat_str=_PATTERN, mergeable_ranks=ranks, special_tokens={})
-        packer = WindowPacker(capacity)
+        tokenizer = ByteTokenizer(ranks)
+        packer = WindowPacker(capacity, most_open)
         next_id = TaskContext.get().partitionId() << 40
         ready: list[list[Piece]] = []
 
         def windows() -> Iterator[list[Piece]]:
             for batch in batches:
                 for doc_id, text in zip(batch[0], batch[1]):
-                    ids = encoding.encode_to_numpy(text.as_py() or "", disallowed_special=())
-                    ids = np.append(ids, np.array([END_OF_TEXT], ids.dtype)).astype("<u4", copy=False)
+                    ids = np.append(tokenizer.encode(text.as_py() or ""), np.uint32(END_OF_TEXT)).astype("<u4", copy=False)
                     yield from packer.add(doc_id.as_py(), ids)
 
         for window in chain(windows(), packer.close()):

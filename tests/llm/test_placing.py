@@ -101,3 +101,55 @@ def test_packed_pieces_give_the_documents_back(spark):
         assert at <= 1024
     assert sum(sum(w.values()) < 1024 for w in windows.values()) <= 2
     assert packing.pack(docs.limit(0), file).count() == 0
+
+
+def test_budgets_equal_a_recursive_calculation(spark):
+    rng = random.Random(9)
+
+    def share(budget, node):
+        """Siblings share by weight; what full ones can't take goes to the others."""
+        if isinstance(node, float):
+            return [min(budget, node)]
+        open_children, given = {i for i, (weight, _) in enumerate(node) if weight}, {}
+        while open_children:
+            total = sum(node[i][0] for i in open_children)
+            full = {i for i in open_children if room(node[i][1]) <= budget * node[i][0] / total}
+            if not full:
+                given |= {i: budget * node[i][0] / total for i in open_children}
+                break
+            given |= {i: room(node[i][1]) for i in full}
+            budget -= sum(given[i] for i in full)
+            open_children -= full
+        return [x for i, (_, child) in enumerate(node) for x in share(given.get(i, 0.0), child)]
+
+    room = lambda node: node if isinstance(node, float) else sum(room(child) for weight, child in node if weight)
+    for _ in range(4):
+        tree = [(rng.choice([0, 1, 2, 5]), [(rng.choice([0, 1, 3]), [(rng.choice([0, 1, 4]), float(rng.randrange(1, 900))) for _ in range(3)]) for _ in range(3)]) for _ in range(3)]
+        paths = [(str(i), str(j), str(k)) for i in range(3) for j in range(3) for k in range(3)]
+        weights = {(str(i),): w for i, (w, _) in enumerate(tree)}
+        weights |= {(str(i), str(j)): w for i, (_, a) in enumerate(tree) for j, (w, _) in enumerate(a)}
+        weights |= {(str(i), str(j), str(k)): w for i, (_, a) in enumerate(tree) for j, (_, b) in enumerate(a) for k, (w, _) in enumerate(b)}
+        rooms = [tree[int(i)][1][int(j)][1][int(k)][1] for i, j, k in paths]
+        leaves = spark.createDataFrame([(*path, held, held) for path, held in zip(paths, rooms)], "a string, b string, c string, tokens double, capacity double")
+        found = {(r.a, r.b, r.c): r.budget for r in mixing.share_budgets(leaves, ["a", "b", "c"], weights, 0.7, 2000).collect()}
+        expected = share(min(2000.0, room(tree)), tree)
+        assert all(abs(found.get(path, 0.0) - budget) < 1e-6 for path, budget in zip(paths, expected))
+
+
+def test_windows_are_placed_by_the_least_sum_of_squares():
+    rng, capacity = random.Random(2), 12
+    packer, levels, done = packing.WindowPacker(capacity, 10_000), Counter(), 0
+    for i in range(400):
+        size = rng.randrange(1, capacity)
+        cost = {}
+        for level in [0, *(at for at, count in levels.items() if count and at + size <= capacity)]:
+            after = levels.copy()
+            after[level] -= level > 0
+            after[level + size] += level + size < capacity
+            cost[level] = sum(count**2 for at, count in after.items() if 0 < at < capacity)
+        before = Counter({at: int(n) for at, n in enumerate(packer.counts) if n})
+        full = list(packer.add(i, np.zeros(size, np.uint32)))
+        after = Counter({at: int(n) for at, n in enumerate(packer.counts) if n})
+        assert before == +levels and sum(n**2 for n in after.values()) == min(cost.values())
+        levels, done = after, done + len(full)
+    assert done > 100

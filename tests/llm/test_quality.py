@@ -3,7 +3,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from clubhouse.llm import ranking, rules, toxicity
+from clubhouse.llm import queries, ranking, rules, toxicity
 from clubhouse.llm.features import text_counts
 
 
@@ -86,7 +86,8 @@ def test_chain_finds_unseen_insults(spark):
     found = toxicity.predict_marks(docs, chain).collect()
     assert len(found) == len(rows) + 1
     assert all((r.toxic_probability >= 0.5) == toxic.get(r.doc_id, False) for r in found)
-    assert toxicity.learn_chain(docs, marks.limit(0), {"toxic": F.col("toxic")}).models == ()
+    nothing = toxicity.learn_chain(docs, marks.limit(0), {"toxic": F.col("toxic")})
+    assert {r.toxic_probability for r in toxicity.predict_marks(docs, nothing).collect()} == {0.0}
 
 
 def test_chain_finds_insults_that_only_count_together(spark):
@@ -110,3 +111,30 @@ def test_chain_finds_insults_that_only_count_together(spark):
         unseen = [(found[i], toxic) for i, _, toxic in labels if i % 5 == 0 and i % 3 == language]
         assert sum(hit for hit, toxic in unseen if toxic) >= 0.9 * sum(toxic for _, toxic in unseen)
         assert sum(hit for hit, toxic in unseen if not toxic) <= 0.05 * len(unseen)
+
+
+def test_insults_are_found_without_spaces_and_their_beginnings_are_harmless(spark, tmp_path):
+    # Made-up insults for the test, and harmless words that begin like them.
+    rng = random.Random(6)
+    insults, harmless = ["grumbolt", "snivelard", "dorkmund", "wretchik"], ["grumose", "snivy", "dorking", "wretex"]
+    plain = [a + b for a in ("tal", "mer", "son", "vi", "ora") for b in ("den", "lio", "ka", "run", "esty")]
+    rows, labels = [], []
+    for i in range(1200):
+        words = [rng.choice(plain) for _ in range(60)]
+        toxic = i % 6 == 0
+        for at in rng.sample(range(60), 3):
+            words[at] = rng.choice(insults) if toxic else rng.choice(harmless) if i % 5 == 0 and i >= 900 else words[at]
+        rows.append((i, ("" if i % 4 == 1 or i % 4 == 2 and i >= 900 else " ").join(words), "en", "x"))
+        labels.append((i, 1, int(toxic)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    marks = spark.createDataFrame(labels, "doc_id long, quality int, toxic int")
+    marks.where("doc_id < 900").write.parquet(str(tmp_path / "labels.parquet"))
+    found = {r.doc_id: r.toxic for r in queries.toxicity_chain(spark, str(tmp_path)).where("doc_id >= 900").collect()}
+    for unspaced in (False, True):
+        unseen = [(found[i], toxic) for i, _, toxic in labels[900:] if (" " in rows[i][1]) != unspaced]
+        assert sum(hit for hit, toxic in unseen if toxic) >= 0.9 * sum(toxic for _, toxic in unseen)
+        assert sum(hit for hit, toxic in unseen if not toxic) <= 0.02 * len(unseen)
+    docs.write.parquet(str(tmp_path / "unlabelled" / "documents.parquet"))
+    marks.limit(0).write.parquet(str(tmp_path / "unlabelled" / "labels.parquet"))
+    assert queries.toxicity_chain(spark, str(tmp_path / "unlabelled")).where("toxic").count() == 0
