@@ -2,10 +2,14 @@
 
 A page's block elements form a tree. Each node has a density: characters per tag, raised for
 plain text and lowered for link text. The subtree whose children have the largest sum of
-densities is the heart of the main text. If it lies in an article element, that is the main text;
-otherwise everything around it belongs to it too, except parts that are mostly links. Menus, adverts, forms and other parts that their
-element, role or class names as such never count. A name alone does not drop an element that
-holds the page's only article or most of its text, nor headings and paragraphs.
+densities is the heart of the main text. If it lies in an article element, that is the main text.
+Otherwise parts around it and inside it belong to it if they are as dense as the thinnest node
+between it and the body. Paragraphs, parts with several of them and the headings of what stays
+belong to it too; parts that are mostly links never do.
+
+Menus, adverts, forms and other parts that their element, role or class names as such never
+count. A name alone does not drop an element that holds the page's only article or most of its
+text, nor headings and paragraphs. Of an article's own header, the headings count.
 """
 
 from __future__ import annotations
@@ -24,7 +28,7 @@ _INLINE = set(
     "span strike strong sub sup time tt u var wbr".split()
 )
 _DROPPED = set(
-    "aside audio button canvas datalist dialog embed footer form head header iframe input map menu nav noscript object "
+    "aside audio button canvas datalist dialog embed footer form head iframe input map menu nav noscript object "
     "script select style svg template textarea title video".split()
 )
 _DROPPED_ROLES = set("alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search".split())
@@ -40,7 +44,10 @@ _NEUTRAL_WORDS = set(
 )
 _COMMENT_NAMES = {"comment", "comments", "disqus"}
 _DROPPED_WHOLE_NAMES = set("footer header masthead page-footer page-header site-footer site-header".split())
-_KEPT = {"html", "body", "main", "article", "p", "h1", "h2", "h3", "h4", "h5", "h6"}
+_HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+_PROSE = {"p", "blockquote", "pre", "figure"}
+_KEPT = {"html", "body", "main", "article", "p", *_HEADINGS}
+_COUNTS = ("chars", "link_chars", "head_chars", "tags", "link_tags", "paragraphs")
 # Elements that end by the start of another one.
 _ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 _HEAD_PARTS = set("base basefont bgsound head link meta noframes noscript script style template title".split())
@@ -55,16 +62,29 @@ def _names_extra(name: str) -> bool:
 
 
 class _Node:
-    __slots__ = ("tag", "parent", "children", "first", "last", "chars", "link_chars", "tags", "link_tags", "density", "extra")
+    __slots__ = ("tag", "parent", "children", "first", "last", *_COUNTS, "density", "extra")
 
     def __init__(self, tag: str, parent: _Node | None, first: int):
         self.tag, self.parent, self.first, self.last = tag, parent, first, first
         self.children: list[_Node] = []
-        self.chars = self.link_chars = self.link_tags = 0
-        self.tags = 1
+        self.chars = self.link_chars = self.head_chars = self.link_tags = 0
+        self.tags, self.paragraphs = 1, int(tag in _PROSE)
         self.density = 0.0
         self.extra: set[str] = set()  # names that mark it as a part beside the article
 
+    def add(self, other: _Node, times: int = 1) -> None:
+        for count in _COUNTS:
+            setattr(self, count, getattr(self, count) + times * getattr(other, count))
+
+    def remove(self, child: _Node, page: _Page) -> None:
+        """Take ``child`` out of the tree, with its blocks."""
+        self.children.remove(child)
+        page.blocks[child.first : child.last] = [[] for _ in range(child.first, child.last)]
+        above: _Node | None = self
+        while above:
+            above.add(child, -1)
+            above = above.parent
+
 
 class _Page(HTMLParser):
     """Blocks of text in page order, and the tree of block elements over them."""
@@ -76,13 +96,13 @@ class _Page(HTMLParser):
         self.root = self.node = _Node("html", None, 0)
         self.open: list[tuple[str, bool]] = []  # tag, and whether it made a node
         self.dropped_at: int | None = None  # depth of the element that hides what follows
-        self.links = 0
+        self.links = self.headers = self.headings = 0
 
     def parse_marked_section(self, i: int, report: int = 1) -> int:
         return self.parse_bogus_comment(i, report)
 
     def _hides(self, tag: str, attributes: dict[str, str | None]) -> bool:
-        if tag in _DROPPED:
+        if tag in _DROPPED or tag == "header" and not any(name == "article" for name, _ in self.open):
             return True
         hidden = "hidden" in attributes or attributes.get("aria-hidden") == "true" or attributes.get("role") in _DROPPED_ROLES
         return hidden and tag not in ("html", "body", "main", "article")
@@ -101,12 +121,13 @@ class _Page(HTMLParser):
                     self.dropped_at = None
                 continue
             self.links -= tag == "a"
+            self.headers -= tag == "header"
+            self.headings -= tag in _HEADINGS
             if made_node:
                 node, self.node = self.node, self.node.parent
                 self._new_block()
                 node.last = len(self.blocks) - 1
-                for count in ("chars", "link_chars", "tags", "link_tags"):
-                    setattr(self.node, count, getattr(self.node, count) + getattr(node, count))
+                self.node.add(node)
 
     def _end_open(self, tags: set[str], stops: set[str]) -> None:
         for depth in range(len(self.open) - 1, -1, -1):
@@ -159,6 +180,8 @@ class _Page(HTMLParser):
                 self.node.children.append(child)
                 self.node = child
                 self.open.append((tag, True))
+                self.headers += tag == "header"
+                self.headings += tag in _HEADINGS
                 return
         if tag not in _VOID:
             self.open.append((tag, False))
@@ -174,10 +197,11 @@ class _Page(HTMLParser):
     def handle_data(self, data: str) -> None:
         if not data.isspace():
             self._end_head(False)
-        if self.dropped_at is None:
+        if self.dropped_at is None and (self.headings or not self.headers):
             self.blocks[-1].append(data)
             size = len(data) if not data.isspace() else 0
             self.node.chars += size
+            self.node.head_chars += size if self.headings else 0
             # A linked title is still a title.
             linked = size if self.links > 0 and self.node.tag not in ("h1", "h2") else 0
             self.node.link_chars += linked
@@ -213,13 +237,7 @@ def _drop_extras(page: _Page) -> None:
             if not child.extra or most and inside or id(child) in holders and not comments:
                 left.append(child)
                 continue
-            node.children.remove(child)
-            page.blocks[child.first : child.last] = [[] for _ in range(child.first, child.last)]
-            above: _Node | None = node
-            while above:
-                for count in ("chars", "link_chars", "tags", "link_tags"):
-                    setattr(above, count, getattr(above, count) - getattr(child, count))
-                above = above.parent
+            node.remove(child, page)
 
 
 def _density(node: _Node, link_share: float) -> float:
@@ -230,19 +248,48 @@ def _density(node: _Node, link_share: float) -> float:
     return max(0.0, node.chars / node.tags * log(max(node.chars / links * node.tags / max(node.link_tags, 1), 1)) / log(base))
 
 
-def _around(page: _Page, path: list[_Node]) -> list[int]:
-    """The blocks of ``path``'s first node and of all around it up to the last one, without parts that are mostly links."""
-    on_path, left_out, own = set(map(id, path)), set(), set(range(len(page.blocks)))
-    own.difference_update(range(path[0].first, path[0].last))
-    for node in path[1:]:
-        for child in node.children:
-            if id(child) not in on_path:
-                own.difference_update(range(child.first, child.last))
-                if 2 * child.link_chars > child.chars:
-                    left_out.update(range(child.first, child.last))
-    if len(path) > 1:  # text that stands between the parts
-        left_out.update(i for i in own if 2 * page.block_links[i] > sum(len(part) for part in page.blocks[i] if not part.isspace()))
-    return [i for i in range(len(page.blocks)) if i not in left_out]
+def _measure(nodes: list[_Node]) -> dict[int, float]:
+    """Set all densities; returns each node's sum of its children's, or its own if it has none."""
+    link_share = nodes[0].link_chars / max(nodes[0].chars, 1)
+    for node in nodes:
+        node.density = _density(node, link_share)
+    return {id(n): sum(c.density for c in n.children) if n.children else n.density for n in nodes}
+
+
+def _drop_thin_parts(page: _Page, heart: _Node) -> None:
+    """Take parts out of ``heart`` and out of all that holds it if they are mostly links or too thin.
+
+    The bound is the least density between ``heart`` and the body. It rises as parts go, so
+    this is repeated until all that are left are dense enough.
+    """
+    path = [heart]
+    while path[-1].parent:
+        path.append(path[-1].parent)
+    on_path = set(map(id, path))
+    for node in path:
+        for child in list(node.children):
+            if id(child) not in on_path and 2 * child.link_chars > child.chars:
+                node.remove(child, page)
+    removed = True
+    while removed:
+        removed = False
+        _measure(page.nodes())
+        least = min(node.density for node in path)
+        for node in path:
+            sizes: dict[str, int] = {}
+            for child in node.children:
+                sizes[child.tag] = sizes.get(child.tag, 0) + child.chars
+            # Where most of the heart stands in elements of one kind, these are its paragraphs.
+            prose = _PROSE | {tag for tag, size in sizes.items() if 2 * size > sum(sizes.values()) and node is heart}
+            headed = False  # whether the part that follows stays
+            for child in reversed(list(node.children)):
+                if child.head_chars == child.chars > 0:
+                    stays = headed
+                else:
+                    stays = headed = id(child) in on_path or child.tag in prose or child.paragraphs > 1 or child.density >= least
+                if not stays:
+                    node.remove(child, page)
+                    removed = True
 
 
 def main_text(html: str | None) -> str:
@@ -253,20 +300,15 @@ def main_text(html: str | None) -> str:
     page._end_before(0)
     _drop_extras(page)
     nodes = page.nodes()
-    link_share = page.root.link_chars / max(page.root.chars, 1)
-    for node in nodes:
-        node.density = _density(node, link_share)
-    # A node without child blocks has its own text as its one part.
-    total = {id(n): sum(c.density for c in n.children) if n.children else n.density for n in nodes}
-    best = max(nodes, key=lambda n: total[id(n)])
-    path = [best]
-    while path[-1].parent:
-        path.append(path[-1].parent)
-    article = next((n for n in path if n.tag == "article"), None)
+    total = _measure(nodes)
+    heart = article = max(nodes, key=lambda n: total[id(n)])
+    while article and article.tag != "article":
+        article = article.parent
     if article:
         kept = range(article.first, max(article.last, article.first + 1))
     else:
-        kept = _around(page, path)
+        _drop_thin_parts(page, heart)
+        kept = [i for i, parts in enumerate(page.blocks) if 2 * page.block_links[i] <= sum(len(part) for part in parts if not part.isspace())]
     texts = [" ".join("".join(page.blocks[i]).split()) for i in kept]
     return "\n".join(filter(None, texts))
 

@@ -1,3 +1,4 @@
+from clubhouse.llm import html_text
 from clubhouse.llm.html_text import main_text, page_texts
 
 LONG = "many words of the article " * 12
@@ -52,3 +53,29 @@ def test_odd_pages(spark):
     found = {r.page_id: r.text for r in page_texts(pages).collect()}
     assert found == {0: "", 1: "", 2: "plain", 3: "a", 4: "a\nb", 5: "c<", 6: "a\nbc", 7: "deep", 8: "1\n2", None: "x"}
     assert page_texts(pages.limit(0)).count() == 0
+
+
+def test_unnamed_adverts_and_footers_go(monkeypatch):
+    # No element has a class, an id or a telling tag: only the density tells them apart.
+    menu = "".join(f"<li><a href='/{i}'>other page {i}</a></li>" for i in range(9))
+    text = "".join(f"<p>{i} {LONG}</p>" for i in range(4)) + "<p>Short.</p><h2>Later</h2>" + f"<p>{LONG}x</p>"
+    lines = [*(f"{i} {LONG}".strip() for i in range(4)), "Short.", "Later", f"{LONG}x"]
+    advert, footer = "<div>Win a free prize today.</div>", "<div>All rights reserved.</div>"
+    for page in (
+        f"{advert}<h1>Title</h1><div>{text}</div>{footer}",
+        f"<ul>{menu}</ul>{advert}<div><h1>Title</h1>{text}</div>{footer}<h3>More pages</h3><ul>{menu}</ul>",
+        f"<h1>Title</h1>{text}{advert}{footer}",
+        f"<div><div>{advert}</div><div><h1>Title</h1><div>{text}</div></div></div><h3>About</h3>{footer}",
+    ):
+        assert main_text(f"<body>{page}</body>").split("\n") == ["Title", *lines]
+    # A long list of short entries has more text than the article, but far less in each tag.
+    entries = "".join(f"<div><b>{i}</b> <i>user</i> <u>wrote</u> <s>a</s> <b>word</b></div>" for i in range(150))
+    page = f"<body><div>{entries}</div><div>{text}</div></body>"
+    assert main_text(page).split("\n") == lines
+    monkeypatch.setattr(html_text, "_density", lambda node, link_share: float(node.chars))
+    assert main_text(page).split("\n") != lines
+
+
+def test_headings_in_the_header_of_an_article():
+    header = "<header><h1>The title</h1><p>By somebody</p><h2>Its <i>second</i> line</h2></header>"
+    assert main_text(f"<body><header><h1>Site</h1></header><article>{header}<p>{LONG}</p></article>") == f"The title\nIts second line\n{LONG.strip()}"
