@@ -242,6 +242,13 @@ def near_duplicates(
     prints = settled(
         docs.select(F.col(id_column).alias("doc_id"), fingerprint(F.col(text), shingle_words).alias("print")), "simhash"
     )
+    return prints.join(print_groups(prints, max_bits, shard_size), "print").select(
+        "doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id", "group_print"
+    )
+
+
+def print_groups(prints: DataFrame, max_bits: int, shard_size: int) -> DataFrame:
+    """``print``, ``component_id``, ``group_print`` of every distinct ``print`` of rows (``doc_id``, ``print``)."""
     classes = settled(prints.groupBy("print").agg(F.min("doc_id").alias("first_id")), "simhash-classes")
     roots = connected(print_links(classes.select("print"), max_bits, shard_size))
     # A root links to no smaller print, so it stands in ``roots`` only as a root.
@@ -252,25 +259,22 @@ def near_duplicates(
         F.coalesce("component_id", "first_id").alias("component_id"),
         F.coalesce("root", "print").alias("group_print"),
     )
-    return prints.join(settled(groups, "simhash-groups"), "print").select(
-        "doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id", "group_print"
-    )
+    return settled(groups, "simhash-groups")
 
 
 def keep_one_of_each_group(
-    docs: DataFrame, text: str = "text", id_column: str = "doc_id", shingle_words: int = 3, max_bits: int = 3
+    docs: DataFrame, text: str = "text", id_column: str = "doc_id", shingle_words: int = 3, max_bits: int = 3,
+    shard_size: int = 4096,
 ) -> DataFrame:
     """``docs`` with one row of each near-duplicate group: the one with the smallest id.
 
     Of rows that repeat an id inside a group one stays, as does one row of a group whose ids
     are all null. Columns stay as they are.
     """
-    groups = near_duplicates(docs, text, id_column, shingle_words, max_bits)
-    firsts = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(
-        F.col("doc_id").alias("_first_id"), F.conv("fingerprint", 16, -10).cast("long").alias("_first_print"), "group_print"
-    )
-    # A group can hold its smallest id under several fingerprints: settle on one.
-    firsts = firsts.groupBy("group_print", "_first_id").agg(F.min("_first_print").alias("_first_print"))
-    marked = docs.withColumn("_print", fingerprint(F.col(text), shingle_words))
-    same = marked[id_column].eqNullSafe(firsts["_first_id"]) & (marked["_print"] == firsts["_first_print"])
-    return marked.join(firsts, same, "left_semi").dropDuplicates(["_print", id_column]).select(*[docs[c] for c in docs.columns])
+    # Written with its fingerprint, as that is the costly part; the row numbers hold from then on.
+    marked = settled(docs.withColumns({"_row": F.monotonically_increasing_id(), "_print": fingerprint(F.col(text), shingle_words)}), "simhash-texts")
+    prints = marked.select("_row", F.col(id_column).alias("doc_id"), F.col("_print").alias("print"))
+    place = F.struct(F.col("doc_id").isNull(), "doc_id", "_row")
+    grouped = prints.join(print_groups(prints, max_bits, shard_size), "print")
+    firsts = grouped.groupBy("group_print").agg(F.min(place)["_row"].alias("_row"))
+    return marked.join(firsts.select("_row"), "_row", "left_semi").select(*docs.columns)

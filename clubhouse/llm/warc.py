@@ -225,7 +225,8 @@ def read_captures(keys: DataFrame, parts: DataFrame, folder: str) -> DataFrame:
                         })
 
     asked = keys.select("key").distinct().withColumn("part", part_of("key")).where("part >= 0")
-    ordered = asked.repartitionByRange("part", "key").sortWithinPartitions("part", "key")
+    # Keys are small and pages are not: as many tasks read as wrote, however few bytes the keys have.
+    ordered = asked.repartitionByRange(max(len(known), 1), "part", "key").sortWithinPartitions("part", "key")
     return ordered.mapInPandas(
         read, "key string, page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long, payload binary"
     )
