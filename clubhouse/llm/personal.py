@@ -197,10 +197,11 @@ def sample_texts(docs: DataFrame, most: int = 3000, text: str = "text", id_colum
 
     A piece lies around the text's first digit or at sign, if it has one, else at a random place.
     """
-    picked = docs.select(F.col(id_column).alias("_id"), F.col(text).alias("text")).where("length(text) > 0").orderBy(F.xxhash64("_id"), "_id").limit(most)
-    sign = F.regexp_instr("text", F.lit("[0-9@]"))
-    place = F.when(sign > 0, sign - 60).otherwise(F.pmod(F.xxhash64("_id", F.lit(1)), F.length("text")) - 60)
-    return [row.piece for row in picked.select(F.substring("text", F.greatest(place, F.lit(1)).cast("int"), F.lit(160)).alias("piece")).collect()]
+    sign, length = F.regexp_instr(text, F.lit("[0-9@]")), F.length(text)
+    place = F.when(sign > 0, sign - 60).otherwise(F.pmod(F.xxhash64(id_column, F.lit(1)), length) - 60)
+    # Cut before they are ordered: whole texts must not travel to the driver.
+    pieces = docs.where(length > 0).select(F.col(id_column).alias("_id"), F.substring(text, F.greatest(place, F.lit(1)).cast("int"), F.lit(160)).alias("piece"))
+    return [row.piece for row in pieces.orderBy(F.xxhash64("_id"), "_id", "piece").limit(most).select("piece").collect()]
 
 
 # Tagging whole texts

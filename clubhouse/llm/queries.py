@@ -121,7 +121,8 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     found = personal.find_personal_data(docs, personal.learn_tagger(personal.sample_texts(docs)))
     joined = lambda spans: F.concat_ws(",", F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])))
     plain = F.filter("spans", lambda span: span["plain"])
-    counts = [F.size(F.filter(plain, lambda span, kind=kind: span["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in personal.KINDS]
+    kinds = F.transform(plain, lambda span: span["kind"])
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}") for kind in personal.KINDS]
     return found.select("doc_id", *counts, F.sha2(joined(plain), 256).alias("base_sha256"), joined("spans").alias("spans"))
 
 

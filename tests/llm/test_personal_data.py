@@ -1,10 +1,11 @@
+import hashlib
 import random
 import re
 
 import numpy as np
 import pytest
 
-from clubhouse.llm import personal
+from clubhouse.llm import personal, queries
 from clubhouse.llm.tagger import Tagger
 
 # All values in these tests are made up.
@@ -89,3 +90,13 @@ def test_every_row_keeps_its_plain_spans(spark, tagger):
     assert not spans[0] and not spans[1] and not spans[2]
     assert personal.find_personal_data(docs.limit(0), tagger).count() == 0
     assert personal.sample_texts(docs.limit(0)) == [] and all(len(text) <= 160 for text in personal.sample_texts(docs))
+
+
+def test_digest_of_plain_spans(spark, tagger, tmp_path, monkeypatch):
+    monkeypatch.setattr(personal, "learn_tagger", lambda texts: tagger)
+    texts = [None, "a@b.example, 1.2.3.4 and c@d.example", "nothing"]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    rows = {r.doc_id: r for r in queries.personal_data(spark, str(tmp_path)).collect()}
+    spans = "email:0:11,email:25:36,ip:13:20"
+    assert tuple(rows[1]) == (1, 2, 1, 0, 0, hashlib.sha256(spans.encode()).hexdigest(), spans)
+    assert tuple(rows[0])[1:] == tuple(rows[2])[1:] == (0, 0, 0, 0, hashlib.sha256(b"").hexdigest(), "")
