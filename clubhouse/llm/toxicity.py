@@ -22,7 +22,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_TERMS = 1 << 20
+_TERMS = 1 << 19
 _LETTERS = 5
 
 
@@ -125,9 +125,9 @@ def _choose_terms(texts: DataFrame, names: list[str], most: int) -> list[np.ndar
 
     counted = texts.mapInPandas(count, ", ".join(f"{name} int" for name in ("term", "held", *names)))
     # One row per term at most, so the sums that come to the driver are bounded by the number of hashes.
-    sums = counted.groupBy("term").agg(*[F.sum(name).cast("int").alias(name) for name in ("held", *names)]).toPandas()
+    sums = counted.groupBy("term").agg(*[F.sum(name).cast("int").alias(name) for name in ("held", *names)]).toArrow()
     table = np.zeros((_TERMS + 1, 1 + len(names)))
-    table[sums["term"]] = sums[["held", *names]]
+    table[sums["term"].to_numpy()] = np.column_stack([sums[name].to_numpy() for name in ("held", *names)])
     whole = table[-1]
     return [np.flatnonzero(telling_terms(table[:-1, 0], table[:-1, i], whole[0], whole[i], most)) for i in range(1, len(whole))]
 
@@ -169,15 +169,16 @@ def learn_chain(
     def readings(column: pd.Series) -> pd.Series:
         return pd.Series([[terms[telling[terms]] for terms in _readings(text)] for text in column])
 
-    table = texts.select("_id", *names, readings("text").alias("readings")).toPandas().sort_values(["_id", *names])
-    if table.empty:
+    table = texts.select("_id", *names, readings("text").alias("readings")).toArrow()
+    table = table.sort_by([(name, "ascending") for name in ("_id", *names)])
+    if not table.num_rows:
         return Chain(tuple(marks), ())
-    rows = [np.asarray(terms, np.int32) for both in table["readings"] for terms in both]
+    rows = [np.array(terms.as_py(), np.int32) for both in table["readings"] for terms in both]
     fold = np.repeat(np.arange(len(table)) % folds, 2)
     earlier = np.zeros((len(rows), 0))
     models = []
     for name, own in zip(names, chosen):
-        mark, weighed = np.repeat(table[name].to_numpy(float), 2), np.isin(np.arange(_TERMS), own)
+        mark, weighed = np.repeat(table[name].to_numpy().astype(float), 2), np.isin(np.arange(_TERMS), own)
         known = [terms[weighed[terms]] for terms in rows]
         models.append(fit(known, earlier, mark))
         unseen = np.zeros(len(rows))
@@ -195,10 +196,16 @@ def predict_marks(docs: DataFrame, chain: Chain, text: str = "text", id_column:
     Null and empty texts are judged by the models' intercepts; further columns are ignored.
     """
     names = [f"{mark}_probability" for mark in chain.marks]
+    # Terms without weight are left out text by text, so that a batch of long texts stays small.
+    weighed = np.any([model.terms != 0 for model in chain.models], axis=0) if chain.models else np.zeros(_TERMS, bool)
+
+    def weighed_terms(text: str | None) -> np.ndarray:
+        terms = text_terms(text)
+        return terms[weighed[terms]]
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = pd.DataFrame(chain.probabilities([text_terms(t) for t in batch["text"]]), columns=names)
+            found = pd.DataFrame(chain.probabilities([weighed_terms(t) for t in batch["text"]]), columns=names)
             yield pd.concat([batch[["doc_id"]].reset_index(drop=True), found], axis=1)
 
     table = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text).alias("text"))
