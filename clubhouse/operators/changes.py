@@ -67,7 +67,7 @@ class ChangeResult:
     """The new table, the accepted and rejected input rows, and a per-row report.
 
     ``rows`` is every input row with its ``reason`` (NULL when accepted); the other frames
-    are derived from it, so materialising ``rows`` once (see :func:`settle`) makes them cheap.
+    are derived from it. The rows are judged once and written, so all of them are cheap.
     """
 
     rows: DataFrame
@@ -88,11 +88,6 @@ def split_rows(rows: DataFrame, name: str, existing: DataFrame | None, order_by:
     return ChangeResult(rows, table, accepted, rejected, report)
 
 
-def settle(result: ChangeResult, name: str, existing: DataFrame | None = None) -> ChangeResult:
-    """Materialise the annotated rows in the checkpoint folder and re-derive the outputs."""
-    return split_rows(result.rows.checkpoint(), name, existing)
-
-
 def settle_tables(tables: Tables, names: Sequence[str] | None = None) -> dict[str, DataFrame]:
     """Materialise tables (all, or ``names``) in the checkpoint folder, cutting their lineage.
 

@@ -44,7 +44,7 @@ def unpaid_plans(tables: Tables) -> DataFrame:
     """
     prices = tables["memberships"].where("price > 0").select(F.col("id").alias("membership_id"), "price")
     held = (
-        tables["user_memberships"].join(F.broadcast(prices), "membership_id")
+        tables["user_memberships"].join(prices, "membership_id")
         .groupBy("user_id", "price").agg(F.count(F.lit(1)).alias("plans"))
     )
     payments = distinct_rows(tables["payments"].where("status = 'completed'"), "payments")

@@ -241,7 +241,7 @@ def merge_overlapping_visits(tables: Tables) -> DataFrame:
 def _bookings_by_sport(tables: Tables, *extra) -> DataFrame:
     """Deduplicated bookings traced through session and class to the sport's name."""
     classes = tables["classes"].select(F.col("id").alias("class_id"), "sport_id")
-    sports = F.broadcast(tables["sports"].select(F.col("id").alias("sport_id"), "name"))
+    sports = tables["sports"].select(F.col("id").alias("sport_id"), "name")
     sessions = (
         _t(tables, "schedules")
         .select(F.col("id").alias("schedule_id"), "class_id", *extra)
@@ -266,7 +266,7 @@ def cancellation_rate_by_sport(tables: Tables) -> DataFrame:
         _count("n"), _flag_count(F.col("status") == "cancelled", "c")
     )
     classes = tables["classes"].select(F.col("id").alias("class_id"), "sport_id")
-    sports = F.broadcast(tables["sports"].select(F.col("id").alias("sport_id"), "name"))
+    sports = tables["sports"].select(F.col("id").alias("sport_id"), "name")
     sessions = _t(tables, "schedules").select(F.col("id").alias("schedule_id"), "class_id")
     out = (
         per_session.join(sessions, "schedule_id")
@@ -290,7 +290,7 @@ def sport_bookings_by_month(tables: Tables) -> DataFrame:
     """Bookings per sport per calendar month of the session."""
     per_session = _t(tables, "bookings").groupBy("schedule_id").agg(_count("n"))
     classes = tables["classes"].select(F.col("id").alias("class_id"), "sport_id")
-    sports = F.broadcast(tables["sports"].select(F.col("id").alias("sport_id"), F.col("name").alias("sport")))
+    sports = tables["sports"].select(F.col("id").alias("sport_id"), F.col("name").alias("sport"))
     sessions = _t(tables, "schedules").select(
         F.col("id").alias("schedule_id"), "class_id", month_start("start_time").alias("month")
     )
@@ -391,7 +391,7 @@ def plan_active_counts(tables: Tables, as_of: dt.date = PLAN_ACTIVE_AS_OF) -> Da
         _flag_count((F.col("started_at") <= day) & (day <= F.col("ended_at")), "running"),
         _flag_count(F.col("is_active"), "flagged"),
     )
-    plans = F.broadcast(tables["memberships"].select(F.col("id").alias("membership_id")))
+    plans = tables["memberships"].select(F.col("id").alias("membership_id"))
     return plans.join(per_plan, "membership_id", "left").select(
         "membership_id",
         F.coalesce("running", F.lit(0)).cast("long").alias("running"),

@@ -129,7 +129,7 @@ def top_sports_by_attendance(tables: Tables, limit: int | None = 5) -> DataFrame
         .groupBy("sport_id")
         .agg(F.sum(F.col("visits") * F.col("booked")).alias("visits"))
     )
-    sports = F.broadcast(tables["sports"].select(F.col("id").alias("sport_id"), "name"))
+    sports = tables["sports"].select(F.col("id").alias("sport_id"), "name")
     out = per_sport.join(sports, "sport_id").groupBy("name").agg(F.sum("visits").cast("long").alias("visits"))
     return _limited(out, limit, F.desc("visits"), F.asc("name"))
 
@@ -337,7 +337,7 @@ def active_memberships(tables: Tables, limit: int | None = None) -> DataFrame:
     """Member plans flagged active (dates ignored) with email, plan length and start date."""
     um = tables["user_memberships"].where(F.col("is_active"))
     users = tables["users"].select(F.col("id").alias("user_id"), "email")
-    plans = F.broadcast(tables["memberships"].select(F.col("id").alias("membership_id"), "duration_days"))
+    plans = tables["memberships"].select(F.col("id").alias("membership_id"), "duration_days")
     out = um.join(users, "user_id").join(plans, "membership_id").select("email", "duration_days", "started_at")
     return _first_rows(out, limit)
 
@@ -345,7 +345,7 @@ def active_memberships(tables: Tables, limit: int | None = None) -> DataFrame:
 def _session_details(tables: Tables, with_room: bool) -> DataFrame:
     """Sessions with their class's sport name and coach, and optionally the room capacity."""
     classes = tables["classes"].select(F.col("id").alias("class_id"), "sport_id", "coach_id")
-    sports = F.broadcast(tables["sports"].select(F.col("id").alias("sport_id"), F.col("name").alias("sport")))
+    sports = tables["sports"].select(F.col("id").alias("sport_id"), F.col("name").alias("sport"))
     sessions = (
         _t(tables, "schedules")
         .select(F.col("id").alias("schedule_id"), "class_id", "room_id", "start_time")
