@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clubhouse.operators import changes, quality
-from clubhouse.plans import accounts, activity, loading, reports, rooms
+from clubhouse.plans import accounts, activity, loading, rebooking, reports, rooms
 from clubhouse.plans.generate import init_club_dataset as _init_dataset
 from clubhouse.schema import CLUB_TABLES, TABLES
 from clubhouse.session import new_output_dir, run_concurrently
@@ -269,6 +269,14 @@ def room_reassignment(spark: SparkSession, root: str) -> DataFrame:
     return moves
 
 
+def rebook_overbooked_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """Move members out of overbooked sessions; write the changed bookings table and return
+    ``(id, user_id, schedule_id, new_schedule_id)`` per booking beyond capacity."""
+    moves, bookings = rebooking.rebook(load_tables(spark, root, ["bookings", "schedules", "rooms"]))
+    bookings.write.parquet(table_path(new_output_dir(spark, "rebook_overbooked_sessions"), "bookings"))
+    return moves
+
+
 def prepare_database_load(spark: SparkSession, root: str) -> DataFrame:
     """:func:`clubhouse.plans.loading.prepare_load` of the club's tables into a new folder."""
     tables = load_tables(spark, root, loading.LOADED_TABLES)
