@@ -490,7 +490,8 @@ def stream_hourly_checkins(spark: SparkSession, root: str) -> DataFrame:
     """Stream check-ins into a keyed table of counts per clock hour; returns its rows."""
     out = new_output_dir(spark, "stream_hourly_checkins")
     counts = streams.hourly_checkins(_stream_of(spark, root, "attendance_logs"))
-    streams.start_keyed_upsert(counts, f"{out}/hourly", f"{out}/_checkpoint", "hour_start").awaitTermination()
+    day = F.unix_date(F.to_date("hour_start"))
+    streams.start_keyed_upsert(counts, f"{out}/hourly", f"{out}/_checkpoint", "hour_start", day).awaitTermination()
     return streams.read_keyed_table(spark, f"{out}/hourly", "hour_start timestamp_ntz, checkins bigint")
 
 
@@ -498,6 +499,7 @@ def stream_session_booking_counts(spark: SparkSession, root: str) -> DataFrame:
     """Stream bookings into a keyed table of confirmed bookings per session; returns its rows."""
     out = new_output_dir(spark, "stream_session_booking_counts")
     counts = streams.session_confirmed_counts(_stream_of(spark, root, "bookings"))
-    streams.start_keyed_upsert(counts, f"{out}/sessions", f"{out}/_checkpoint", "schedule_id").awaitTermination()
+    neighbours = F.floor(F.col("schedule_id") / 1000)
+    streams.start_keyed_upsert(counts, f"{out}/sessions", f"{out}/_checkpoint", "schedule_id", neighbours).awaitTermination()
     return streams.read_keyed_table(spark, f"{out}/sessions", "schedule_id bigint, confirmed bigint")
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -108,25 +108,49 @@ def settled(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def save_once(spark: SparkSession, df: DataFrame, path: str) -> str:
+def save_once(spark: SparkSession, df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> str:
     """Write ``df`` unless a finished copy is there already; return where it stands."""
     done, free = committed_copy(spark, path)
     if not done:
-        df.write.mode("errorifexists").parquet(free)
+        df.write.mode("errorifexists").partitionBy(*partition_by).parquet(free)
     return free
 
 
+def _marked(spark: SparkSession, root: str, mark: str, names: Iterable[str]) -> None:
+    spark.createDataFrame([(name,) for name in sorted(names)], "table_name string").coalesce(1).write.parquet(f"{root}/{mark}")
+
+
 def write_tables(tables: Mapping[str, DataFrame], root: str, mode: str = "errorifexists") -> None:
     """Save each table as ``<root>/<name>.parquet``; by default refuse an existing target.
 
     The target is refused as a whole, before anything is written. The tables are independent,
-    so their writes run as concurrent jobs.
+    so their writes run as concurrent jobs. ``<root>/_STARTED`` lists the tables and is written
+    first, ``<root>/_COMPLETE`` last: a folder without the latter is not to be used yet. Where a
+    write stopped in between, calling it again with the same tables writes those that are missing.
+    A table that was cut off while its files were put in place can't be completed and is refused.
+    Other values of ``mode`` are handed to Spark for each table, without marks.
     """
-    if mode == "errorifexists" and tables and path_exists(next(iter(tables.values())).sparkSession, root):
-        raise FileExistsError(f"{root} exists; choose a new folder")
-    run_concurrently(
-        (lambda df=df, path=table_path(root, name): df.write.mode(mode).parquet(path)) for name, df in tables.items()
-    )
+    if not tables:
+        return
+    writes = {name: table_path(root, name) for name in tables}
+    if mode == "errorifexists":
+        spark = next(iter(tables.values())).sparkSession
+        if path_exists(spark, root):
+            if path_exists(spark, f"{root}/_COMPLETE") or not path_exists(spark, f"{root}/_STARTED/_SUCCESS"):
+                raise FileExistsError(f"{root} exists; choose a new folder")
+            if {r["table_name"] for r in spark.read.parquet(f"{root}/_STARTED").collect()} != set(tables):
+                raise FileExistsError(f"{root} was started with other tables; choose a new folder")
+            writes = {name: path for name, path in writes.items() if not path_exists(spark, f"{path}/_SUCCESS")}
+            cut_off = [p for p in writes.values() if path_exists(spark, p) and spark.read.format("binaryFile").load(p).inputFiles()]
+            if cut_off:
+                raise FileExistsError(f"{cut_off} hold parts of a table; choose a new folder")
+        else:
+            _marked(spark, root, "_STARTED", tables)
+    # What is left of a stopped write holds no rows, so appending to it gives the whole table.
+    how = "append" if mode == "errorifexists" else mode
+    run_concurrently((lambda df=tables[name], path=path: df.write.mode(how).parquet(path)) for name, path in writes.items())
+    if mode == "errorifexists":
+        _marked(spark, root, "_COMPLETE", tables)
 
 
 def compare_copy(spark: SparkSession, tables: Mapping[str, DataFrame], root: str) -> DataFrame:

@@ -3,7 +3,9 @@
 import os
 from collections import Counter
 
+import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from clubhouse.functions.columns import hour_start
 from clubhouse.streaming import ingest as streams
@@ -89,6 +91,21 @@ def test_a_replayed_batch_counts_once(spark, data_dir, tmp_path):
     assert run() == first and len(first) == len(set(first))
 
 
+def test_a_batch_writes_only_the_buckets_it_touches(spark, tmp_path):
+    source, out, ckpt = str(tmp_path / "in"), str(tmp_path / "sessions"), str(tmp_path / "ckpt")
+    os.makedirs(source)
+    kinds = pa.schema([("id", pa.int64()), ("user_id", pa.int64()), ("schedule_id", pa.int64()), ("status", pa.string())])
+    for arrival, sessions in enumerate([range(40), [3, 3], [], [3, 39, 41]]):
+        booked = [{"id": 100 * arrival + i, "user_id": 1, "schedule_id": s, "status": "confirmed"} for i, s in enumerate(sessions)]
+        pq.write_table(pa.Table.from_pylist(booked, schema=kinds), f"{source}/part-{arrival}.parquet")
+        counts = streams.session_confirmed_counts(streams.table_stream(spark, source, "bookings"))
+        streams.start_keyed_upsert(counts, out, ckpt, "schedule_id", F.floor(F.col("schedule_id") / 10), buckets=8).awaitTermination()
+    written = [sorted(f for f in os.listdir(f"{out}/batch-{i:09d}.parquet") if f.startswith("_bucket=")) for i in range(4)]
+    assert written == [[f"_bucket={b}" for b in range(4)], ["_bucket=0"], [], ["_bucket=0", "_bucket=3", "_bucket=4"]]
+    got = {r["schedule_id"]: r["confirmed"] for r in streams.read_keyed_table(spark, out, "schedule_id bigint, confirmed bigint").collect()}
+    assert got == {**dict.fromkeys(range(40), 1), 3: 4, 39: 2, 41: 1}
+
+
 def test_hour_start_stays_zone_free(spark):
     df = spark.createDataFrame([("2024-03-10 02:59:59",)], "t string").selectExpr("CAST(t AS TIMESTAMP_NTZ) AS t")
     row = df.select(hour_start("t").alias("h")).first()

@@ -4,11 +4,12 @@ import os
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from clubhouse.operators import quality
 from clubhouse.plans import jobs
 from clubhouse.schema import CLUB_TABLES
-from clubhouse.sources.tables import SchemaMismatch, load_tables, read_table, save_once, write_tables
+from clubhouse.sources.tables import SchemaMismatch, compare_copy, load_tables, read_table, save_once, write_tables
 
 
 def test_ingest_quarantine_and_accepted_rows(spark, data_dir, tmp_path):
@@ -95,7 +96,25 @@ def test_write_club_tables_round_trip(spark, data_dir, tmp_path):
     write_tables({"sports": read_table(spark, root, "sports")}, target)
     with pytest.raises(FileExistsError):
         write_tables({"rooms": read_table(spark, root, "rooms")}, target)
-    assert sorted(os.listdir(target)) == ["sports.parquet"]
+    assert sorted(os.listdir(target)) == ["_COMPLETE", "_STARTED", "sports.parquet"]
+
+
+def test_a_stopped_write_of_tables_is_completed(spark, data_dir, tmp_path):
+    tables, target = load_tables(spark, f"{data_dir}/odd", ["sports", "rooms", "classes"]), str(tmp_path / "copy")
+    fails = tables["rooms"].withColumn("capacity", F.raise_error(F.lit("stopped")).cast("int"))
+    with pytest.raises(Exception, match="stopped"):
+        write_tables({**tables, "rooms": fails}, target)
+    assert not os.path.exists(f"{target}/_COMPLETE")
+    before = os.path.getmtime(f"{target}/sports.parquet/_SUCCESS")
+    with pytest.raises(FileExistsError, match="other tables"):
+        write_tables({"sports": tables["sports"]}, target)
+    write_tables(tables, target)
+    assert os.path.exists(f"{target}/_COMPLETE") and os.path.getmtime(f"{target}/sports.parquet/_SUCCESS") == before
+    assert all(r["matches"] for r in compare_copy(spark, tables, target).collect())
+    os.makedirs(tmp_path / "other")
+    for taken in (target, str(tmp_path / "other")):
+        with pytest.raises(FileExistsError):
+            write_tables(tables, taken)
 
 
 def test_run_club_reports_writes_each_report(spark, data_dir):
