@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -97,17 +98,41 @@ def committed_copy(spark: SparkSession, path: str) -> tuple[str | None, str]:
     return None, path
 
 
+_intermediate: list[str] = []  # folders that settled() made in this process
+
+
 def settled(df: DataFrame, purpose: str) -> DataFrame:
     """``df`` written once below ``spark.checkpoint.dir`` and read back.
 
     Cuts the lineage: later jobs read the files, which outlive any executor, instead of
-    repeating the work. The files stay, as the returned table is read lazily.
+    repeating the work. The files stay, as the returned table is read lazily;
+    :func:`removing_intermediate_tables` removes them once the result is written.
     """
     path = new_output_dir(df.sparkSession, purpose)
+    _intermediate.append(path)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def removing_intermediate_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove at the end of the block the intermediate tables that :func:`settled` wrote in it.
+
+    Write or collect the results inside the block: a job's DataFrame may still read such tables.
+    Run one block at a time in a process. After an error the tables are removed as well.
+    """
+    before = len(_intermediate)
+    try:
+        yield
+    finally:
+        made = _intermediate[before:]
+        del _intermediate[before:]
+        hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+        for folder in made:
+            path = hadoop.Path(folder)
+            path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def save_once(spark: SparkSession, df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> str:
     """Write ``df`` unless a finished copy is there already; return where it stands."""
     done, free = committed_copy(spark, path)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from clubhouse.operators import quality
 from clubhouse.plans import jobs
 from clubhouse.schema import CLUB_TABLES
-from clubhouse.sources.tables import SchemaMismatch, compare_copy, load_tables, read_table, save_once, write_tables
+from clubhouse.sources.tables import SchemaMismatch, compare_copy, load_tables, read_table, removing_intermediate_tables, save_once, settled, write_tables
 
 
 def test_ingest_quarantine_and_accepted_rows(spark, data_dir, tmp_path):
@@ -63,6 +63,20 @@ def test_a_copy_cut_off_while_it_committed_is_written_again(spark, tmp_path):
     assert save_once(spark, rows, path) == again
 
 
+def test_intermediate_tables_go_once_the_result_is_written(spark, tmp_path):
+    kept = settled(spark.range(5), "kept")
+    with removing_intermediate_tables(spark):
+        inner = settled(kept.where("id > 2"), "inner")
+        inner.write.parquet(str(tmp_path / "result"))
+    paths = [{os.path.dirname(f).removeprefix("file://") for f in df.inputFiles()}.pop() for df in (kept, inner)]
+    assert [os.path.exists(p) for p in paths] == [True, False]
+    assert kept.count() == 5 and spark.read.parquet(str(tmp_path / "result")).count() == 2
+    with pytest.raises(ValueError), removing_intermediate_tables(spark):
+        inner = settled(kept, "inner")
+        raise ValueError
+    assert not os.path.exists(inner.inputFiles()[0].removeprefix("file://")) and kept.count() == 5
+
+
 def test_settings_and_audit_jobs(spark, data_dir):
     root = f"{data_dir}/sf0.01"
     settings = [tuple(r) for r in spark.read.parquet(f"{root}/system_settings.parquet").select("id", "key", "value").collect()]
