@@ -77,6 +77,16 @@ def test_ranking_orders_unseen_documents(spark):
     assert {r.score for r in ranking.rank(docs, unlearned).collect()} == {0.5}
 
 
+def test_ranking_learns_from_every_label(spark):
+    # Made-up texts for the test: every one has its own number of words and length.
+    text = F.concat(F.repeat(F.lit("w "), (F.col("doc_id") % 200 + 20).cast("int")), F.repeat(F.lit("x"), (F.col("doc_id") / 200 + 1).cast("int")))
+    docs = spark.range(30_000).select(F.col("id").alias("doc_id")).withColumn("text", text)
+    good = F.pmod(F.xxhash64("doc_id"), F.lit(10)) >= F.when(F.col("doc_id") % 200 < 100, 7).otherwise(2)
+    marks = docs.select("doc_id", good.cast("int").alias("quality"))
+    # The boundary leaves as many labelled texts below it as there are bad ones.
+    assert ranking.rank(docs, ranking.learn_ranking(docs, marks)).where("predicted = 1").count() == marks.where("quality = 1").count()
+
+
 def test_chain_finds_unseen_insults(spark):
     rows, labels = _made_documents()
     docs = spark.createDataFrame([*rows, (None, None, 1, None)], DOCS)
