@@ -15,7 +15,9 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clubhouse.schema import TABLES, foreign_keys, parent_keys
+from clubhouse.schema import TABLES, ForeignKey, foreign_keys, parent_keys
+from clubhouse.session import run_concurrently
+from clubhouse.sources.tables import settled
 
 Tables = Mapping[str, DataFrame]
 VIOLATION_SCHEMA = "table_name string, rule string, row_key string"
@@ -208,6 +210,18 @@ def check_unique(tables: Tables) -> DataFrame:
     return _union(parts, _spark(tables))
 
 
+def rows_without_parent(rows: DataFrame, column: str, parents: DataFrame) -> DataFrame:
+    """Rows whose ``column`` is not null and not among ``parents``, a single column of keys.
+
+    Each key is looked up once, however many rows name it; the rows are then matched with the
+    missing keys only. A key that most rows share fills no task.
+    """
+    named = rows.select(F.col(column).alias("_ref")).where("_ref is not null").distinct()
+    missing = named.join(parents.toDF("_pk"), F.col("_ref") == F.col("_pk"), "left_anti")
+    # Written first, their size is known when the join is planned: if they are few, the rows stay where they are.
+    return rows.join(settled(missing, "missing-keys"), F.col(column) == F.col("_ref"), "left_semi")
+
+
 CHECK_FOREIGN_KEYS_SQL = """
 SELECT DISTINCT * FROM (
   SELECT 'classes', 'foreign_key:sport_id', CAST(id AS VARCHAR) FROM classes
@@ -247,25 +261,24 @@ def check_foreign_keys(tables: Tables) -> DataFrame:
 
     Without a coaches table, a review's coach must be a member who teaches a class.
     """
-    parts = []
+    checks = []
+
+    def check(child: str, fk: ForeignKey) -> DataFrame:
+        broken = rows_without_parent(tables[child], fk.column, parent_keys(tables, fk.parent, fk.parent_column))
+        return broken.select(
+            F.lit(child).alias("table_name"),
+            F.lit(f"foreign_key:{fk.column}").alias("rule"),
+            F.col(TABLES[child].key).cast("string").alias("row_key"),
+        )
+
     for child, refs in foreign_keys(tables).items():
-        spec = TABLES[child]
         for fk in refs:
             if fk.parent not in tables and fk.parent != "coach_roster":
                 continue
             if fk.parent == "coach_roster" and "classes" not in tables:
                 continue
-            parents = parent_keys(tables, fk.parent, fk.parent_column).withColumnRenamed(fk.parent_column, "_pk")
-            rows = tables[child].where(F.col(fk.column).isNotNull())
-            broken = rows.join(parents, rows[fk.column] == parents["_pk"], "left_anti")
-            parts.append(
-                broken.select(
-                    F.lit(child).alias("table_name"),
-                    F.lit(f"foreign_key:{fk.column}").alias("rule"),
-                    F.col(spec.key).cast("string").alias("row_key"),
-                )
-            )
-    return _union(parts, _spark(tables))
+            checks.append(lambda child=child, fk=fk: check(child, fk))
+    return _union(run_concurrently(checks), _spark(tables))
 
 
 def all_violations(tables: Tables) -> DataFrame:

@@ -57,3 +57,10 @@ def test_full_forms_window_within_buckets(spark, sf_dir, name):
     assert windows
     assert all("windowspecdefinition(_bucket" in w or "windowspecdefinition(_total" in w or "_offset" in w
                for w in windows), windows
+
+
+def test_reference_checks_leave_rows_where_they_are(spark, sf_dir):
+    # Only the few keys without a parent are sent to the rows.
+    plan = plan_of(jobs.check_foreign_keys(spark, sf_dir))
+    joins = [line for line in plan.splitlines() if line.startswith("Join type")]
+    assert set(joins) == {"Join type: LeftSemi"} and "SortMergeJoin" not in plan
