@@ -213,7 +213,10 @@ def _closed_visits(tables: Tables) -> DataFrame:
 
 def peak_concurrent_visitors(tables: Tables) -> DataFrame:
     """Per day, the most visits in progress at one instant (visits are ``[in, out)``)."""
-    return daily_peak_concurrency(_closed_visits(tables))
+    visits = tables["attendance_logs"]
+    # A set number of partitions is not merged to a few large ones, whose instants would fill a task.
+    spread = visits.repartition(int(visits.sparkSession.conf.get("spark.sql.shuffle.partitions")), "id")
+    return daily_peak_concurrency(_closed_visits({"attendance_logs": spread}))
 
 
 MERGE_OVERLAPPING_VISITS_SQL = """

@@ -6,7 +6,7 @@ import io
 
 import pytest
 
-from clubhouse.plans import jobs
+from clubhouse.plans import activity, jobs
 
 READ_ONLY = [
     "total_revenue", "average_rating", "bookings_per_day", "bookings_per_day_all", "top_sports_by_attendance",
@@ -64,3 +64,13 @@ def test_reference_checks_leave_rows_where_they_are(spark, sf_dir):
     plan = plan_of(jobs.check_foreign_keys(spark, sf_dir))
     joins = [line for line in plan.splitlines() if line.startswith("Join type")]
     assert set(joins) == {"Join type: LeftSemi"} and "SortMergeJoin" not in plan
+
+
+def test_instants_are_counted_in_a_set_number_of_partitions(spark):
+    visits = spark.range(10).selectExpr("id", "id AS user_id", "timestamp_ntz'2024-05-01 10:00:00' AS start_time", "timestamp_ntz'2024-05-01 11:00:00' AS end_time")
+    seen = []
+    # The sweep gets the visits in as many partitions as the session sets for shuffles.
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(activity, "daily_peak_concurrency", lambda df: seen.append(plan_of(df)))
+        activity.peak_concurrent_visitors({"attendance_logs": visits})
+    assert "REPARTITION_BY_NUM" in seen[0]
