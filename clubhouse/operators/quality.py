@@ -188,9 +188,10 @@ SELECT DISTINCT * FROM (
 def check_unique(tables: Tables) -> DataFrame:
     """Every row whose primary or unique key value is held by two or more rows.
 
-    Keys are counted first (a combinable aggregate); only repeated values are joined
-    back. Whole-row copies are two rows here and break the primary key.
+    Keys are counted first; only repeated values of keys other than
+    the primary one are joined back. Whole-row copies are two rows here and break the primary key.
     """
+    tasks = int(_spark(tables).conf.get("spark.sql.shuffle.partitions"))
     parts = []
     for name, df in tables.items():
         spec = TABLES[name]
@@ -198,8 +199,11 @@ def check_unique(tables: Tables) -> DataFrame:
             keyed = df
             for c in cols:
                 keyed = keyed.where(F.col(c).isNotNull())
+            # A set number of partitions is not merged to a few large ones, whose keys would fill a task.
+            keyed = keyed.repartition(tasks, *cols)
             repeated = keyed.groupBy(*cols).count().where(F.col("count") > 1).drop("count")
-            holders = keyed.join(repeated, list(cols), "left_semi")
+            # A repeated primary key names its rows; other keys are matched with theirs.
+            holders = repeated if tuple(cols) == (spec.key,) else keyed.join(repeated, list(cols), "left_semi")
             parts.append(
                 holders.select(
                     F.lit(name).alias("table_name"),

@@ -74,3 +74,10 @@ def test_instants_are_counted_in_a_set_number_of_partitions(spark):
         patch.setattr(activity, "daily_peak_concurrency", lambda df: seen.append(plan_of(df)))
         activity.peak_concurrent_visitors({"attendance_logs": visits})
     assert "REPARTITION_BY_NUM" in seen[0]
+
+
+def test_unique_keys_are_counted_in_a_set_number_of_partitions(spark, sf_dir):
+    plan = plan_of(jobs.check_unique(spark, sf_dir))
+    assert "REPARTITION_BY_NUM" in plan
+    # Emails, names and pairs of member and session are matched with their rows, primary keys are not.
+    assert plan.count("Join type: LeftSemi") == 3
