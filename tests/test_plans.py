@@ -6,7 +6,10 @@ import io
 
 import pytest
 
+from clubhouse.operators.changes import remove_orphans
 from clubhouse.plans import activity, jobs
+from clubhouse.schema import CLUB_TABLES
+from clubhouse.sources.tables import load_tables
 
 READ_ONLY = [
     "total_revenue", "average_rating", "bookings_per_day", "bookings_per_day_all", "top_sports_by_attendance",
@@ -81,3 +84,8 @@ def test_unique_keys_are_counted_in_a_set_number_of_partitions(spark, sf_dir):
     assert "REPARTITION_BY_NUM" in plan
     # Emails, names and pairs of member and session are matched with their rows, primary keys are not.
     assert plan.count("Join type: LeftSemi") == 3
+
+
+def test_orphans_are_settled_table_by_table(spark, sf_dir):
+    _, removed = remove_orphans(load_tables(spark, sf_dir, CLUB_TABLES))
+    assert "Join" not in plan_of(removed)
