@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from clubhouse.sources.tables import settled
 
 BUCKET = "_bucket"
+PLACE = "_place"
+_BLOCK_BITS = 10
 
 
 def range_buckets(df: DataFrame, order_by: Sequence[str], buckets: int | None = None) -> DataFrame:
@@ -29,6 +31,15 @@ def range_buckets(df: DataFrame, order_by: Sequence[str], buckets: int | None =
     return settled(df.repartitionByRange(*count, *order_by).withColumn(BUCKET, F.spark_partition_id()), "buckets")
 
 
+def in_places(df: DataFrame, order_by: Sequence[str | Column]) -> DataFrame:
+    """``df``, already partitioned by range along ``order_by``, with a ``_place`` that rises along it.
+
+    A partition's places follow each other without a gap, so that :func:`row_positions` can number
+    the rows later without moving them again, even if other steps have dealt them anew since.
+    """
+    return df.sortWithinPartitions(*order_by).withColumn(PLACE, F.monotonically_increasing_id())
+
+
 def prefix_aggregate(
     df: DataFrame,
     order_by: Sequence[str],
@@ -75,15 +86,36 @@ def row_positions(
     out: str = "position",
     start_after: int = 0,
     buckets: int | None = None,
+    among: Column | None = None,
 ) -> DataFrame:
     """Dense 1-based positions along a total order, plus ``start_after``.
 
-    Independent of how the input is partitioned, unlike ``monotonically_increasing_id``.
+    Independent of how the input is partitioned, unlike ``monotonically_increasing_id``. With
+    ``among``, a condition that is never null, only the rows that meet it are numbered and
+    returned. Rows ordered by the ``_place`` that :func:`in_places` gave stay where they are, if
+    all of them are handed in.
     """
+    if list(order_by) == [PLACE]:
+        return _positions_by_place(df, out, start_after, F.lit(True) if among is None else among)
+    df = df if among is None else df.where(among)
     counted = prefix_aggregate(df, order_by, F.lit(1).cast("long"), "_running", "sum", True, (), buckets)
     return counted.withColumn(out, (F.col("_running") + F.lit(start_after)).cast("long")).drop("_running")
 
 
+def _positions_by_place(df: DataFrame, out: str, start_after: int, among: Column) -> DataFrame:
+    """Blocks of neighbouring places know how many rows count before them and which of their own do not."""
+    block = F.shiftright(PLACE, _BLOCK_BITS).alias("_block")
+    within = F.col(PLACE).bitwiseAND(F.lit(2**_BLOCK_BITS - 1)).cast("short")
+    sizes = df.groupBy(block).agg(F.count_if(among).alias("_n"))
+    starts = prefix_aggregate(sizes, ["_block"], F.col("_n"), "_start", inclusive=False)
+    gaps = df.where(~among).groupBy(block).agg(F.collect_list(within).alias("_gaps"))
+    # Written first, the blocks are known to be few when the join is planned.
+    blocks = settled(starts.join(gaps, "_block", "left").select("_block", "_start", "_gaps"), "blocks")
+    missing = F.when(F.col("_gaps").isNull(), 0).otherwise(F.size(F.filter("_gaps", lambda gap: gap < within)))
+    placed = df.where(among).withColumn("_block", block).join(blocks, "_block")
+    return placed.withColumn(out, F.col("_start") + within - missing + F.lit(start_after + 1).cast("long")).select(*df.columns, out)
+
+
 def competition_rank(
     df: DataFrame,
     sort_key: Column,

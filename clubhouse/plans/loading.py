@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clubhouse.operators.changes import append_rows, default_rule_order
-from clubhouse.operators.ordered import row_positions
+from clubhouse.operators.ordered import PLACE, in_places, row_positions
 from clubhouse.schema import COACH_ROSTER, TABLES, foreign_keys
 from clubhouse.session import run_concurrently
-from clubhouse.sources.tables import clean_tables, save_once, table_path
+from clubhouse.sources.tables import distinct_rows, save_once, settled, table_path
 
 LOADED_TABLES = (
     "sports", "rooms", "memberships", "users", "classes", "loyalty_points", "user_memberships", "payments", "schedules",
@@ -43,36 +43,38 @@ def prepare_load(tables: Mapping[str, DataFrame], target: str) -> DataFrame:
     ``ids.parquet``; returns the latter: ``table_name``, ``old_id``, ``new_id`` per accepted row.
     """
     spark = next(iter(tables.values())).sparkSession
-    batch, fks = clean_tables(tables), foreign_keys(tables)
+    fks = foreign_keys(tables)
+    named = {fk.parent for refs in fks.values() for fk in refs}
     accepted: dict[str, DataFrame] = {}
     ids: dict[str, DataFrame] = {}
 
     def enter(name: str) -> None:
-        spec = TABLES[name]
-        result = append_rows(batch[name].select(*spec.columns), name, dict(accepted), rules=default_rule_order(name))
+        spec, refs = TABLES[name], fks.get(name, [])
+        # One shuffle serves to find the copies and to number the rows; another one per reference finds the parent's number.
+        rows = distinct_rows(tables[name].select(*spec.columns).repartitionByRange(spec.key), name)
+        rows = in_places(rows, [spec.key, F.xxhash64(*spec.columns)])
+        result = append_rows(rows, name, dict(accepted), order_by=PLACE, rules=default_rule_order(name), numbers=dict(ids))
         save_once(spark, result.rejected, table_path(f"{target}/rejected", name))
-        rows, own = result.accepted, next((fk for fk in fks.get(name, []) if fk.column == spec.key), None)
+        own = next((fk for fk in refs if fk.column == spec.key), None)
         if own:
-            numbers = rows.select(F.col(spec.key).alias("old_id")).join(ids[own.parent], "old_id")
+            numbered = result.rows.where("reason is null").withColumn("new_id", F.col(f"_hit_{own.column}"))
         else:
-            numbers = row_positions(rows.select(F.col(spec.key).alias("old_id")), ["old_id"], "new_id")
-        path = save_once(spark, numbers, table_path(f"{target}/numbers", name))
-        accepted[name], ids[name] = rows, spark.read.parquet(path)
-        if (ids[name].agg(F.max("new_id")).first()[0] or 0) > _LARGEST_ID:
+            numbered = row_positions(result.rows, [PLACE], "new_id", among=F.col("reason").isNull())
+        numbers = numbered.select(F.col(spec.key).alias("old_id"), "new_id")
+        if name in named:
+            numbers = spark.read.parquet(save_once(spark, numbers, table_path(f"{target}/numbers", name)))
+        if (numbers.agg(F.max("new_id")).first()[0] or 0) > _LARGEST_ID:
             raise OverflowError(f"{name} has more rows than 32-bit ids")
+        new = {spec.key: "new_id", **{fk.column: f"_hit_{fk.column}" for fk in refs if fk.column != spec.key}}
+        load = numbered.select(*[F.col(new[c]).cast("int").alias(c) if c in new else F.col(c) for c in spec.columns])
+        save_once(spark, load, table_path(f"{target}/load", name))
+        accepted[name], ids[name] = result.accepted, numbers
+        if name == "classes":
+            coaches = numbered.select(F.col("coach_id").alias("old_id"), F.col("_hit_coach_id").alias("new_id")).distinct()
+            ids[COACH_ROSTER] = settled(coaches, "coaches")
 
     for level in _levels(list(tables)):
         run_concurrently([lambda name=name: enter(name) for name in level])
-
-    def renumbered(name: str) -> DataFrame:
-        spec, rows = TABLES[name], accepted[name]
-        parents = {fk.column: "users" if fk.parent == COACH_ROSTER else fk.parent for fk in fks.get(name, [])}
-        for column, parent in {spec.key: name, **parents}.items():
-            numbers = ids[parent].select(F.col("old_id").alias(column), F.col("new_id").cast("int").alias("_new"))
-            rows = rows.join(numbers, column, "left").withColumn(column, F.col("_new")).drop("_new")
-        return rows.select(*spec.columns)
-
-    run_concurrently([lambda name=name: save_once(spark, renumbered(name), table_path(f"{target}/load", name)) for name in tables])
     every = [ids[name].select(F.lit(name).alias("table_name"), "old_id", "new_id") for name in tables]
     out = every[0]
     for part in every[1:]:

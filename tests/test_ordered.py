@@ -5,7 +5,8 @@ from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from clubhouse.operators.ordered import competition_rank, prefix_aggregate, row_positions
+from clubhouse.operators.ordered import PLACE, competition_rank, in_places, prefix_aggregate, row_positions
+from clubhouse.sources.tables import settled
 
 ROWS = st.lists(
     st.tuples(st.integers(0, 30), st.one_of(st.none(), st.integers(-5, 5))), min_size=1, max_size=60
@@ -64,3 +65,15 @@ def test_hot_leading_value_is_split_across_buckets(spark):
     assert len(per_bucket) >= 3 and max(per_bucket) < 600
     _same(row_positions(df, ["start_time", "id"], "p", buckets=15),
           df.withColumn("p", F.row_number().over(Window.orderBy("start_time", "id")).cast("long")))
+
+
+def test_rows_with_a_place_are_numbered_without_moving_them(spark):
+    df = spark.range(1, 5001).withColumn("kept", F.expr("id % 7 != 0 and not id between 1000 and 2500"))
+    placed = settled(in_places(df.repartitionByRange(4, "id"), ["id"]).repartition(6, "kept", "id"), "places")
+    found = row_positions(placed, [PLACE], "p", 100, among=F.col("kept"))
+    expected = df.where("kept").withColumn("p", (F.row_number().over(Window.orderBy("id")) + 100).cast("long"))
+    _same(found.select("id", "kept", "p"), expected)
+    assert found.count() == expected.count()
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastExchange" in plan and "hashpartitioning" not in plan and "rangepartitioning" not in plan
+    _same(row_positions(df, ["id"], "p", 100, among=F.col("kept")), expected)
