@@ -42,7 +42,8 @@ def _union(parts: list[DataFrame], spark) -> DataFrame:
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)
-    return out.distinct()
+    # Violations are alike and shrink so much in a shuffle that most would be merged into one task.
+    return out.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "row_key").distinct()
 
 
 CHECK_NOT_NULL_SQL = """

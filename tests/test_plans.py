@@ -89,3 +89,11 @@ def test_unique_keys_are_counted_in_a_set_number_of_partitions(spark, sf_dir):
 def test_orphans_are_settled_table_by_table(spark, sf_dir):
     _, removed = remove_orphans(load_tables(spark, sf_dir, CLUB_TABLES))
     assert "Join" not in plan_of(removed)
+
+
+def test_violations_are_not_merged_into_one_task(spark):
+    from clubhouse.operators.quality import check_row_rules
+
+    rooms = spark.range(2000).selectExpr("id", "int(-1) as capacity")
+    found = check_row_rules({"rooms": rooms})
+    assert found.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions")) and found.count() == 2000
