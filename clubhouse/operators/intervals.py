@@ -7,11 +7,12 @@ stays and concurrency peaks are prefix computations from :mod:`clubhouse.operato
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clubhouse.functions.columns import epoch_micros
 from clubhouse.operators.ordered import prefix_aggregate, range_buckets
+from clubhouse.sources.tables import settled
 
 _HOUR_US = 3_600_000_000
 
@@ -63,6 +64,11 @@ def overlapping_pairs(
     )
 
 
+def _opening(start: str) -> Column:
+    """``start`` of an interval that opens a new stay, as all before it had ended (``_prev_end``)."""
+    return F.when(F.col("_prev_end").isNull() | (F.col(start) > F.col("_prev_end")), F.col(start))
+
+
 def stays(
     df: DataFrame,
     group: str,
@@ -82,10 +88,7 @@ def stays(
     order = [start, end, id_col]
     ranged = range_buckets(df.select(group, *order), order, buckets)
     seen = prefix_aggregate(ranged, order, F.col(end), "_prev_end", "max", inclusive=False, partition_by=[group])
-    opens = seen.withColumn(
-        "_open",
-        F.when(F.col("_prev_end").isNull() | (F.col(start) > F.col("_prev_end")), F.col(start)),
-    )
+    opens = seen.withColumn("_open", _opening(start))
     return prefix_aggregate(opens, order, F.col("_open"), "_span", "max", inclusive=True, partition_by=[group])
 
 
@@ -97,12 +100,54 @@ def merge_intervals(
     end: str = "end_time",
     buckets: int | None = None,
 ) -> DataFrame:
-    """Merge each group's :func:`stays` into ``(group, span_start, span_end, members)``."""
-    return stays(df, group, id_col, start, end, buckets).groupBy(group, "_span").agg(
+    """Merge each group's intervals that overlap or touch into ``(group, span_start, span_end, members)``.
+
+    Rows must have ``end >= start``. A group that fits a task is brought together there and read once
+    in order. Groups that hold more than an even share of all rows are spread over tasks by :func:`stays`.
+    """
+    # Written once, as the large groups are looked for first.
+    rows = settled(df.select(group, start, end, id_col), "intervals")
+    large = _in_large_group(rows, group)
+    spread = stays(rows.where(large), group, id_col, start, end, buckets).groupBy(group, "_span").agg(
         F.min(start).alias("span_start"),
         F.max(end).alias("span_end"),
         F.count(F.lit(1)).alias("members"),
-    ).drop("_span")
+    )
+    return _merge_in_order(rows.where(~large), group, start, end).unionByName(spread.drop("_span"))
+
+
+def _merge_in_order(df: DataFrame, group: str, start: str, end: str) -> DataFrame:
+    """One row per stay, taken from its last interval: the one after which all have ended when the next starts."""
+    in_order = Window.partitionBy(group).orderBy(start, end)
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
+    seen = df.select(
+        group,
+        start,
+        end,
+        F.max(end).over(earlier).alias("_prev_end"),
+        F.max(end).over(so_far).alias("span_end"),
+        F.lead(start).over(in_order).alias("_next_start"),
+        F.row_number().over(in_order).alias("_place"),
+    )
+    opened = seen.withColumns({
+        "span_start": F.max(_opening(start)).over(so_far),
+        "_first_place": F.max(F.when(_opening(start).isNotNull(), F.col("_place"))).over(so_far),
+    })
+    last = opened.where("_next_start is null or _next_start > span_end")
+    return last.select(group, "span_start", "span_end", (F.col("_place") - F.col("_first_place") + 1).cast("long").alias("members"))
+
+
+def _in_large_group(df: DataFrame, group: str) -> Column:
+    """Whether a row's group holds more than one shuffle partition's even share of the rows.
+
+    The search for frequent values finds all such groups and maybe a few smaller ones, at most
+    about as many as there are partitions.
+    """
+    share = 1 / int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    large = df.stat.freqItems([group], max(share, 1e-4)).first()[0] or []
+    named = F.col(group).isin([value for value in large if value is not None])
+    return F.when(F.col(group).isNull(), F.lit(None in large)).otherwise(named)
 
 
 def daily_peak_concurrency(
