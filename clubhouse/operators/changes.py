@@ -211,28 +211,37 @@ def append_rows(
     found = [c for c in rows.columns if numbers and c.startswith("_hit_")]
     rows = settled(rows.select(*kept, *found, "_reason", "_stored"), f"append-{name}")
     # Rows of equal order take their turns by a hash and, as copies, by where they were written.
-    rows = rows.withColumn("_turn", F.struct(order_by, F.xxhash64(*kept), "_metadata.file_name", "_metadata.row_index"))
-    later = _later_claims(rows.where(F.col("_reason").isNull()), dict(zip(unique_rules, keys)))
-    clash = [F.when((F.col("_stored") == rule) | (F.col("_clash") == rule), F.lit(rule)) for rule in unique_rules]
-    annotated = rows.join(later, "_turn", "left").select(*kept, *found, F.coalesce("_reason", *clash).alias("reason"))
+    in_turn = rows.withColumn("_turn", F.struct(order_by, F.xxhash64(*kept), "_metadata.file_name", "_metadata.row_index"))
+    later = _later_claims(in_turn.where(F.col("_reason").isNull()), dict(zip(unique_rules, keys)))
+    if later is None:
+        reason = F.col("_reason") if existing is None else F.coalesce("_reason", "_stored")
+        annotated = rows.select(*kept, *found, reason.alias("reason"))
+    else:
+        clash = [F.when((F.col("_stored") == rule) | (F.col("_clash") == rule), F.lit(rule)) for rule in unique_rules]
+        annotated = in_turn.join(later, "_turn", "left").select(*kept, *found, F.coalesce("_reason", *clash).alias("reason"))
+        # Written, as each result that is read from it would match all rows with their clashes again.
+        annotated = settled(annotated, f"judged-{name}")
     return split_rows(annotated, name, existing, order_by if extra else None)
 
 
-def _later_claims(rows: DataFrame, keys: Mapping[str, Sequence[str]]) -> DataFrame:
+def _later_claims(rows: DataFrame, keys: Mapping[str, Sequence[str]]) -> DataFrame | None:
     """``_turn`` of the rows that an earlier accepted row leaves no room, and as ``_clash`` the first of ``keys`` at fault.
 
     Rows take their turns in the order of ``_turn``; one is accepted if no accepted row has its
     value in any of ``keys`` (a value with a null clashes with none). Rows that clash with a
     stored row, named by ``_stored``, are out from the start. Only rows that share a value are
     looked at, in rounds: those that come first among all who want their values are accepted,
-    those that want a value of an accepted one are not, and the others go on.
+    those that want a value of an accepted one are not, and the others go on. None if no value is shared.
     """
-    among, contested = rows, F.lit(False)
+    among, contested, unshared = rows, F.lit(False), True
     for i, cols in enumerate(keys.values()):
         # Written first, the shared values are known to be few when the join is planned, and the rows stay where they are.
         shared = settled(rows.groupBy(*cols).count().where("count > 1").select(*cols), "shared-values")
+        unshared = unshared and shared.isEmpty()
         among = among.join(shared.withColumn(f"_shared_{i}", F.lit(True)), list(cols), "left")
         contested = contested | F.col(f"_shared_{i}").isNotNull()
+    if unshared:
+        return None
     among = among.where(contested)
     values = [F.when(reduce(Column.__and__, [F.col(c).isNotNull() for c in cols]), F.to_json(F.struct(*cols))) for cols in keys.values()]
     claims = among.select("_turn", "_stored", F.posexplode(F.array(*values)).alias("_rule", "_value")).where("_value is not null")

@@ -328,6 +328,18 @@ def test_repeated_ids_are_accepted_once(spark):
     assert [r.reason for r in result.rejected.where("id = 7").collect()] == ["unique:id"]
 
 
+def test_appended_rows_are_judged_once(spark):
+    # Made-up members: two share an email, a null email comes twice and one id is stored already.
+    clashing = spark.createDataFrame([(1, "a"), (2, "a"), (3, None), (4, None), (5, "e")], "id long, email string")
+    apart = spark.createDataFrame([(5, "b"), (6, "c")], "id long, email string")
+    existing = spark.createDataFrame([(5, "stored")], "id long, email string")
+    expected = {1: None, 2: "unique:email", 3: "not_null:email", 4: "not_null:email", 5: "unique:id"}
+    for batch, reasons in ((clashing, expected), (apart, {5: "unique:id", 6: None}), (apart.limit(0), {})):
+        rows = changes.append_rows(batch, "users", {}, existing).rows
+        assert {r.id: r.reason for r in rows.collect()} == reasons
+        assert "Join" not in rows._jdf.queryExecution().executedPlan().toString()
+
+
 def test_update_is_judged_by_changed_columns_only(spark):
     payments = spark.createDataFrame([(1, 5, -3.0, "failed"), (2, 5, 4.0, "odd")], "id long, user_id long, amount double, status string")
     new, _ = changes.update_rows(payments, "payments", F.col("id") == 1, {"status": F.lit("completed")})

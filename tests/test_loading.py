@@ -68,3 +68,12 @@ def test_load_holds_what_an_empty_database_accepts(spark, data_dir, folder):
     for name in loading.LOADED_TABLES:
         rejected = spark.read.parquet(table_path(f"{out}/rejected", name))
         assert rejected.count() + len(expected[name]) == len(rows(root, name)) and rejected.where("reason is null").count() == 0
+
+
+def test_load_refuses_numbers_beyond_the_largest_id(spark, monkeypatch):
+    monkeypatch.setattr(loading, "_LARGEST_ID", 2)
+    sports = spark.createDataFrame([(i, f"sport {i}") for i in range(3)], "id long, name string")
+    with pytest.raises(Exception, match="sports has more rows than 32-bit ids"):
+        loading.prepare_load({"sports": sports}, new_output_dir(spark, "load-test"))
+    found = loading.prepare_load({"sports": sports.where("id < 2")}, new_output_dir(spark, "load-test"))
+    assert sorted(map(tuple, found.collect())) == [("sports", 0, 1), ("sports", 1, 2)]
